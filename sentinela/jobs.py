@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.plans import analyses as A
+from sentinela.plans import feeds as FD
+from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
 from sentinela.sources import schemas, tables
 
@@ -215,3 +217,90 @@ def strain_batch_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exam_ingest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = tables.new_run_dir(spark, "exam_ingest_validation")
     return V.exam_ingest(spark, tables.table_path(tables_dir, "exames"), _t(spark, tables_dir, "pacientes"), run)
+
+
+# --- passwords -------------------------------------------------------------
+
+def add_password_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.add_password_column(_t(spark, tables_dir, "pacientes"))
+
+
+def drop_password_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = tables.new_run_dir(spark, "drop_password_column")
+    return P.drop_password_column(_t(spark, tables_dir, "pacientes"), f"{run}/pacientes")
+
+
+def password_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = tables.new_run_dir(spark, "password_backfill")
+    return P.backfill_passwords(_t(spark, tables_dir, "pacientes"), run)
+
+
+def password_rehearsal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = tables.new_run_dir(spark, "password_rehearsal")
+    return P.rehearse_backfill(spark, _t(spark, tables_dir, "pacientes"), run)
+
+
+def rejected_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.rejected_secrets(_t(spark, tables_dir, "tentativas_senha"))
+
+
+def password_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.verify_passwords(_t(spark, tables_dir, "pacientes"), _t(spark, tables_dir, "tentativas_senha"))
+
+
+def password_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.inconsistent_passwords(_t(spark, tables_dir, "pacientes"))
+
+
+def patient_insert_with_password(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = tables.new_run_dir(spark, "patient_insert_with_password")
+    return P.insert_patients_with_password(spark, _t(spark, tables_dir, "pacientes"),
+                                           _t(spark, tables_dir, "pacientes_mudancas"),
+                                           _t(spark, tables_dir, "logacesso"), run)
+
+
+# --- change feeds ----------------------------------------------------------
+
+def _apply_patients(spark: SparkSession, tables_dir: str, job: str) -> FD.AppliedBatch:
+    return FD.apply_patient_changes(spark, _t(spark, tables_dir, "pacientes"),
+                                    _t(spark, tables_dir, "pacientes_mudancas"),
+                                    _t(spark, tables_dir, "vacinacaocovid"), _t(spark, tables_dir, "logacesso"),
+                                    tables.new_run_dir(spark, job))
+
+
+def _apply_exams(spark: SparkSession, tables_dir: str, job: str) -> FD.AppliedBatch:
+    return FD.apply_exam_changes(spark, _t(spark, tables_dir, "exames"), _t(spark, tables_dir, "exames_mudancas"),
+                                 _t(spark, tables_dir, "cepacovid"), _t(spark, tables_dir, "logacesso"),
+                                 tables.new_run_dir(spark, job))
+
+
+def patient_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_patients(spark, tables_dir, "patient_changes_apply").table
+
+
+def patient_change_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_patients(spark, tables_dir, "patient_change_validation").refused
+
+
+def patient_changes_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_patients(spark, tables_dir, "patient_changes_audit_log").log
+
+
+def vaccination_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_patients(spark, tables_dir, "vaccination_cascade").child
+
+
+def exam_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_exams(spark, tables_dir, "exam_changes_apply").table
+
+
+def exam_change_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_exams(spark, tables_dir, "exam_change_validation").refused
+
+
+def exam_changes_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_exams(spark, tables_dir, "exam_changes_audit_log").log
+
+
+def strain_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_exams(spark, tables_dir, "strain_cascade").child
