@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.plans import analyses as A
 from sentinela.plans import feeds as FD
+from sentinela.plans import layout as L
 from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
 from sentinela.sources import schemas, tables
+from sentinela.streaming import jobs as ST
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -304,3 +306,69 @@ def exam_changes_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strain_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _apply_exams(spark, tables_dir, "strain_cascade").child
+
+
+# --- flag layout -----------------------------------------------------------
+
+def _layout(spark: SparkSession, tables_dir: str, job: str) -> str:
+    path = f"{tables.new_run_dir(spark, job)}/exames_por_flag"
+    L.exam_flag_layout(_t(spark, tables_dir, "exames"), path)
+    return path
+
+
+def exam_flag_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{tables.new_run_dir(spark, 'exam_flag_layout')}/exames_por_flag"
+    return L.exam_flag_layout(_t(spark, tables_dir, "exames"), path)
+
+
+def inpatient_records_from_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _layout(spark, tables_dir, "inpatient_records_from_layout")
+    return L.inpatient_records_from_layout(spark, path, _t(spark, tables_dir, "pacientes"),
+                                           _t(spark, tables_dir, "desfechos"))
+
+
+def covid_exam_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.covid_exams(spark, _layout(spark, tables_dir, "covid_exam_subset"))
+
+
+# --- streams ---------------------------------------------------------------
+
+def _source(tables_dir: str, name: str) -> str:
+    return ST.single_file_glob(tables.table_path(tables_dir, name))
+
+
+def stream_exam_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stream_exam_classification(spark, _source(tables_dir, "exames"),
+                                         tables.new_run_dir(spark, "stream_exam_classification"))
+
+
+def stream_new_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stream_new_patients(spark, _source(tables_dir, "pacientes_mudancas"),
+                                  tables.new_run_dir(spark, "stream_new_patients"))
+
+
+def stream_password_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stream_password_verify(spark, _source(tables_dir, "tentativas_senha"),
+                                     _t(spark, tables_dir, "pacientes"),
+                                     tables.new_run_dir(spark, "stream_password_verify"))
+
+
+def stream_daily_exams_with_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stream_daily_exams_with_lateness(spark, _source(tables_dir, "exames"),
+                                               tables.new_run_dir(spark, "stream_daily_exams_with_lateness"))
+
+
+def stream_positives_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stream_positives_by_month(spark, _source(tables_dir, "exames"),
+                                        tables.new_run_dir(spark, "stream_positives_by_month"))
+
+
+def stream_exam_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stream_exam_upsert(spark, _t(spark, tables_dir, "exames"), _source(tables_dir, "exames_mudancas"),
+                                 tables.new_run_dir(spark, "stream_exam_upsert"))
+
+
+def stream_audited_exam_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stream_audited_exam_changes(spark, _t(spark, tables_dir, "exames"), _t(spark, tables_dir, "logacesso"),
+                                          _source(tables_dir, "exames_mudancas"),
+                                          tables.new_run_dir(spark, "stream_audited_exam_changes"))

@@ -488,6 +488,15 @@ FROM exames GROUP BY 1
 """
 
 
+COVID_EXAM_SUBSET_SQL = f"SELECT * FROM exames WHERE {COVID_SQL}"
+
+DAILY_EXAMS_WITH_LATENESS_SQL = f"""
+SELECT dt_coleta AS dia, count(*) FILTER (WHERE NOT ({LAG_SQL} > 192)) AS no_prazo,
+       count(*) FILTER (WHERE {LAG_SQL} > 192) AS atrasados
+FROM exames WHERE dt_coleta IS NOT NULL GROUP BY 1
+"""
+
+
 def outcomes_distinct(outcomes: DataFrame) -> DataFrame:
     """Visit outcomes with exact repeated rows removed."""
     return outcomes.distinct()
