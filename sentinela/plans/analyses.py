@@ -16,6 +16,7 @@ registered under their own names; tests compare the two.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,19 @@ from sentinela.functions.rules import (
     age_at, in_month, is_covid_exam, is_positive_covid, is_positive_result, lag_hours,
     month_start, rtrim_blanks, week_start,
 )
+from sentinela.operators.skew import SALT, copy_per_salt, hot_keys, salt_large_side, salted_join
 
 DEFAULT_NAMES = (PCR_EXAM, SEROLOGY_EXAM)
 
+
+@dataclass(frozen=True)
+class SkewPolicy:
+    """When a join key counts as hot (share of rows and a floor) and how many tasks split it."""
+
+    fraction: float = 0.01
+    min_rows: int = 1_000_000
+    buckets: int = 64
+
 # SQL fragments for the oracle statements: the same rules as sentinela.functions.rules.
 _POS = ("(upper({r}) LIKE '%POSITIVO%' OR upper({r}) LIKE 'DETECTADO%' OR upper({r}) LIKE 'REAGENTE%' "
         "OR upper({r}) LIKE 'AMOSTRA REAGENTE%') AND upper({r}) NOT LIKE "
@@ -63,17 +74,26 @@ INPATIENT_COLUMNS = [
 
 
 def inpatient_records(exams: DataFrame, patients: DataFrame, outcomes: DataFrame,
-                      origin: str = INPATIENT_ORIGIN) -> DataFrame:
+                      origin: str = INPATIENT_ORIGIN, skew: SkewPolicy | None = None) -> DataFrame:
     """Ward exams with their patient and every outcome of that patient (Q1, no limit).
 
     The join is on the patient, not the visit, so a patient's exams fan out over all of
-    the patient's outcomes; the output is a multiset.
+    the patient's outcomes; the output is a multiset.  A patient holding a large share
+    of the ward exams is salted: its exams are spread over several tasks and its patient
+    and outcome rows are copied to each (see ``sentinela.operators.skew``).
     """
+    skew = skew or SkewPolicy()
     out_side = outcomes.withColumnsRenamed(
         {"id_atendimento": "id_atendimento_desfecho", "id_hospital": "id_hospital_desfecho"})
-    joined = (_exam_side(exams, origin)
-              .join(_patient_side(patients), "id_paciente", "inner")
-              .join(out_side, "id_paciente", "inner"))
+    exam_side = _exam_side(exams, origin)
+    keys = ["id_paciente"]
+    hot = hot_keys(exam_side, keys, skew.fraction, skew.min_rows)
+    if not hot:
+        joined = (exam_side.join(_patient_side(patients), keys, "inner").join(out_side, keys, "inner"))
+        return joined.select(*INPATIENT_COLUMNS)
+    joined = (salt_large_side(exam_side, keys, hot, skew.buckets)
+              .join(copy_per_salt(_patient_side(patients), keys, hot, skew.buckets), keys + [SALT], "inner")
+              .join(copy_per_salt(out_side, keys, hot, skew.buckets), keys + [SALT], "inner"))
     return joined.select(*INPATIENT_COLUMNS)
 
 
@@ -84,12 +104,13 @@ INPATIENT_ORDER = [
 
 
 def inpatient_records_top(exams: DataFrame, patients: DataFrame, outcomes: DataFrame,
-                          origin: str = INPATIENT_ORIGIN, limit: int = 20) -> DataFrame:
+                          origin: str = INPATIENT_ORIGIN, limit: int = 20,
+                          skew: SkewPolicy | None = None) -> DataFrame:
     """The first ``limit`` inpatient records in a stated order (Q1 as the frequent query shows it).
 
     Planned as a top-k (``TakeOrderedAndProject``): each task keeps its best ``limit`` rows.
     """
-    rows = inpatient_records(exams, patients, outcomes, origin)
+    rows = inpatient_records(exams, patients, outcomes, origin, skew)
     return rows.orderBy(*[F.col(c).asc_nulls_last() for c in INPATIENT_ORDER]).limit(limit)
 
 
@@ -103,12 +124,18 @@ BY_VISIT_COLUMNS = [
 
 
 def inpatient_records_by_visit(exams: DataFrame, patients: DataFrame, outcomes: DataFrame,
-                               origin: str = INPATIENT_ORIGIN) -> DataFrame:
-    """Ward exams with their patient and the outcomes of the same visit only."""
+                               origin: str = INPATIENT_ORIGIN, skew: SkewPolicy | None = None) -> DataFrame:
+    """Ward exams with their patient and the outcomes of the same visit only.
+
+    The patient join is salted for hot patients as in ``inpatient_records``; the outcome
+    join is on the visit as well, which spreads a hot patient's rows by visit.
+    """
+    skew = skew or SkewPolicy()
     ex = exams.where(F.col("de_origem") == F.lit(origin)).withColumnRenamed("id_hospital", "id_hospital_exame")
     out_side = outcomes.withColumnRenamed("id_hospital", "id_hospital_desfecho")
-    joined = (ex.join(_patient_side(patients), "id_paciente", "inner")
-              .join(out_side, ["id_paciente", "id_atendimento"], "inner"))
+    with_patient = salted_join(ex, _patient_side(patients), ["id_paciente"], "inner",
+                               skew.buckets, skew.fraction, skew.min_rows)
+    joined = with_patient.join(out_side, ["id_paciente", "id_atendimento"], "inner")
     return joined.select(*BY_VISIT_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.rules import is_positive_covid
 from sentinela.operators import constraints as C
+from sentinela.operators.skew import salted_join
 from sentinela.sources import schemas, tables
 
 
@@ -53,7 +54,10 @@ SELECT * FROM cepacovid c WHERE id_exame IS NOT NULL
 
 
 def check_foreign_key_exams(exams: DataFrame, patients: DataFrame) -> DataFrame:
-    return C.check_foreign_key(exams.select("id_exame", "id_paciente"), patients, ["id_paciente"])
+    """Exams whose patient is missing; a patient holding many exams is salted across tasks."""
+    child = exams.select("id_exame", "id_paciente").where(F.col("id_paciente").isNotNull())
+    keys = patients.select("id_paciente").distinct()
+    return salted_join(child, keys, ["id_paciente"], "left_anti").select("id_exame", "id_paciente")
 
 
 CHECK_FOREIGN_KEY_EXAMS_SQL = """
@@ -172,7 +176,7 @@ def exam_ingest_rules(exams: DataFrame, patients: DataFrame) -> DataFrame:
     repeated = (exams.where(F.col("id_exame").isNotNull()).groupBy("id_exame").count()
                 .where(F.col("count") > 1).select("id_exame", F.lit(True).alias("_repetida")))
     known = patients.select("id_paciente").distinct().withColumn("_paciente", F.lit(True))
-    flagged = exams.join(repeated, "id_exame", "left").join(known, "id_paciente", "left")
+    flagged = salted_join(exams.join(repeated, "id_exame", "left"), known, ["id_paciente"], "left")
     rules = [
         ("chave_nula", F.col("id_exame").isNull()),
         ("chave_repetida", F.col("_repetida").isNotNull()),
