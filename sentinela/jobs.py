@@ -163,6 +163,14 @@ def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return A.approx_arrival_lag_quantiles(_t(spark, tables_dir, "exames"))
 
 
+def length_of_stay_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.length_of_stay_by_outcome(_t(spark, tables_dir, "desfechos"))
+
+
+def positives_by_sex_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.positives_by_sex_month(_t(spark, tables_dir, "pacientes"), _t(spark, tables_dir, "exames"))
+
+
 def audit_log_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audit_log_read(_t(spark, tables_dir, "logacesso"))
 

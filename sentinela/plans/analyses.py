@@ -657,6 +657,62 @@ FROM v LEFT JOIN p ON p.id_paciente = v.id_paciente GROUP BY 1
 """
 
 
+def length_of_stay_by_outcome(outcomes: DataFrame) -> DataFrame:
+    """Days from visit to outcome per outcome and visit type, over distinct outcome rows.
+
+    Outcome texts are trimmed and upper-cased so variants of one outcome group together.
+    Open visits (no outcome date) and outcomes dated before the visit are counted apart
+    and left out of the mean and maximum.
+    """
+    rows = outcomes.distinct()
+    days = F.datediff("dt_desfecho", "dt_atendimento")
+    valid = F.col("dt_desfecho").isNotNull() & F.col("dt_atendimento").isNotNull() & (days >= 0)
+    return (rows.groupBy(F.upper(F.trim("de_desfecho")).alias("desfecho"), "de_tipo_atendimento")
+            .agg(F.count(F.lit(1)).alias("atendimentos"),
+                 F.count_if(F.col("dt_desfecho").isNull()).alias("abertos"),
+                 F.count_if(F.coalesce(days < 0, F.lit(False))).alias("datas_invertidas"),
+                 F.avg(F.when(valid, days)).alias("dias_medio"),
+                 F.max(F.when(valid, days)).alias("dias_max")))
+
+
+LENGTH_OF_STAY_BY_OUTCOME_SQL = """
+WITH r AS (SELECT DISTINCT * FROM desfechos),
+d AS (SELECT *, dt_desfecho - dt_atendimento AS dias FROM r)
+SELECT upper(trim(de_desfecho)) AS desfecho, de_tipo_atendimento, count(*) AS atendimentos,
+       count(*) FILTER (WHERE dt_desfecho IS NULL) AS abertos,
+       count(*) FILTER (WHERE dias < 0) AS datas_invertidas,
+       avg(dias) FILTER (WHERE dias >= 0) AS dias_medio,
+       CAST(max(dias) FILTER (WHERE dias >= 0) AS INTEGER) AS dias_max
+FROM d GROUP BY 1, 2
+"""
+
+
+def normalized_sex(c: str = "ic_sexo"):
+    """Sex trimmed and upper-cased: F, M, another code as 'OUTRO', or NULL."""
+    v = F.upper(F.trim(F.col(c)))
+    return F.when(v.isin("F", "M"), v).when(v.isNotNull() & (v != F.lit("")), F.lit("OUTRO"))
+
+
+def positives_by_sex_month(patients: DataFrame, exams: DataFrame) -> DataFrame:
+    """Distinct COVID-positive patients per normalised sex and calendar month of collection.
+
+    Positive rows are reduced to distinct (patient, month) pairs before joining the
+    patients, so a patient with many rows is combined map-side.
+    """
+    pairs = _positive_covid(exams).select("id_paciente", month_start().alias("periodo")).distinct()
+    joined = pairs.join(patients.select("id_paciente", normalized_sex().alias("sexo")), "id_paciente", "inner")
+    return joined.groupBy("sexo", "periodo").agg(F.countDistinct("id_paciente").alias("casos_positivos"))
+
+
+POSITIVES_BY_SEX_MONTH_SQL = f"""
+SELECT CASE WHEN upper(trim(p.ic_sexo)) IN ('F', 'M') THEN upper(trim(p.ic_sexo))
+            WHEN p.ic_sexo IS NOT NULL AND trim(p.ic_sexo) <> '' THEN 'OUTRO' END AS sexo,
+       {MONTH_SQL} AS periodo, count(DISTINCT e.id_paciente) AS casos_positivos
+FROM exames e JOIN pacientes p ON p.id_paciente = e.id_paciente
+WHERE {POS_COVID_SQL} GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------------------
 # Approximate answers for dashboards
 # ---------------------------------------------------------------------------

@@ -201,14 +201,18 @@ def patient_event_verdicts(spark: SparkSession, patients: DataFrame, feed: DataF
     the scan is repeated with the re-key verdicts it produced until they stop
     changing.  The verdict of the earliest undecided re-key is final after each
     round, so this ends after at most one round per re-key in a chain of dependent
-    re-keys, and the fixpoint equals the one-at-a-time result.  Each round's verdicts
-    (one row per re-key event) are written out to keep the plan short.
+    re-keys, and the fixpoint equals the one-at-a-time result.  The rounds scan only the
+    events of keys that some re-key touches, and each round's verdicts (one row per
+    re-key event) are written out to keep the plan short.
     """
     touches = tables.write_snapshot(_patient_touches(patients, feed), f"{work}/toques")
     decisions = spark.createDataFrame([], "nr_evento long, _decisao boolean")
+    # Only keys that some re-key touches can change a re-key verdict; the rounds scan just those.
+    coupled_keys = touches.where("_rekey").select("_chave").distinct()
+    coupled = tables.write_snapshot(touches.join(coupled_keys, "_chave", "left_semi"), f"{work}/toques_acoplados")
     rounds = 0
-    while True:
-        scanned = _scan_touches(touches, decisions)
+    while not coupled.isEmpty():
+        scanned = _scan_touches(coupled, decisions)
         new = (scanned.where("_rekey").groupBy("nr_evento").agg(F.bool_and("_ok").alias("_decisao")))
         rounds += 1
         new = tables.write_snapshot(new, f"{work}/decisoes_{rounds}")

@@ -6,6 +6,7 @@ import pytest
 
 from sentinela import jobs
 from sentinela.plans import analyses as A
+from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
 
 from .conftest import assert_same, duck, tables_dir
@@ -41,6 +42,14 @@ CASES = [
     (jobs.strains_by_month, A.STRAINS_BY_MONTH_SQL, False),
     (jobs.vaccination_doses_per_patient, A.VACCINATION_DOSES_PER_PATIENT_SQL, False),
     (jobs.vaccination_positivity, A.VACCINATION_POSITIVITY_SQL, False),
+    (jobs.length_of_stay_by_outcome, A.LENGTH_OF_STAY_BY_OUTCOME_SQL, False),
+    (jobs.positives_by_sex_month, A.POSITIVES_BY_SEX_MONTH_SQL, False),
+    (jobs.covid_exam_subset, A.COVID_EXAM_SUBSET_SQL, False),
+    (jobs.inpatient_records_from_layout, A.INPATIENT_RECORDS_SQL, False),
+    (jobs.stream_exam_classification, A.CLASSIFY_RESULTS_SQL, False),
+    (jobs.stream_positives_by_month, A.EXAM_TREND_MONTHLY_SQL, False),
+    (jobs.stream_daily_exams_with_lateness, A.DAILY_EXAMS_WITH_LATENESS_SQL, False),
+    (jobs.rejected_secrets, P.REJECTED_SECRETS_SQL, False),
     (jobs.audit_log_read, A.AUDIT_LOG_READ_SQL, True),
     (jobs.audit_log_summary, A.AUDIT_LOG_SUMMARY_SQL, False),
     (jobs.check_not_null_vaccinations, V.CHECK_NOT_NULL_VACCINATIONS_SQL, False),
