@@ -1,4 +1,4 @@
-"""md5-crypt password hashing as Spark expressions (U1, U4).
+"""md5-crypt password hashing as Spark expressions.
 
 Spark ships Apache Commons Codec, whose ``Crypt.crypt(secret, salt)`` implements
 md5-crypt (``$1$``) and the SHA-2 crypt variants, hashing the secret as UTF-8.
@@ -47,7 +47,7 @@ def crypt(secret: str | Column, salt: str | Column) -> Column:
 
 
 def hash_secret(secret: str | Column, salt: str | Column | None = None) -> Column:
-    """``password_hash``: a hash with a fresh salt, NULL for a NULL or empty secret (U1)."""
+    """``password_hash``: a hash with a fresh salt, NULL for a NULL or empty secret."""
     s = col(secret)
     salt_col = fresh_salt() if salt is None else col(salt)
     return F.when(s.isNotNull() & (s != F.lit("")), crypt(s, salt_col))

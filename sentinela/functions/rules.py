@@ -31,7 +31,7 @@ def col(c: str | Column) -> Column:
 
 
 def is_covid_exam(exam_name: str | Column = "de_exame") -> Column:
-    """Upper-cased exam name contains COVID; NULL for a NULL name (P8)."""
+    """Upper-cased exam name contains COVID; NULL for a NULL name."""
     return F.upper(col(exam_name)).contains(COVID_WORD)
 
 
@@ -39,7 +39,7 @@ def is_positive_result(result: str | Column = "de_resultado",
                        contains: tuple[str, ...] = POSITIVE_CONTAINS,
                        prefixes: tuple[str, ...] = POSITIVE_PREFIXES,
                        excluded: str = DISCLAIMER) -> Column:
-    """The free-text positivity rule (P9); NULL for a NULL result, nothing trimmed."""
+    """The free-text positivity rule; NULL for a NULL result, nothing trimmed."""
     up = F.upper(col(result))
     hit = None
     for s in contains:
@@ -82,7 +82,7 @@ def in_month(d: str | Column, month: str) -> Column:
 
 
 def age_at(d: str | Column, birth_year: str | Column = "aa_nascimento") -> Column:
-    """Year of a date minus the birth year (F6); birthdays ignored."""
+    """Year of a date minus the birth year; birthdays ignored."""
     return (F.year(col(d)) - col(birth_year)).cast("int")
 
 
@@ -93,7 +93,7 @@ def lag_hours(received: str | Column = "ts_recebido", collected: str | Column =
 
 def derived_secret(id_col: str | Column = "id_paciente", sex: str | Column = "ic_sexo",
                    birth_year: str | Column = "aa_nascimento") -> Column:
-    """id, sex and birth year concatenated with NULL parts skipped (F2 over U3)."""
+    """id, sex and birth year concatenated with NULL parts skipped."""
     return F.concat_ws("", col(id_col), col(sex), col(birth_year).cast("string"))
 
 

@@ -1,4 +1,4 @@
-"""Access-log rows for changed table rows (U6).
+"""Access-log rows for changed table rows.
 
 A log row records who changed a table, when, and how; it holds no row keys or
 values.  One batch of changes shares one actor and one timestamp, captured once

@@ -1,4 +1,4 @@
-"""Table changes on immutable snapshots (S5, S6, M1-M3).
+"""Table changes on immutable snapshots.
 
 Each change returns the new table and the affected rows; the affected rows feed
 the access log.  Nothing is changed in place: callers write the new table as a
@@ -25,14 +25,14 @@ class Change:
 
 
 def add_column(df: DataFrame, name: str, data_type: T.DataType = T.StringType()) -> DataFrame:
-    """Append a column, NULL in every existing row; an existing column keeps its values (S5)."""
+    """Append a column, NULL in every existing row; an existing column keeps its values."""
     if name in df.columns:
         return df
     return df.withColumn(name, F.lit(None).cast(data_type))
 
 
 def drop_column(df: DataFrame, name: str) -> DataFrame:
-    """The table without one column (S6)."""
+    """The table without one column."""
     return df.drop(name)
 
 
@@ -48,13 +48,13 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def insert_rows(table: DataFrame, rows: DataFrame) -> Change:
-    """Append rows by column name (M1)."""
+    """Append rows by column name."""
     new_rows = conform(rows, table.schema)
     return Change(table.unionByName(new_rows), new_rows, "INSERT")
 
 
 def update_rows(table: DataFrame, assignments: Mapping[str, Column], where: Column | None = None) -> Change:
-    """Set columns from the row's old values, on rows matching ``where`` or on all rows (M2)."""
+    """Set columns from the row's old values, on rows matching ``where`` or on all rows."""
     if where is None:
         new = table.withColumns(dict(assignments))
         return Change(new, table, "UPDATE")
@@ -64,13 +64,13 @@ def update_rows(table: DataFrame, assignments: Mapping[str, Column], where: Colu
 
 
 def delete_rows(table: DataFrame, where: Column) -> Change:
-    """Remove rows matching ``where``; a NULL predicate keeps the row, as SQL does (M3)."""
+    """Remove rows matching ``where``; a NULL predicate keeps the row, as SQL does."""
     hit = F.coalesce(where, F.lit(False))
     return Change(table.where(~hit), table.where(hit), "DELETE")
 
 
 def delete_keys(table: DataFrame, keys: DataFrame, key_cols: list[str]) -> Change:
-    """Remove the rows whose key appears in a table of keys (M3 by a composite key)."""
+    """Remove the rows whose key appears in a table of keys (by a composite key)."""
     k = keys.select(*key_cols).distinct()
     kept = table.join(k, key_cols, "left_anti").select(*table.columns)
     gone = table.join(k, key_cols, "left_semi").select(*table.columns)

@@ -1,4 +1,4 @@
-"""Table constraints as table-wide jobs (C1-C8).
+"""Table constraints as table-wide jobs.
 
 Parquet stores neither keys nor NOT NULL checks, so each declared constraint is a
 query that returns the violating rows.  A batch with any violation is refused
@@ -23,7 +23,7 @@ def any_null(cols: Sequence[str]) -> Column:
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with a NULL in any required column (C1); the empty string is not NULL."""
+    """Rows with a NULL in any required column; the empty string is not NULL."""
     return df.where(any_null(cols))
 
 
@@ -37,12 +37,12 @@ def too_wide(widths: Mapping[str, int]) -> Column:
 
 
 def check_length(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """Rows breaking a declared width (C2); NULL is not a width violation."""
+    """Rows breaking a declared width; NULL is not a width violation."""
     return df.where(too_wide(widths))
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values that are repeated or incomplete (C3), with row and distinct-row counts.
+    """Key values that are repeated or incomplete, with row and distinct-row counts.
 
     Rows are first reduced to distinct rows (NULL equal to NULL) with their counts, so an
     exactly repeated hot row is combined map-side before the key shuffle.
@@ -56,7 +56,7 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_keys: Sequence[str],
                       parent_keys: Sequence[str] | None = None) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent (C5, ``MATCH SIMPLE``: NULL keys exempt).
+    """Child rows whose non-NULL key matches no parent (``MATCH SIMPLE``: NULL keys exempt).
 
     A left anti join: Spark hashes or broadcasts the distinct parent keys as their
     measured size allows; child multiplicity is kept.
@@ -69,12 +69,12 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_keys: Sequence[
 
 
 def cascade_delete(child: DataFrame, deleted_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Child rows that survive the deletion of ``deleted_keys`` (C6); NULL keys always survive."""
+    """Child rows that survive the deletion of ``deleted_keys``; NULL keys always survive."""
     return child.join(deleted_keys.select(*keys).distinct(), list(keys), "left_anti").select(*child.columns)
 
 
 def cascade_update(child: DataFrame, key_map: DataFrame, key: str, new_key: str = "novo") -> DataFrame:
-    """Carry changed parent keys to child rows (C7); ``key_map`` maps ``key`` to ``new_key`` one-to-one."""
+    """Carry changed parent keys to child rows; ``key_map`` maps ``key`` to ``new_key`` one-to-one."""
     mapped = child.join(key_map.select(key, new_key), key, "left")
     return mapped.withColumn(key, F.coalesce(F.col(new_key), F.col(key))).select(*child.columns)
 

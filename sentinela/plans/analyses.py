@@ -39,7 +39,7 @@ class SkewPolicy:
     min_rows: int = 1_000_000
     buckets: int = 64
 
-# SQL fragments for the oracle statements: the same rules as sentinela.functions.rules.
+# SQL fragments for the DuckDB statements: the same rules as sentinela.functions.rules.
 _POS = ("(upper({r}) LIKE '%POSITIVO%' OR upper({r}) LIKE 'DETECTADO%' OR upper({r}) LIKE 'REAGENTE%' "
         "OR upper({r}) LIKE 'AMOSTRA REAGENTE%') AND upper({r}) NOT LIKE "
         "'%A DINÂMICA DE PRODUÇÃO DE ANTICORPOS NA COVID-19 AINDA NÃO É BEM ESTABELECIDA%'")
@@ -52,7 +52,7 @@ LAG_SQL = "(epoch_us(ts_recebido) - CAST(epoch(CAST(dt_coleta AS TIMESTAMP)) AS
 
 
 # ---------------------------------------------------------------------------
-# Inpatient records (Q1)
+# Inpatient records
 # ---------------------------------------------------------------------------
 
 def _exam_side(exams: DataFrame, origin: str) -> DataFrame:
@@ -75,7 +75,7 @@ INPATIENT_COLUMNS = [
 
 def inpatient_records(exams: DataFrame, patients: DataFrame, outcomes: DataFrame,
                       origin: str = INPATIENT_ORIGIN, skew: SkewPolicy | None = None) -> DataFrame:
-    """Ward exams with their patient and every outcome of that patient (Q1, no limit).
+    """Ward exams with their patient and every outcome of that patient (no limit).
 
     The join is on the patient, not the visit, so a patient's exams fan out over all of
     the patient's outcomes; the output is a multiset.  A patient holding a large share
@@ -106,7 +106,7 @@ INPATIENT_ORDER = [
 def inpatient_records_top(exams: DataFrame, patients: DataFrame, outcomes: DataFrame,
                           origin: str = INPATIENT_ORIGIN, limit: int = 20,
                           skew: SkewPolicy | None = None) -> DataFrame:
-    """The first ``limit`` inpatient records in a stated order (Q1 as the frequent query shows it).
+    """The first ``limit`` inpatient records in a stated order (as the frequent query shows it).
 
     Planned as a top-k (``TakeOrderedAndProject``): each task keeps its best ``limit`` rows.
     """
@@ -171,7 +171,7 @@ WHERE e.de_origem = 'Unidades de Internação'
 
 
 # ---------------------------------------------------------------------------
-# Positives by age (Q2)
+# Positives by age
 # ---------------------------------------------------------------------------
 
 def _positive_covid(exams: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def _positive_covid(exams: DataFrame) -> DataFrame:
 
 
 def positives_by_age(patients: DataFrame, exams: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Distinct COVID-positive patients per age in one collection month (Q2, all ages).
+    """Distinct COVID-positive patients per age in one collection month (all ages).
 
     The month is a date range, so it reaches the Parquet scan.  Rows are first reduced
     to distinct (patient, collection year), which decides the age, before the join.
@@ -230,11 +230,11 @@ GROUP BY 1, 2
 
 
 # ---------------------------------------------------------------------------
-# Exam counts and positives per exam (Q3-Q6)
+# Exam counts and positives per exam
 # ---------------------------------------------------------------------------
 
 def covid_exam_counts(exams: DataFrame) -> DataFrame:
-    """Rows per COVID exam name, names kept in their original case (Q3)."""
+    """Rows per COVID exam name, names kept in their original case."""
     return exams.where(is_covid_exam()).groupBy("de_exame").agg(F.count(F.lit(1)).alias("quantidade"))
 
 
@@ -242,7 +242,7 @@ COVID_EXAM_COUNTS_SQL = f"SELECT de_exame, count(*) AS quantidade FROM exames WH
 
 
 def positives_by_exam_literal(exams: DataFrame, first: str = PCR_EXAM, second: str = SEROLOGY_EXAM) -> DataFrame:
-    """Patients per exam with the original filter's precedence kept (Q4).
+    """Patients per exam with the original filter's precedence kept.
 
     The filter reads ``first OR (second AND positive)``: for ``first`` it counts
     patients tested, not positives.
@@ -260,7 +260,7 @@ GROUP BY de_exame
 
 
 def positives_by_exam(exams: DataFrame, names: Sequence[str] = DEFAULT_NAMES) -> DataFrame:
-    """Distinct patients with a positive result for each named exam (Q5)."""
+    """Distinct patients with a positive result for each named exam."""
     return (exams.where(F.col("de_exame").isin(list(names)) & is_positive_result())
             .groupBy("de_exame").agg(F.countDistinct("id_paciente").alias("casos_positivos")))
 
@@ -278,7 +278,7 @@ def _rate(counted: DataFrame) -> DataFrame:
 
 
 def positivity_rate(exams: DataFrame, names: Sequence[str] = DEFAULT_NAMES) -> DataFrame:
-    """Rows, distinct positive patients and their ratio per named exam (Q6).
+    """Rows, distinct positive patients and their ratio per named exam.
 
     The ratio divides patients by rows on purpose, as the hand-computed figures did.
     """
@@ -290,7 +290,7 @@ def positivity_rate(exams: DataFrame, names: Sequence[str] = DEFAULT_NAMES) -> D
 
 
 def positivity_rate_literal(exams: DataFrame, first: str = PCR_EXAM, second: str = SEROLOGY_EXAM) -> DataFrame:
-    """The same percentage over the literal two-name count (Q6 over Q4)."""
+    """The same percentage over the literal two-name count."""
     name = F.col("de_exame")
     qualifies = (name == F.lit(first)) | ((name == F.lit(second)) & is_positive_result())
     counted = (exams.where(name.isin(first, second))
@@ -317,11 +317,11 @@ FROM exames WHERE de_exame IN ('{PCR_EXAM}', '{SEROLOGY_EXAM}') GROUP BY de_exam
 
 
 # ---------------------------------------------------------------------------
-# Trends (Q7, Q8 and their relatives)
+# Trends
 # ---------------------------------------------------------------------------
 
 def positives_by_month(exams: DataFrame) -> DataFrame:
-    """Distinct positive patients per month of the year, years merged, in month order (Q7)."""
+    """Distinct positive patients per month of the year, years merged, in month order."""
     return (_positive_covid(exams)
             .groupBy(F.month("dt_coleta").alias("mes"))
             .agg(F.countDistinct("id_paciente").alias("casos_positivos"))
@@ -335,7 +335,7 @@ WHERE {COVID_SQL} AND {POS_SQL} GROUP BY 1 ORDER BY 1 NULLS LAST
 
 
 def exam_trend(exams: DataFrame, grain: str = "month", name: str | None = None) -> DataFrame:
-    """COVID exam volume and distinct positive patients per calendar month or Monday week (Q8)."""
+    """COVID exam volume and distinct positive patients per calendar month or Monday week."""
     rows = exams.where(is_covid_exam())
     if name is not None:
         rows = rows.where(F.col("de_exame") == F.lit(name))

@@ -1,4 +1,4 @@
-"""Audited statements on the patients, lab-results and outcomes tables (U7).
+"""Audited statements on the patients, lab-results and outcomes tables.
 
 The three tables log every inserted, updated or deleted row to the access log,
 as an AFTER ... FOR EACH ROW trigger would: one log row per changed row, with the

@@ -43,8 +43,16 @@ def feed_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["nr_evento"]).withColumn("op", normalized_operation())
 
 
-def _presence(table: DataFrame, key: str, name: str = "_inicial") -> DataFrame:
-    return table.where(F.col(key).isNotNull()).select(key).distinct().withColumn(name, F.lit(True))
+def _presence(table: DataFrame, key: str, touched: DataFrame, name: str = "_inicial") -> DataFrame:
+    """The keys of ``touched`` present in ``table``, flagged.
+
+    The table's keys are first cut down to the feed's keys by a semi join (the feed's
+    key set is small, so Spark can broadcast it once measured), and only that small
+    result is deduplicated.
+    """
+    wanted = touched.where(F.col(key).isNotNull()).select(key).distinct()
+    return (table.select(key).join(wanted, key, "left_semi").distinct()
+            .withColumn(name, F.lit(True)))
 
 
 def _ordering() -> Column:
@@ -84,7 +92,7 @@ def exam_event_verdicts(exams: DataFrame, feed: DataFrame) -> DataFrame:
         "_candidato": candidate,
         "_marca": F.when(candidate & (op == INSERT), F.lit(True)).when(candidate & (op == DELETE), F.lit(False)),
     })
-    ev = ev.join(_presence(exams, "id_exame"), "id_exame", "left")
+    ev = ev.join(_presence(exams, "id_exame", ev), "id_exame", "left")
     ev = last_set_before(ev, "id_exame", ORDER, "_marca", "_antes", time_chunk("ts_evento"))
     prior = F.coalesce(F.col("_antes"), F.col("_inicial"), F.lit(False))
     accepted = F.col("_candidato") & (((op == INSERT) & ~prior) | ((op != INSERT) & prior))
@@ -171,8 +179,8 @@ def _patient_touches(patients: DataFrame, feed: DataFrame) -> DataFrame:
     new = ev.where("_rekey").select("nr_evento", "ts_evento", "op", "_rekey",
                                     F.col("id_paciente_novo").alias("_chave"), F.lit(1).alias("_papel"))
     touches = main.unionByName(new)
-    return touches.join(_presence(patients, "id_paciente").withColumnRenamed("id_paciente", "_chave"),
-                        "_chave", "left")
+    present = _presence(patients, "id_paciente", touches.select(F.col("_chave").alias("id_paciente")))
+    return touches.join(present.withColumnRenamed("id_paciente", "_chave"), "_chave", "left")
 
 
 def _scan_touches(touches: DataFrame, decisions: DataFrame) -> DataFrame:

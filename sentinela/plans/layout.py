@@ -1,4 +1,4 @@
-"""The flag layout of the results table (S7, S8).
+"""The flag layout of the results table.
 
 A row store would keep two partial indexes, one on inpatient exams and one on
 COVID exams.  Here the table is stored partitioned by the two flags, so a query

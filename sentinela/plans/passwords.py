@@ -32,24 +32,24 @@ def spread_for_hashing(df: DataFrame) -> DataFrame:
 
 
 def add_password_column(patients: DataFrame) -> DataFrame:
-    """Give the table a STRING ``senha`` column, NULL where no value exists yet (S5)."""
+    """Give the table a STRING ``senha`` column, NULL where no value exists yet."""
     return changes.add_column(patients, "senha", T.StringType())
 
 
 def drop_password_column(patients: DataFrame, out_path: str) -> DataFrame:
-    """Undo of the password column, written as a new snapshot; the input is left intact (S6)."""
+    """Undo of the password column, written as a new snapshot; the input is left intact."""
     return tables.write_snapshot(changes.drop_column(patients, "senha"), out_path)
 
 
 def with_fresh_hashes(patients: DataFrame) -> DataFrame:
-    """Every row's ``senha`` replaced by a salted hash of its derived secret (U3); not yet stored."""
+    """Every row's ``senha`` replaced by a salted hash of its derived secret; not yet stored."""
     rows = add_password_column(patients)
     update = changes.update_rows(rows, {"senha": crypt.hash_secret(derived_secret())})
     return update.table
 
 
 def rejected_secret_notices(df: DataFrame, key: str, secret) -> DataFrame:
-    """The notice for each row whose secret is NULL or empty (U2): SQLSTATE, message and hint."""
+    """The notice for each row whose secret is NULL or empty: SQLSTATE, message and hint."""
     s = F.col(secret) if isinstance(secret, str) else secret
     return df.where(crypt.is_rejected_secret(s)).select(
         key,
@@ -84,7 +84,7 @@ def backfill_passwords(patients: DataFrame, run_dir: str) -> DataFrame:
 
 
 def verify_passwords(patients: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Check typed secrets against the stored hash of their patient (U4).
+    """Check typed secrets against the stored hash of their patient.
 
     Unknown or NULL ids give no row; ``senhaconfere`` is NULL when either side is NULL.
     """
@@ -123,7 +123,7 @@ def rehearse_backfill(spark: SparkSession, patients: DataFrame, run_dir: str, ro
 def insert_patients_with_password(spark: SparkSession, patients: DataFrame, feed: DataFrame, log: DataFrame,
                                   batch_dir: str, actor: str | None = None,
                                   at: dt.datetime | None = None) -> DataFrame:
-    """The insert trigger over a feed: hash on insert, store, and log every inserted row (U5, U6).
+    """The insert trigger over a feed: hash on insert, store, and log every inserted row.
 
     INSERT events, one per event number, are taken in (event time, number) order; the
     first event for an id absent from the table is accepted, later ones and known ids

@@ -71,7 +71,7 @@ def positive_covid_exam_ids(exams: DataFrame) -> DataFrame:
 
 
 def check_strain_positive(strains: DataFrame, exams: DataFrame) -> DataFrame:
-    """Strain rows not pointing at a positive COVID exam (C8): NULL ids, orphans and the rest."""
+    """Strain rows not pointing at a positive COVID exam: NULL ids, orphans and the rest."""
     return strains.join(positive_covid_exam_ids(exams), "id_exame", "left_anti").select(*strains.columns)
 
 

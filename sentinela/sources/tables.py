@@ -28,7 +28,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read a named table with its declared schema (S1)."""
+    """Read a named table with its declared schema."""
     schema = schema or schemas.SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
@@ -93,17 +93,17 @@ def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Create an empty typed table (S2) and return it."""
+    """Create an empty typed table and return it."""
     return write_snapshot(spark.createDataFrame([], schema), path)
 
 
 def create_table_as(df: DataFrame, path: str) -> DataFrame:
-    """Store a query result as an independent table (S3)."""
+    """Store a query result as an independent table."""
     return write_snapshot(df, path)
 
 
 def drop_table(spark: SparkSession, path: str, created_here: bool) -> None:
-    """Remove a table folder (S4); only a table this run created itself may be removed."""
+    """Remove a table folder; only a table this run created itself may be removed."""
     if not created_here:
         raise ValueError("refusing to remove a table this run did not create")
     if path.startswith("file:"):
@@ -123,7 +123,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def with_flag_columns(exams: DataFrame, origin: str) -> DataFrame:
-    """Exams with ``fl_internacao`` and ``fl_covid``, the two stored subset flags (S7, S8)."""
+    """Exams with ``fl_internacao`` and ``fl_covid``, the two stored subset flags."""
     from sentinela.functions.rules import is_covid_exam
 
     return exams.withColumns({
@@ -138,9 +138,10 @@ def write_flag_layout(exams: DataFrame, path: str, origin: str) -> DataFrame:
     This replaces the two partial indexes of a row store: a read filtered on either flag
     prunes to its partitions and never opens the files of the other rows.
     """
-    flagged = with_flag_columns(exams, origin)
-    # One shuffle so each flag combination is written by a few tasks in large files.
-    flagged = flagged.repartition("fl_internacao", "fl_covid", F.spark_partition_id() % 16)
+    # No shuffle: every task writes at most one file per flag combination.  Sorting by
+    # collection date inside each file tightens the row-group date statistics, so month
+    # filters skip row groups as well as folders.
+    flagged = with_flag_columns(exams, origin).sortWithinPartitions("fl_internacao", "fl_covid", "dt_coleta")
     return write_snapshot(flagged, path, partition_by=("fl_internacao", "fl_covid"))
 
 
