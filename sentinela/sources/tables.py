@@ -92,6 +92,19 @@ def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return back.select(*df.columns)
 
 
+def write_snapshot_over(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Like ``write_snapshot``, but replace the folder if a failed earlier attempt left one.
+
+    For output folders named by a micro-batch id, which a replayed batch writes again.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.select(*df.columns)
+
+
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Create an empty typed table and return it."""
     return write_snapshot(spark.createDataFrame([], schema), path)

@@ -142,27 +142,27 @@ def stream_daily_exams_with_lateness(spark: SparkSession, source: str, out_dir:
 
     Lateness is a property of the row (arrival more than ``late_after_hours`` after
     midnight UTC of its collection day), so the counts do not depend on arrival order
-    or batch sizes.  Each batch's partial counts are stored under its batch id and the
-    daily table is their sum; the late rows are appended to ``atrasados``.
+    or batch sizes.  After each micro-batch the daily table is rewritten as the previous
+    one plus the batch's counts (one row per day), and the batch's late rows are
+    written to the side table ``atrasados``.
     """
     rows = (read_stream(spark, source, schemas.EXAMES, files_per_batch)
             .where(F.col("dt_coleta").isNotNull())
             .withColumn("_atrasado", lag_hours() > F.lit(float(late_after_hours))))
-    partials = f"{out_dir}/parciais"
+    result_root = f"{out_dir}/resultado"
     late_path = f"{out_dir}/atrasados"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.groupBy(F.col("dt_coleta").alias("dia"))
                   .agg(F.count_if(~F.col("_atrasado")).alias("no_prazo"),
                        F.count_if(F.col("_atrasado")).alias("atrasados")))
-        _write_batch(counts, partials, batch_id)
         _write_batch(batch.where("_atrasado").drop("_atrasado"), late_path, batch_id)
+        previous = _latest_before(spark, result_root, _DAILY, batch_id)
+        _write_batch(_add_counts(previous, counts, "dia", ["no_prazo", "atrasados"]), result_root, batch_id)
 
     _run(rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_dir}/_checkpoint"),
          "stream_daily_exams_with_lateness")
-    return (_read_batches(spark, partials, _DAILY).groupBy("dia")
-            .agg(F.sum("no_prazo").cast("long").alias("no_prazo"),
-                 F.sum("atrasados").cast("long").alias("atrasados")))
+    return _latest_before(spark, result_root, _DAILY, 1 << 62)
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -170,38 +170,65 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/atrasados", schemas.EXAMES)
 
 
-_MONTH_COUNTS = T.StructType([T.StructField("periodo", T.DateType()), T.StructField("quantidade", T.LongType())])
-_MONTH_PAIRS = T.StructType([T.StructField("periodo", T.DateType()), T.StructField("id_paciente", T.StringType())])
+_MONTH_RESULT = T.StructType([T.StructField("mes", T.StringType()), T.StructField("quantidade", T.LongType()),
+                              T.StructField("casos_positivos", T.LongType())])
+_PAIRS = T.StructType([T.StructField("id_paciente", T.StringType()), T.StructField("lote", T.LongType()),
+                       T.StructField("mes", T.StringType())])
+NO_DATE = "sem_data"
+
+
+def _month_key(d: str = "dt_coleta"):
+    """A non-NULL month key ``yyyy-MM`` (``sem_data`` for a NULL date), usable as a partition value."""
+    return F.coalesce(F.date_format(F.col(d), "yyyy-MM"), F.lit(NO_DATE))
+
+
+def _latest_before(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The result folder written by the latest batch before ``batch_id`` (empty if none)."""
+    paths = [p for p in _batch_folders(spark, root) if int(p.rsplit("lote=", 1)[1]) < batch_id]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths[-1])
+
+
+def _add_counts(previous: DataFrame, delta: DataFrame, key: str, counts: list[str]) -> DataFrame:
+    """Per key, previous counts plus the batch's counts (keys from either side)."""
+    joined = previous.alias("a").join(delta.alias("d"), key, "full_outer")
+    return joined.select(key, *[(F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
+                                .cast("long").alias(c) for c in counts])
 
 
 def stream_positives_by_month(spark: SparkSession, source: str, out_dir: str,
                               files_per_batch: int | None = None) -> DataFrame:
     """Running COVID volume and distinct positive patients per month, late rows included.
 
-    Each batch stores its COVID row counts per month and its distinct (month, patient)
-    pairs of positive rows; the current table sums the counts and counts distinct
-    pairs over all batches.  The stored state grows with distinct patient-months, and
-    the final distinct count is an ordinary two-phase aggregate.
+    The result table is rewritten after every micro-batch as the previous result plus
+    the batch's additions: its COVID rows per month, and its (month, patient) pairs of
+    positive rows not seen in an earlier batch.  Seen pairs are stored partitioned by
+    batch and month, so the check of a batch's pairs reads only the months it touches.
+    The result has one row per month; the stored pairs grow with distinct patient-months.
     """
     rows = read_stream(spark, source, schemas.EXAMES, files_per_batch).where(is_covid_exam())
-    counts_root, pairs_root = f"{out_dir}/contagens", f"{out_dir}/pares"
+    pairs_root, result_root = f"{out_dir}/pares", f"{out_dir}/resultado"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        periodo = month_start().alias("periodo")
-        _write_batch(batch.groupBy(periodo).agg(F.count(F.lit(1)).alias("quantidade")), counts_root, batch_id)
+        volume = batch.groupBy(_month_key().alias("mes")).agg(F.count(F.lit(1)).alias("quantidade"))
         pairs = (batch.where(is_positive_result() & F.col("id_paciente").isNotNull())
-                 .select(month_start().alias("periodo"), "id_paciente").distinct())
-        _write_batch(pairs, pairs_root, batch_id)
+                 .select(_month_key().alias("mes"), "id_paciente").distinct())
+        if tables.path_exists(spark, pairs_root):
+            seen = (spark.read.schema(_PAIRS).parquet(pairs_root).where(F.col("lote") < batch_id)
+                    .select("mes", "id_paciente"))
+            pairs = pairs.join(seen, ["mes", "id_paciente"], "left_anti")
+        pairs = tables.write_snapshot_over(pairs, f"{pairs_root}/lote={batch_id}", ("mes",))
+        new_cases = pairs.groupBy("mes").agg(F.count(F.lit(1)).alias("casos_positivos"))
+        delta = volume.join(new_cases, "mes", "full_outer")
+        previous = _latest_before(spark, result_root, _MONTH_RESULT, batch_id)
+        _write_batch(_add_counts(previous, delta, "mes", ["quantidade", "casos_positivos"]), result_root, batch_id)
 
     _run(rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_dir}/_checkpoint"),
          "stream_positives_by_month")
-    volume = (_read_batches(spark, counts_root, _MONTH_COUNTS).groupBy("periodo")
-              .agg(F.sum("quantidade").cast("long").alias("quantidade")))
-    positives = (_read_batches(spark, pairs_root, _MONTH_PAIRS).groupBy("periodo")
-                 .agg(F.countDistinct("id_paciente").alias("casos_positivos")))
-    return (volume.join(positives, volume["periodo"].eqNullSafe(positives["periodo"]), "left")
-            .select(volume["periodo"], "quantidade",
-                    F.coalesce("casos_positivos", F.lit(0)).cast("long").alias("casos_positivos")))
+    result = _latest_before(spark, result_root, _MONTH_RESULT, 1 << 62)
+    return result.select(F.when(F.col("mes") != F.lit(NO_DATE), F.to_date(F.concat("mes", F.lit("-01"))))
+                         .alias("periodo"), "quantidade", "casos_positivos")
 
 
 # ---------------------------------------------------------------------------
