@@ -392,3 +392,54 @@ def apply_patient_changes(spark: SparkSession, patients: DataFrame, feed: DataFr
         tables.write_snapshot(vaccinations_after_patient_changes(vaccinations, verdicts, work),
                               f"{batch_dir}/vacinacaocovid"),
     )
+
+
+# DuckDB statements of the lab-result feed's results: each event sees the last INSERT or
+# DELETE of its key before it (or the key's presence in exames), as a window over the key.
+_EXAM_VERDICTS_SQL = """
+WITH ev AS (
+  SELECT *, upper(trim(operacao)) AS op,
+         coalesce(length(dt_coleta) = 10 AND regexp_full_match(dt_coleta, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  AND try_strptime(dt_coleta, '%Y-%m-%d') IS NOT NULL, false) AS dia_ok
+  FROM (SELECT DISTINCT ON (nr_evento) * FROM exames_mudancas ORDER BY nr_evento)),
+marked AS (
+  SELECT *, op IN ('INSERT', 'UPDATE', 'DELETE') AND id_exame IS NOT NULL AND (op = 'DELETE' OR dia_ok) AS cand
+  FROM ev),
+scanned AS (
+  SELECT *, coalesce(last_value(CASE WHEN cand AND op = 'INSERT' THEN true WHEN cand AND op = 'DELETE' THEN false END
+                                IGNORE NULLS) OVER (PARTITION BY id_exame ORDER BY ts_evento, nr_evento
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                     id_exame IN (SELECT id_exame FROM exames)) AS antes
+  FROM marked),
+verdicts AS (
+  SELECT *, cand AND ((op = 'INSERT' AND NOT antes) OR (op <> 'INSERT' AND antes)) AS aceito,
+         CASE WHEN op NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'operacao_invalida'
+              WHEN id_exame IS NULL THEN 'chave_nula'
+              WHEN op IN ('INSERT', 'UPDATE') AND NOT dia_ok THEN 'data_invalida'
+              WHEN op = 'INSERT' AND antes THEN 'chave_existente'
+              WHEN op <> 'INSERT' AND NOT antes THEN 'chave_inexistente' END AS motivo
+  FROM scanned)
+"""
+
+EXAM_CHANGE_VALIDATION_SQL = _EXAM_VERDICTS_SQL + "SELECT nr_evento, motivo FROM verdicts WHERE NOT aceito\n"
+
+EXAM_CHANGES_APPLY_SQL = _EXAM_VERDICTS_SQL + """,
+last AS (
+  SELECT id_exame, arg_max(v, (ts_evento, nr_evento)) AS v FROM (
+    SELECT id_exame, ts_evento, nr_evento,
+           {'op': op, 'id_paciente': id_paciente, 'id_atendimento': id_atendimento,
+            'dt_coleta': CAST(dt_coleta AS DATE), 'de_origem': de_origem, 'de_exame': de_exame,
+            'de_analito': de_analito, 'de_resultado': de_resultado, 'cd_unidade': cd_unidade,
+            'de_valor_referencia': de_valor_referencia, 'id_hospital': id_hospital, 'ts_recebido': ts_chegada} AS v
+    FROM verdicts WHERE aceito) GROUP BY id_exame)
+SELECT * FROM exames WHERE id_exame NOT IN (SELECT id_exame FROM last)
+UNION ALL
+SELECT id_exame, v.id_paciente, v.id_atendimento, v.dt_coleta, v.de_origem, v.de_exame, v.de_analito,
+       v.de_resultado, v.cd_unidade, v.de_valor_referencia, v.id_hospital, v.ts_recebido
+FROM last WHERE v.op <> 'DELETE'
+"""
+
+STRAIN_CASCADE_SQL = _EXAM_VERDICTS_SQL + """
+SELECT * FROM cepacovid WHERE id_exame IS NULL
+   OR id_exame NOT IN (SELECT id_exame FROM verdicts WHERE aceito AND op = 'DELETE')
+"""

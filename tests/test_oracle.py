@@ -6,6 +6,7 @@ import pytest
 
 from sentinela import jobs
 from sentinela.plans import analyses as A
+from sentinela.plans import feeds as FD
 from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
 
@@ -50,6 +51,9 @@ CASES = [
     (jobs.stream_positives_by_month, A.EXAM_TREND_MONTHLY_SQL, False),
     (jobs.stream_daily_exams_with_lateness, A.DAILY_EXAMS_WITH_LATENESS_SQL, False),
     (jobs.rejected_secrets, P.REJECTED_SECRETS_SQL, False),
+    (jobs.exam_change_validation, FD.EXAM_CHANGE_VALIDATION_SQL, False),
+    (jobs.exam_changes_apply, FD.EXAM_CHANGES_APPLY_SQL, False),
+    (jobs.strain_cascade, FD.STRAIN_CASCADE_SQL, False),
     (jobs.audit_log_read, A.AUDIT_LOG_READ_SQL, True),
     (jobs.audit_log_summary, A.AUDIT_LOG_SUMMARY_SQL, False),
     (jobs.check_not_null_vaccinations, V.CHECK_NOT_NULL_VACCINATIONS_SQL, False),
