@@ -257,20 +257,24 @@ def _versions_schema() -> T.StructType:
                                               T.StructField("nr_evento", T.LongType())]))])
 
 
+def _resolve_versions(base: DataFrame, versions: DataFrame, order: str) -> DataFrame:
+    """Base rows of untouched exams plus, per touched exam, its latest version unless deleted.
+
+    Only the versions are aggregated; the base table is cut by an anti join against the
+    touched ids (small, so Spark can broadcast it once measured) and never shuffled whole.
+    """
+    cols = schemas.EXAMES.fieldNames()
+    latest = (versions.groupBy("id_exame")
+              .agg(F.max_by(F.struct(*[c for c in cols if c != "id_exame"], "_apagado"), F.col(order)).alias("_v")))
+    untouched = base.join(latest.select("id_exame"), "id_exame", "left_anti").select(*cols)
+    kept = latest.where(~F.col("_v._apagado")).select(
+        "id_exame", *[F.col(f"_v.{c}").alias(c) for c in cols if c != "id_exame"])
+    return untouched.unionByName(kept)
+
+
 def current_exams(spark: SparkSession, base: DataFrame, versions_root: str) -> DataFrame:
     """The results table resolved on read: per exam the version with the latest event order wins."""
-    versions = _read_batches(spark, versions_root, _versions_schema())
-    original = base.select(*schemas.EXAMES.fieldNames(), F.lit(False).alias("_apagado"),
-                           F.lit(None).cast(_versions_schema()["_ordem"].dataType).alias("_ordem"))
-    both = original.unionByName(versions)
-    cols = schemas.EXAMES.fieldNames()
-    latest = (both.groupBy("id_exame")
-              .agg(F.max_by(F.struct(*[c for c in cols if c != "id_exame"], "_apagado"),
-                            F.coalesce(F.col("_ordem"), F.struct(F.lit(None).cast("timestamp").alias("ts_evento"),
-                                                                 F.lit(None).cast("long").alias("nr_evento"))))
-                   .alias("_v")))
-    return (latest.where(~F.col("_v._apagado"))
-            .select("id_exame", *[F.col(f"_v.{c}").alias(c) for c in cols if c != "id_exame"]))
+    return _resolve_versions(base, _read_batches(spark, versions_root, _versions_schema()), "_ordem")
 
 
 def stream_exam_upsert(spark: SparkSession, base: DataFrame, source: str, out_dir: str,
@@ -306,16 +310,9 @@ def _current_trigger_table(spark: SparkSession, base: DataFrame, versions_root:
                            ) -> DataFrame:
     """The table as left by the batches before ``before_batch``: a later batch's version wins."""
     paths = [p for p in _batch_folders(spark, versions_root) if int(p.rsplit("lote=", 1)[1]) < before_batch]
-    cols = schemas.EXAMES.fieldNames()
     if not paths:
-        return base.select(*cols)
-    original = base.select(*cols, F.lit(False).alias("_apagado"), F.lit(-1).cast("long").alias("_lote"))
-    versions = spark.read.schema(_trigger_versions_schema()).parquet(*paths)
-    latest = (original.unionByName(versions).groupBy("id_exame")
-              .agg(F.max_by(F.struct(*[c for c in cols if c != "id_exame"], "_apagado"), F.col("_lote"))
-                   .alias("_v")))
-    return latest.where(~F.col("_v._apagado")).select(
-        "id_exame", *[F.col(f"_v.{c}").alias(c) for c in cols if c != "id_exame"])
+        return base.select(*schemas.EXAMES.fieldNames())
+    return _resolve_versions(base, spark.read.schema(_trigger_versions_schema()).parquet(*paths), "_lote")
 
 
 def stream_audited_exam_changes(spark: SparkSession, base: DataFrame, log: DataFrame, source: str,

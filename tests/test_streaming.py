@@ -137,6 +137,12 @@ def test_upsert_latest_valid_event_wins(spark, where, tmp_path):
             ids.add(k)
     rows = got.collect()
     assert {r["id_exame"] for r in rows} == ids and len(rows) == len(ids)
+    by_id = {r["id_exame"]: r for r in rows}
+    for k, e in latest.items():
+        if e["operacao"].strip(" ").upper() != "DELETE":
+            got_row = by_id[k]
+            assert (got_row["id_paciente"], got_row["de_resultado"], str(got_row["dt_coleta"])) == (
+                e["id_paciente"], e["de_resultado"], e["dt_coleta"])
 
 
 def test_audited_stream_logs_one_row_per_accepted_change(spark, where, tmp_path):
