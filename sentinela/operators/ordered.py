@@ -52,5 +52,6 @@ def last_set_before(df: DataFrame, key: str, order: Sequence[str], value: str, o
                .select(F.col(key).alias("_k"), F.col("_chunk").alias("_c"), "_carry"))
     joined = d.join(carried, (d[key] == carried["_k"]) & (d["_chunk"] == carried["_c"]), "left")
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (joined.withColumn(out, F.coalesce(F.last(v, ignorenulls=True).over(within), F.col("_carry")))
+    value_before = F.coalesce(F.last(v, ignorenulls=True).over(within), F.col("_carry"))
+    return (joined.withColumn(out, F.when(F.col(key).isNotNull(), value_before))
             .drop("_chunk", "_k", "_c", "_carry"))

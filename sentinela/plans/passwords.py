@@ -133,7 +133,10 @@ def insert_patients_with_password(spark: SparkSession, patients: DataFrame, feed
     at = at or audit.batch_timestamp(spark)
     events = (feed.where(normalized_operation() == F.lit("INSERT"))
               .dropDuplicates(["nr_evento"]))
-    present = patients.select("id_paciente").withColumn("_presente", F.lit(True))
+    # Patient ids cut to the feed's ids first, so the lookup never shuffles the whole table.
+    wanted = events.where(F.col("id_paciente").isNotNull()).select("id_paciente").distinct()
+    present = (patients.select("id_paciente").join(wanted, "id_paciente", "left_semi").distinct()
+               .withColumn("_presente", F.lit(True)))
     candidates = events.join(present, "id_paciente", "left")
     first = (candidates.where(F.col("id_paciente").isNotNull() & F.col("_presente").isNull())
              .groupBy("id_paciente")

@@ -144,3 +144,22 @@ def test_intended_count_never_exceeds_literal(spark, rows):
     literal = {r["de_exame"]: r["casos_positivos"] for r in A.positives_by_exam_literal(exams, "pcr", "sero").collect()}
     intended = {r["de_exame"]: r["casos_positivos"] for r in A.positives_by_exam(exams, ["pcr", "sero"]).collect()}
     assert all(v <= literal.get(k, 0) for k, v in intended.items())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "k1", "k2", None]),
+                          st.integers(0, 40),          # day: many time chunks
+                          st.sampled_from([True, False, None, None])),
+                min_size=1, max_size=60))
+def test_chunked_scan_equals_plain_window(spark, rows):
+    from pyspark.sql import Window
+
+    from sentinela.operators.ordered import last_set_before, time_chunk
+
+    data = [(k, BASE + dt.timedelta(days=d, seconds=i), i, v) for i, (k, d, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, ts timestamp, n long, v boolean")
+    got = last_set_before(df, "k", ("ts", "n"), "v", "antes", time_chunk("ts"))
+    w = Window.partitionBy("k").orderBy("ts", "n").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("antes", F.when(F.col("k").isNotNull(), F.last("v", ignorenulls=True).over(w)))
+    assert sorted(tuple(r) for r in got.select("n", "antes").collect()) == \
+        sorted(tuple(r) for r in want.select("n", "antes").collect())
