@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 
 from sentinela.functions import crypt
 from sentinela.functions.rules import (
-    LATE_AFTER_HOURS, derived_secret, is_covid_exam, is_iso_day, is_positive_covid, is_positive_result, lag_hours,
-    month_start, normalized_operation,
+    LATE_AFTER_HOURS, derived_secret, is_covid_exam, is_iso_day, is_positive_result, lag_hours, normalized_operation,
 )
 from sentinela.operators import audit
 from sentinela.plans import feeds

@@ -7,7 +7,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from sentinela.functions import crypt
 from sentinela.plans import feeds
