@@ -171,6 +171,11 @@ def strains_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.strains_by_month(_t(spark, tables_dir, "cepacovid"), _t(spark, tables_dir, "exames"))
 
 
+def strain_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each normalised strain's share of the sequenced exams of a collection month."""
+    return A.strain_share_by_month(_t(spark, tables_dir, "cepacovid"), _t(spark, tables_dir, "exames"))
+
+
 def vaccination_doses_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vaccinated patient: rows, distinct doses and the sorted vaccine names."""
     return A.vaccination_doses_per_patient(_t(spark, tables_dir, "vacinacaocovid"))

@@ -617,6 +617,31 @@ FROM cepacovid c JOIN exames e ON e.id_exame = c.id_exame GROUP BY 1, 2
 """
 
 
+def strain_share_by_month(strains: DataFrame, exams: DataFrame) -> DataFrame:
+    """Each normalised strain's share of the sequenced exams of a collection month.
+
+    Sequenced exams are the distinct exams with a strain row (any strain, NULL included)
+    collected in the month; an exam with two strains counts under both, so shares of a
+    month can add up to more than 100.
+    """
+    per_strain = strains_by_month(strains, exams)
+    joined = strains.join(exams.select("id_exame", "dt_coleta"), "id_exame", "inner")
+    totals = joined.groupBy(month_start().alias("periodo")).agg(F.countDistinct("id_exame").alias("sequenciados"))
+    return (per_strain.join(totals, per_strain["periodo"].eqNullSafe(totals["periodo"]), "inner")
+            .select(per_strain["periodo"], "cepa", "exames", "sequenciados",
+                    (F.lit(100.0) * F.col("exames") / F.col("sequenciados")).alias("percentual")))
+
+
+STRAIN_SHARE_BY_MONTH_SQL = f"""
+WITH j AS (SELECT lower(trim(c.cepa)) AS cepa, {MONTH_SQL} AS periodo, c.id_exame
+           FROM cepacovid c JOIN exames e ON e.id_exame = c.id_exame),
+s AS (SELECT periodo, cepa, count(DISTINCT id_exame) AS exames FROM j GROUP BY 1, 2),
+t AS (SELECT periodo, count(DISTINCT id_exame) AS sequenciados FROM j GROUP BY 1)
+SELECT s.periodo, s.cepa, s.exames, t.sequenciados, 100.0 * s.exames / t.sequenciados AS percentual
+FROM s JOIN t ON s.periodo IS NOT DISTINCT FROM t.periodo
+"""
+
+
 def vaccination_doses_per_patient(vaccinations: DataFrame) -> DataFrame:
     """Per vaccinated patient: rows, distinct doses and the sorted distinct vaccine names.
 
