@@ -32,12 +32,16 @@ from sentinela.plans.passwords import verify_passwords
 from sentinela.sources import schemas, tables
 
 
+# Files per micro-batch unless a job says otherwise: a backlog is worked off in bounded batches.
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None
                 ) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    """A file stream with the declared schema, at most ``files_per_batch`` new files per micro-batch."""
+    return (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch or DEFAULT_FILES_PER_BATCH)
+            .parquet(source))
 
 
 def single_file_glob(path: str) -> str:
@@ -205,6 +209,7 @@ def stream_positives_by_month(spark: SparkSession, source: str, out_dir: str,
     positive rows not seen in an earlier batch.  Seen pairs are stored partitioned by
     batch and month, so the check of a batch's pairs reads only the months it touches.
     The result has one row per month; the stored pairs grow with distinct patient-months.
+    A micro-batch holds at most ``files_per_batch`` files (default ``DEFAULT_FILES_PER_BATCH``).
     """
     rows = read_stream(spark, source, schemas.EXAMES, files_per_batch).where(is_covid_exam())
     pairs_root, result_root = f"{out_dir}/pares", f"{out_dir}/resultado"
@@ -214,7 +219,10 @@ def stream_positives_by_month(spark: SparkSession, source: str, out_dir: str,
         pairs = (batch.where(is_positive_result() & F.col("id_paciente").isNotNull())
                  .select(_month_key().alias("mes"), "id_paciente").distinct())
         if tables.path_exists(spark, pairs_root):
-            seen = (spark.read.schema(_PAIRS).parquet(pairs_root).where(F.col("lote") < batch_id)
+            # The batch's months (bounded by the calendar) become a partition filter on the seen pairs.
+            months = [r["mes"] for r in pairs.select("mes").distinct().collect()]
+            seen = (spark.read.schema(_PAIRS).parquet(pairs_root)
+                    .where((F.col("lote") < batch_id) & F.col("mes").isin(months))
                     .select("mes", "id_paciente"))
             pairs = pairs.join(seen, ["mes", "id_paciente"], "left_anti")
         pairs = tables.write_snapshot_over(pairs, f"{pairs_root}/lote={batch_id}", ("mes",))
