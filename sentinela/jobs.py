@@ -201,6 +201,11 @@ def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return A.approx_arrival_lag_quantiles(_t(spark, tables_dir, "exames"))
 
 
+def retest_after_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exam name of a negative result: patients with a positive result within 14 days after it."""
+    return A.retest_after_negative(_t(spark, tables_dir, "exames"))
+
+
 def length_of_stay_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from visit to outcome per normalised outcome and visit type."""
     return A.length_of_stay_by_outcome(_t(spark, tables_dir, "desfechos"))

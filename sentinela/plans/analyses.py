@@ -26,6 +26,7 @@ from sentinela.functions.rules import (
     age_at, in_month, is_covid_exam, is_positive_covid, is_positive_result, lag_hours,
     month_start, rtrim_blanks, week_start,
 )
+from sentinela.operators.ordered import last_set_before, time_chunk
 from sentinela.operators.skew import SALT, copy_per_salt, hot_keys, salt_large_side, salted_join
 
 DEFAULT_NAMES = (PCR_EXAM, SEROLOGY_EXAM)
@@ -682,6 +683,46 @@ FROM v LEFT JOIN p ON p.id_paciente = v.id_paciente GROUP BY 1
 """
 
 
+def retest_after_negative(exams: DataFrame, within_days: int = 14) -> DataFrame:
+    """Per exam name of a negative result: patients and positive rows that followed it within ``within_days``.
+
+    COVID rows with a patient, a date and a result are ordered per patient by date; a
+    negative is a non-positive result.  Each positive row looks back to the patient's
+    latest negative on an earlier date (on one date positives sort before negatives, so a
+    same-day negative never counts) with the skew-safe ordered scan: no pairs of rows are
+    formed, and a patient with many rows is split by time.  The negative's exam name is the
+    group, so the count reads as positives missed by that exam.
+    """
+    rows = (exams.where(is_covid_exam() & F.col("id_paciente").isNotNull() & F.col("dt_coleta").isNotNull()
+                        & F.col("de_resultado").isNotNull())
+            .select("id_paciente", "id_exame", "dt_coleta", "de_exame",
+                    F.coalesce(is_positive_result(), F.lit(False)).alias("_positivo")))
+    rows = rows.withColumns({
+        "_tipo": F.when(F.col("_positivo"), F.lit(0)).otherwise(F.lit(1)),
+        "_negativo": F.when(~F.col("_positivo"), F.struct(F.col("dt_coleta").alias("dt"), F.col("de_exame").alias("exame"))),
+    })
+    scanned = last_set_before(rows, "id_paciente", ("dt_coleta", "_tipo", "id_exame"), "_negativo", "_antes",
+                              time_chunk(F.col("dt_coleta").cast("timestamp")))
+    hits = scanned.where(F.col("_positivo") & F.col("_antes").isNotNull()
+                         & (F.datediff("dt_coleta", F.col("_antes.dt")) <= F.lit(within_days)))
+    return (hits.groupBy(F.col("_antes.exame").alias("de_exame"))
+            .agg(F.countDistinct("id_paciente").alias("pacientes"), F.count(F.lit(1)).alias("exames_positivos")))
+
+
+RETEST_AFTER_NEGATIVE_SQL = f"""
+WITH r AS (
+  SELECT id_paciente, id_exame, dt_coleta, de_exame, coalesce({POS_SQL}, false) AS pos FROM exames
+  WHERE {COVID_SQL} AND id_paciente IS NOT NULL AND dt_coleta IS NOT NULL AND de_resultado IS NOT NULL),
+s AS (
+  SELECT *, last_value(CASE WHEN NOT pos THEN {{'dt': dt_coleta, 'exame': de_exame}} END IGNORE NULLS) OVER (
+           PARTITION BY id_paciente ORDER BY dt_coleta, CASE WHEN pos THEN 0 ELSE 1 END, id_exame
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS antes
+  FROM r)
+SELECT antes.exame AS de_exame, count(DISTINCT id_paciente) AS pacientes, count(*) AS exames_positivos
+FROM s WHERE pos AND antes IS NOT NULL AND dt_coleta - antes.dt <= 14 GROUP BY 1
+"""
+
+
 def length_of_stay_by_outcome(outcomes: DataFrame) -> DataFrame:
     """Days from visit to outcome per outcome and visit type, over distinct outcome rows.
 

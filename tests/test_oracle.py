@@ -46,6 +46,7 @@ CASES = [
     (jobs.length_of_stay_by_outcome, A.LENGTH_OF_STAY_BY_OUTCOME_SQL, False),
     (jobs.positives_by_sex_month, A.POSITIVES_BY_SEX_MONTH_SQL, False),
     (jobs.strain_share_by_month, A.STRAIN_SHARE_BY_MONTH_SQL, False),
+    (jobs.retest_after_negative, A.RETEST_AFTER_NEGATIVE_SQL, False),
     (jobs.covid_exam_subset, A.COVID_EXAM_SUBSET_SQL, False),
     (jobs.inpatient_records_from_layout, A.INPATIENT_RECORDS_SQL, False),
     (jobs.stream_exam_classification, A.CLASSIFY_RESULTS_SQL, False),
