@@ -217,9 +217,9 @@ def patient_event_verdicts(spark: SparkSession, patients: DataFrame, feed: DataF
     decisions = spark.createDataFrame([], "nr_evento long, _decisao boolean")
     # Only keys that some re-key touches can change a re-key verdict; the rounds scan just those.
     coupled_keys = touches.where("_rekey").select("_chave").distinct()
-    coupled = tables.write_snapshot(touches.join(coupled_keys, "_chave", "left_semi"), f"{work}/toques_acoplados")
+    coupled = touches.join(coupled_keys, "_chave", "left_semi")
     rounds = 0
-    while not coupled.isEmpty():
+    while not coupled_keys.isEmpty():
         scanned = _scan_touches(coupled, decisions)
         new = (scanned.where("_rekey").groupBy("nr_evento").agg(F.bool_and("_ok").alias("_decisao")))
         rounds += 1
