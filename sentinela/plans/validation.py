@@ -90,7 +90,7 @@ def check_primary_key_outcomes(outcomes: DataFrame) -> DataFrame:
 
 CHECK_PRIMARY_KEY_OUTCOMES_SQL = """
 WITH r AS (SELECT *, count(*) AS n FROM desfechos GROUP BY ALL)
-SELECT id_paciente, id_atendimento, sum(n) AS n_linhas, count(*) AS n_distintas FROM r
+SELECT id_paciente, id_atendimento, CAST(sum(n) AS BIGINT) AS n_linhas, count(*) AS n_distintas FROM r
 GROUP BY 1, 2 HAVING sum(n) > 1 OR id_paciente IS NULL OR id_atendimento IS NULL
 """
 
