@@ -71,10 +71,17 @@ CASES = [
 ]
 
 
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DATE": "date", "DOUBLE": "double",
+              "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "TIMESTAMP": "timestamp_ntz",
+              "VARCHAR[]": "array<string>"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, scale, job, sql, ordered):
     where = tables_dir(data_root, scale)
     got = job(spark, where)
-    want = duck(where).execute(sql).fetchall()
-    assert_same(got, want, ordered)
+    rel = duck(where).sql(sql)
+    assert [(f.name, f.dataType.simpleString()) for f in got.schema.fields] == \
+        [(c, DUCK_TYPES.get(str(t), str(t))) for c, t in zip(rel.columns, rel.types)]
+    assert_same(got, rel.fetchall(), ordered)
