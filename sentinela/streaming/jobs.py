@@ -279,33 +279,60 @@ def _resolve_versions(base: DataFrame, versions: DataFrame, order: str) -> DataF
     return untouched.unionByName(kept)
 
 
-def current_exams(spark: SparkSession, base: DataFrame, versions_root: str) -> DataFrame:
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per exam: its version with the latest event order, deletion marks kept."""
+    cols = [c for c in versions.columns if c != "id_exame"]
+    return (versions.groupBy("id_exame").agg(F.max_by(F.struct(*cols), F.col("_ordem")).alias("_v"))
+            .select("id_exame", *[F.col(f"_v.{c}").alias(c) for c in cols]))
+
+
+def _batch_of(path: str) -> int:
+    return int(path.rsplit("lote=", 1)[1])
+
+
+def _upsert_versions(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The compacted versions (if any) plus the per-batch versions written after them."""
+    compacted = [p for p in _batch_folders(spark, f"{out_dir}/estado") if upto is None or _batch_of(p) <= upto]
+    after = _batch_of(compacted[-1]) if compacted else -1
+    paths = [p for p in _batch_folders(spark, f"{out_dir}/versoes")
+             if _batch_of(p) > after and (upto is None or _batch_of(p) <= upto)]
+    paths = compacted[-1:] + paths
+    if not paths:
+        return spark.createDataFrame([], _versions_schema())
+    return spark.read.schema(_versions_schema()).parquet(*paths)
+
+
+def current_exams(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
     """The results table resolved on read: per exam the version with the latest event order wins."""
-    return _resolve_versions(base, _read_batches(spark, versions_root, _versions_schema()), "_ordem")
+    return _resolve_versions(base, _upsert_versions(spark, out_dir), "_ordem")
 
 
 def stream_exam_upsert(spark: SparkSession, base: DataFrame, source: str, out_dir: str,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None, compact_every: int | None = 20) -> DataFrame:
     """Keep the results table current from the feed; per exam the latest event by event time wins.
 
     Each micro-batch stores, per exam it touches, its latest valid event as a row
-    version (deletions as marks).  The current table is the base plus all versions,
+    version (deletions as marks).  The current table is the base plus the versions,
     resolved by event order, so late events never override newer ones and the answer
-    does not depend on arrival order.  Only the touched keys are written per batch.
+    does not depend on arrival order.  Only the touched keys are written per batch, and
+    the base table is never rewritten.  Every ``compact_every`` batches the versions so
+    far are folded into one row per touched exam (event order and deletion marks kept),
+    so a read touches the compacted versions and the batches after them only.
     """
     events = _valid_exam_events(read_stream(spark, source, schemas.EXAMES_MUDANCAS, files_per_batch))
-    versions_root = f"{out_dir}/versoes"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        versions = _exam_versions(batch)
-        cols = [c for c in versions.columns if c != "id_exame"]
-        latest = (versions.groupBy("id_exame").agg(F.max_by(F.struct(*cols), F.col("_ordem")).alias("_v"))
-                  .select("id_exame", *[F.col(f"_v.{c}").alias(c) for c in cols]))
-        _write_batch(latest, versions_root, batch_id)
+        _write_batch(_latest_versions(_exam_versions(batch)), f"{out_dir}/versoes", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _write_batch(_latest_versions(_upsert_versions(spark, out_dir, upto=batch_id)), f"{out_dir}/estado",
+                         batch_id)
 
     _run(events.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_dir}/_checkpoint"),
          "stream_exam_upsert")
-    return current_exams(spark, base, versions_root)
+    return current_exams(spark, base, out_dir)
+
+
+_LAST_ID = T.StructType([T.StructField("id", T.LongType())])
 
 
 def _trigger_versions_schema() -> T.StructType:
@@ -313,18 +340,32 @@ def _trigger_versions_schema() -> T.StructType:
         T.StructField("_apagado", T.BooleanType()), T.StructField("_lote", T.LongType())])
 
 
-def _current_trigger_table(spark: SparkSession, base: DataFrame, versions_root: str, before_batch: int
-                           ) -> DataFrame:
-    """The table as left by the batches before ``before_batch``: a later batch's version wins."""
-    paths = [p for p in _batch_folders(spark, versions_root) if int(p.rsplit("lote=", 1)[1]) < before_batch]
+def _trigger_versions(spark: SparkSession, out_dir: str, before_batch: int) -> DataFrame:
+    """Versions left by the batches before ``before_batch``: the latest compaction plus later batches."""
+    compacted = [p for p in _batch_folders(spark, f"{out_dir}/estado") if _batch_of(p) < before_batch]
+    after = _batch_of(compacted[-1]) if compacted else -1
+    paths = compacted[-1:] + [p for p in _batch_folders(spark, f"{out_dir}/versoes")
+                              if after < _batch_of(p) < before_batch]
     if not paths:
-        return base.select(*schemas.EXAMES.fieldNames())
-    return _resolve_versions(base, spark.read.schema(_trigger_versions_schema()).parquet(*paths), "_lote")
+        return spark.createDataFrame([], _trigger_versions_schema())
+    return spark.read.schema(_trigger_versions_schema()).parquet(*paths)
+
+
+def _latest_by_batch(versions: DataFrame) -> DataFrame:
+    cols = [c for c in versions.columns if c != "id_exame"]
+    return (versions.groupBy("id_exame").agg(F.max_by(F.struct(*cols), F.col("_lote")).alias("_v"))
+            .select("id_exame", *[F.col(f"_v.{c}").alias(c) for c in cols]))
+
+
+def _current_trigger_table(spark: SparkSession, base: DataFrame, out_dir: str, before_batch: int) -> DataFrame:
+    """The table as left by the batches before ``before_batch``: a later batch's version wins."""
+    return _resolve_versions(base, _trigger_versions(spark, out_dir, before_batch), "_lote")
 
 
 def stream_audited_exam_changes(spark: SparkSession, base: DataFrame, log: DataFrame, source: str,
                                 out_dir: str, files_per_batch: int | None = None,
-                                actor: str | None = None, redelivery_window: str = "7 days") -> DataFrame:
+                                actor: str | None = None, redelivery_window: str = "7 days",
+                                compact_every: int | None = 20) -> DataFrame:
     """Apply lab-result changes as they arrive, with trigger semantics, and log each accepted change.
 
     Like a trigger, a micro-batch sees the table as left by the batches before it and
@@ -332,15 +373,17 @@ def stream_audited_exam_changes(spark: SparkSession, base: DataFrame, log: DataF
     across batches as in ``stream_new_patients``.  Per batch, the verdicts are
     found against the current table, the touched exams are stored as row versions
     (resolved by batch number) and one log row per accepted event is stored with ids
-    above all earlier ones.  Returns the access-log rows written.
+    above all earlier ones.  Every ``compact_every`` batches the versions are folded into
+    one row per touched exam.  Returns the access-log rows written.
     """
     events = (read_stream(spark, source, schemas.EXAMES_MUDANCAS, files_per_batch)
               .withWatermark("ts_chegada", redelivery_window)
               .dropDuplicates(["nr_evento", "ts_chegada"]))
     versions_root, log_root = f"{out_dir}/versoes", f"{out_dir}/logacesso"
+    last_id_root = f"{out_dir}/ultimo_id"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table = _current_trigger_table(spark, base, versions_root, batch_id)
+        table = _current_trigger_table(spark, base, out_dir, batch_id)
         verdicts = tables.write_snapshot(feeds.exam_event_verdicts(table, batch),
                                          f"{out_dir}/eventos/lote={batch_id}_{uuid.uuid4().hex}")
         changed = feeds.exams_after_changes(table.limit(0), verdicts)
@@ -351,11 +394,18 @@ def stream_audited_exam_changes(spark: SparkSession, base: DataFrame, log: DataF
                                                               if f.name != "id_exame"],
                                                 F.lit(True).alias("_apagado")))
                     .withColumn("_lote", F.lit(batch_id).cast("long")))
-        earlier = _read_batches(spark, log_root, schemas.LOGACESSO).unionByName(log)
+        # The last log id so far is kept as a one-row marker per batch, so no batch rescans the log.
+        marker = _latest_before(spark, last_id_root, _LAST_ID, batch_id).first()
+        last = marker["id"] if marker is not None else audit.last_log_id(log)
         rows = audit.audit_rows(verdicts.where("aceito"), "exames", F.col("op"), actor,
-                                audit.batch_timestamp(spark), audit.last_log_id(earlier))
-        _write_batch(rows, log_root, batch_id)
+                                audit.batch_timestamp(spark), last)
+        written = tables.write_snapshot_over(rows, f"{log_root}/lote={batch_id}")
+        new_last = max(last, audit.last_log_id(written))
+        _write_batch(spark.createDataFrame([(new_last,)], _LAST_ID), last_id_root, batch_id)
         _write_batch(versions, versions_root, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _write_batch(_latest_by_batch(_trigger_versions(spark, out_dir, batch_id + 1)), f"{out_dir}/estado",
+                         batch_id)
 
     _run(events.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_dir}/_checkpoint"),
          "stream_audited_exam_changes")
@@ -364,4 +414,4 @@ def stream_audited_exam_changes(spark: SparkSession, base: DataFrame, log: DataF
 
 def audited_exams(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
     """The results table kept by ``stream_audited_exam_changes``, as of its last batch."""
-    return _current_trigger_table(spark, base, f"{out_dir}/versoes", 1 << 62)
+    return _current_trigger_table(spark, base, out_dir, 1 << 62)

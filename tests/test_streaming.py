@@ -113,10 +113,12 @@ def test_password_verify_stream_equals_batch(spark, where, tmp_path):
     assert_same(got, [tuple(r) for r in want])
 
 
-def test_upsert_latest_valid_event_wins(spark, where, tmp_path):
-    paths, landing = _stage(f"{where}/exames_mudancas.parquet", tmp_path, parts=3)
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_upsert_latest_valid_event_wins(spark, where, tmp_path, compact_every):
+    paths, landing = _stage(f"{where}/exames_mudancas.parquet", tmp_path, parts=5)
     base = tables.read_table(spark, where, "exames")
-    got = ST.stream_exam_upsert(spark, base, str(landing), str(tmp_path / "saida"), files_per_batch=1)
+    got = ST.stream_exam_upsert(spark, base, str(landing), str(tmp_path / "saida"), files_per_batch=1,
+                                compact_every=compact_every)
     # Brute force: the valid event with the largest (ts_evento, nr_evento) per exam decides.
     feed = pq.read_table(f"{where}/exames_mudancas.parquet").to_pylist()
     valid_events = (tables.read_table(spark, where, "exames_mudancas")
@@ -145,6 +147,20 @@ def test_upsert_latest_valid_event_wins(spark, where, tmp_path):
                 e["id_paciente"], e["de_resultado"], e["dt_coleta"])
 
 
+def test_audited_stream_compaction_keeps_the_table(spark, where, tmp_path):
+    paths, landing = _stage(f"{where}/exames_mudancas.parquet", tmp_path, parts=4)
+    base = tables.read_table(spark, where, "exames")
+    log = tables.read_table(spark, where, "logacesso")
+    plain, folded = str(tmp_path / "simples"), str(tmp_path / "compactado")
+    a = ST.stream_audited_exam_changes(spark, base, log, str(landing), plain, files_per_batch=1, compact_every=None)
+    b = ST.stream_audited_exam_changes(spark, base, log, str(landing), folded, files_per_batch=1, compact_every=2)
+    assert sorted(r["operacao"] for r in a.collect()) == sorted(r["operacao"] for r in b.collect())
+    ids = [r["id"] for r in b.collect()]
+    assert len(set(ids)) == len(ids) and min(ids) > log.agg(F.max("id")).first()[0]
+    ta, tb = ST.audited_exams(spark, base, plain), ST.audited_exams(spark, base, folded)
+    assert ta.count() == tb.count() and ta.exceptAll(tb).count() == 0
+
+
 def test_audited_stream_logs_one_row_per_accepted_change(spark, where, tmp_path):
     paths, landing = _stage(f"{where}/exames_mudancas.parquet", tmp_path, parts=1)
     base = tables.read_table(spark, where, "exames")
