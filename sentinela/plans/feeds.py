@@ -219,7 +219,8 @@ def patient_event_verdicts(spark: SparkSession, patients: DataFrame, feed: DataF
     coupled_keys = touches.where("_rekey").select("_chave").distinct()
     coupled = touches.join(coupled_keys, "_chave", "left_semi")
     rounds = 0
-    while not coupled_keys.isEmpty():
+    has_rekeys = not coupled_keys.isEmpty()
+    while has_rekeys:
         scanned = _scan_touches(coupled, decisions)
         new = (scanned.where("_rekey").groupBy("nr_evento").agg(F.bool_and("_ok").alias("_decisao")))
         rounds += 1
