@@ -8,6 +8,8 @@ written and its violations are kept as a quarantine table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,11 +161,16 @@ def append_if_clean(spark: SparkSession, batch: DataFrame, violations: DataFrame
 
 def validate_and_append(spark: SparkSession, batch: DataFrame, violations: DataFrame, run_dir: str,
                         table: str, schema) -> DataFrame:
-    """Create the target table if needed, then append the batch only when it is clean."""
+    """Create the target table if needed, then append the batch only when it is clean.
+
+    Each call keeps its violations in a quarantine folder of its own, so the quarantine
+    of earlier batches is never overwritten.
+    """
     target = f"{run_dir}/{table}"
     if not tables.path_exists(spark, target):
         tables.create_table(spark, target, schema)
-    _, quarantine = append_if_clean(spark, batch, violations, target, f"{run_dir}/{table}_quarentena")
+    _, quarantine = append_if_clean(spark, batch, violations, target,
+                                    f"{run_dir}/{table}_quarentena/lote={uuid.uuid4().hex}")
     return quarantine
 
 
