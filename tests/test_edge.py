@@ -238,3 +238,11 @@ def test_salting_keeps_join_results(spark, data_root):
         got = salted_join(ex, pac.select("id_paciente", "ic_sexo"), ["id_paciente"], how, 5, 0.001, 10)
         want = ex.join(pac.select("id_paciente", "ic_sexo"), ["id_paciente"], how)
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_sha512_crypt_salt_hashes_and_verifies(spark):
+    df = spark.createDataFrame([("segredo",)], "s string")
+    row = df.select(crypt.hash_secret("s", crypt.fresh_salt(crypt.SHA512_PREFIX)).alias("h")).first()
+    assert row["h"].startswith("$6$") and len(row["h"].split("$")[3]) == 86
+    check = spark.createDataFrame([("segredo", row["h"]), ("outro", row["h"])], "s string, h string")
+    assert [r["ok"] for r in check.select(crypt.secret_matches("s", "h").alias("ok")).collect()] == [True, False]
