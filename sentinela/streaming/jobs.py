@@ -119,15 +119,30 @@ def stream_new_patients(spark: SparkSession, source: str, out_dir: str, files_pe
     return spark.read.schema(hashed.schema).parquet(f"{out_dir}/tabela")
 
 
+_VERIFIED = T.StructType([T.StructField("nr_tentativa", T.LongType()), T.StructField("id_paciente", T.StringType()),
+                          T.StructField("senhaconfere", T.BooleanType())])
+
+
 def stream_password_verify(spark: SparkSession, source: str, patients: DataFrame, out_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Check attempts as they arrive against the stored hashes (a stream-static join)."""
+    """Check password attempts as they arrive against the stored hashes.
+
+    Per micro-batch the patients are first cut to the batch's ids by a semi join (the
+    batch side is small), so the patients table is scanned but never shuffled whole,
+    then the attempts are checked.  Each batch's rows go to a folder named by its id.
+    """
     attempts = read_stream(spark, source, schemas.TENTATIVAS_SENHA, files_per_batch)
-    checked = verify_passwords(patients, attempts)
-    _run(checked.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{out_dir}/_checkpoint").option("path", f"{out_dir}/tabela"),
+    stored = patients.select("id_paciente", "senha")
+    root = f"{out_dir}/tabela"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        wanted = batch.where(F.col("id_paciente").isNotNull()).select("id_paciente").distinct()
+        candidates = stored.join(wanted, "id_paciente", "left_semi")
+        _write_batch(verify_passwords(candidates, batch), root, batch_id)
+
+    _run(attempts.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_dir}/_checkpoint"),
          "stream_password_verify")
-    return spark.read.schema(checked.schema).parquet(f"{out_dir}/tabela")
+    return _read_batches(spark, root, _VERIFIED)
 
 
 # ---------------------------------------------------------------------------
