@@ -14,6 +14,7 @@ kept is bounded by distinct keys, never by one group.
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
 
@@ -73,6 +74,10 @@ def _batch_folders(spark: SparkSession, root: str) -> list[str]:
     return [p for _, p in sorted(found)]
 
 
+def _batch_of(path: str) -> int:
+    return int(path.rsplit("lote=", 1)[1])
+
+
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/lote={batch_id}")
 
@@ -190,8 +195,7 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 _MONTH_RESULT = T.StructType([T.StructField("mes", T.StringType()), T.StructField("quantidade", T.LongType()),
                               T.StructField("casos_positivos", T.LongType())])
-_PAIRS = T.StructType([T.StructField("id_paciente", T.StringType()), T.StructField("lote", T.LongType()),
-                       T.StructField("mes", T.StringType())])
+_PAIRS = T.StructType([T.StructField("id_paciente", T.StringType()), T.StructField("mes", T.StringType())])
 NO_DATE = "sem_data"
 
 
@@ -202,7 +206,7 @@ def _month_key(d: str = "dt_coleta"):
 
 def _latest_before(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """The result folder written by the latest batch before ``batch_id`` (empty if none)."""
-    paths = [p for p in _batch_folders(spark, root) if int(p.rsplit("lote=", 1)[1]) < batch_id]
+    paths = [p for p in _batch_folders(spark, root) if _batch_of(p) < batch_id]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(paths[-1])
@@ -215,14 +219,29 @@ def _add_counts(previous: DataFrame, delta: DataFrame, key: str, counts: list[st
                                 .cast("long").alias(c) for c in counts])
 
 
+def _seen_pairs(spark: SparkSession, out_dir: str, before_batch: int) -> DataFrame | None:
+    """Pairs stored by the batches before ``before_batch``: the latest compaction plus later batches."""
+    compacted = [p for p in _batch_folders(spark, f"{out_dir}/pares_compactados") if _batch_of(p) < before_batch]
+    after = _batch_of(compacted[-1]) if compacted else -1
+    paths = compacted[-1:] + [p for p in _batch_folders(spark, f"{out_dir}/pares")
+                              if after < _batch_of(p) < before_batch]
+    if not paths:
+        return None
+    # Each folder is its own partitioned root; there are at most ``compact_every`` + 1 of them.
+    return functools.reduce(DataFrame.unionByName, [spark.read.schema(_PAIRS).parquet(p) for p in paths])
+
+
 def stream_positives_by_month(spark: SparkSession, source: str, out_dir: str,
-                              files_per_batch: int | None = None) -> DataFrame:
+                              files_per_batch: int | None = None, compact_every: int | None = 20) -> DataFrame:
     """Running COVID volume and distinct positive patients per month, late rows included.
 
     The result table is rewritten after every micro-batch as the previous result plus
     the batch's additions: its COVID rows per month, and its (month, patient) pairs of
     positive rows not seen in an earlier batch.  Seen pairs are stored partitioned by
-    batch and month, so the check of a batch's pairs reads only the months it touches.
+    month, one folder per batch, so the check of a batch's pairs reads only the months
+    it touches.  Every ``compact_every`` batches the pairs so far are rewritten into one
+    month-partitioned folder (small files packed together on read, no shuffle), so a
+    check lists and opens the latest compaction and the batches after it only.
     The result has one row per month; the stored pairs grow with distinct patient-months.
     A micro-batch holds at most ``files_per_batch`` files (default ``DEFAULT_FILES_PER_BATCH``).
     """
@@ -233,18 +252,19 @@ def stream_positives_by_month(spark: SparkSession, source: str, out_dir: str,
         volume = batch.groupBy(_month_key().alias("mes")).agg(F.count(F.lit(1)).alias("quantidade"))
         pairs = (batch.where(is_positive_result() & F.col("id_paciente").isNotNull())
                  .select(_month_key().alias("mes"), "id_paciente").distinct())
-        if tables.path_exists(spark, pairs_root):
+        seen = _seen_pairs(spark, out_dir, batch_id)
+        if seen is not None:
             # The batch's months (bounded by the calendar) become a partition filter on the seen pairs.
             months = [r["mes"] for r in pairs.select("mes").distinct().collect()]
-            seen = (spark.read.schema(_PAIRS).parquet(pairs_root)
-                    .where((F.col("lote") < batch_id) & F.col("mes").isin(months))
-                    .select("mes", "id_paciente"))
-            pairs = pairs.join(seen, ["mes", "id_paciente"], "left_anti")
+            pairs = pairs.join(seen.where(F.col("mes").isin(months)), ["mes", "id_paciente"], "left_anti")
         pairs = tables.write_snapshot_over(pairs, f"{pairs_root}/lote={batch_id}", ("mes",))
         new_cases = pairs.groupBy("mes").agg(F.count(F.lit(1)).alias("casos_positivos"))
         delta = volume.join(new_cases, "mes", "full_outer")
         previous = _latest_before(spark, result_root, _MONTH_RESULT, batch_id)
         _write_batch(_add_counts(previous, delta, "mes", ["quantidade", "casos_positivos"]), result_root, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            tables.write_snapshot_over(_seen_pairs(spark, out_dir, batch_id + 1),
+                                       f"{out_dir}/pares_compactados/lote={batch_id}", ("mes",))
 
     _run(rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_dir}/_checkpoint"),
          "stream_positives_by_month")
@@ -301,10 +321,6 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
             .select("id_exame", *[F.col(f"_v.{c}").alias(c) for c in cols]))
 
 
-def _batch_of(path: str) -> int:
-    return int(path.rsplit("lote=", 1)[1])
-
-
 def _upsert_versions(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
     """The compacted versions (if any) plus the per-batch versions written after them."""
     compacted = [p for p in _batch_folders(spark, f"{out_dir}/estado") if upto is None or _batch_of(p) <= upto]

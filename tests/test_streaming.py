@@ -77,6 +77,17 @@ def test_positives_by_month_equals_batch_whatever_the_batches(spark, where, tmp_
     assert_same(got, [tuple(r) for r in want])
 
 
+def test_positives_by_month_with_pair_compaction_equals_batch(spark, where, tmp_path):
+    paths, landing = _stage(f"{where}/exames.parquet", tmp_path, parts=5, first=3)
+    out = str(tmp_path / "saida")
+    ST.stream_positives_by_month(spark, str(landing), out, files_per_batch=1, compact_every=2)
+    _land(paths, landing)
+    got = ST.stream_positives_by_month(spark, str(landing), out, files_per_batch=1, compact_every=2)
+    want = analyses.exam_trend(tables.read_table(spark, where, "exames"), "month").collect()
+    assert_same(got, [tuple(r) for r in want])
+    assert sorted(os.listdir(f"{out}/pares_compactados")) == ["lote=1", "lote=3"]
+
+
 def test_daily_lateness_equals_batch_and_diverts_late_rows(spark, where, tmp_path):
     paths, landing = _stage(f"{where}/exames.parquet", tmp_path, parts=3)
     out = str(tmp_path / "saida")
