@@ -690,8 +690,8 @@ def retest_after_negative(exams: DataFrame, within_days: int = 14) -> DataFrame:
     negative is a non-positive result.  Each positive row looks back to the patient's
     latest negative on an earlier date (on one date positives sort before negatives, so a
     same-day negative never counts) with the skew-safe ordered scan: no pairs of rows are
-    formed, and a patient with many rows is split by time.  The negative's exam name is the
-    group, so the count reads as positives missed by that exam.
+    formed, and a patient with many rows is split by day and by blocks of exam ids.  The
+    negative's exam name is the group, so the count reads as positives missed by that exam.
     """
     rows = (exams.where(is_covid_exam() & F.col("id_paciente").isNotNull() & F.col("dt_coleta").isNotNull()
                         & F.col("de_resultado").isNotNull())
@@ -701,8 +701,12 @@ def retest_after_negative(exams: DataFrame, within_days: int = 14) -> DataFrame:
         "_tipo": F.when(F.col("_positivo"), F.lit(0)).otherwise(F.lit(1)),
         "_negativo": F.when(~F.col("_positivo"), F.struct(F.col("dt_coleta").alias("dt"), F.col("de_exame").alias("exame"))),
     })
+    # Chunks: the day, then the result type and a block of exam ids; both follow the row order, and since
+    # exam ids are unique a finest chunk holds at most 2**16 rows of a patient, however many a day has.
+    chunks = (time_chunk(F.col("dt_coleta").cast("timestamp")),
+              F.struct(F.col("_tipo"), F.shiftrightsigned(F.col("id_exame"), 16)))
     scanned = last_set_before(rows, "id_paciente", ("dt_coleta", "_tipo", "id_exame"), "_negativo", "_antes",
-                              time_chunk(F.col("dt_coleta").cast("timestamp")))
+                              chunks)
     hits = scanned.where(F.col("_positivo") & F.col("_antes").isNotNull()
                          & (F.datediff("dt_coleta", F.col("_antes.dt")) <= F.lit(within_days)))
     return (hits.groupBy(F.col("_antes.exame").alias("de_exame"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sentinela.functions import crypt
 from sentinela.functions.rules import derived_secret, is_iso_day, normalized_operation
 from sentinela.operators import audit
-from sentinela.operators.ordered import last_set_before, time_chunk
+from sentinela.operators.ordered import day_and_minute, last_set_before
 from sentinela.sources import schemas, tables
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
@@ -93,7 +93,7 @@ def exam_event_verdicts(exams: DataFrame, feed: DataFrame) -> DataFrame:
         "_marca": F.when(candidate & (op == INSERT), F.lit(True)).when(candidate & (op == DELETE), F.lit(False)),
     })
     ev = ev.join(_presence(exams, "id_exame", ev), "id_exame", "left")
-    ev = last_set_before(ev, "id_exame", ORDER, "_marca", "_antes", time_chunk("ts_evento"))
+    ev = last_set_before(ev, "id_exame", ORDER, "_marca", "_antes", day_and_minute("ts_evento"))
     prior = F.coalesce(F.col("_antes"), F.col("_inicial"), F.lit(False))
     accepted = F.col("_candidato") & (((op == INSERT) & ~prior) | ((op != INSERT) & prior))
     reason = (F.when(~valid_op, F.lit("operacao_invalida"))
@@ -194,7 +194,7 @@ def _scan_touches(touches: DataFrame, decisions: DataFrame) -> DataFrame:
             .when((role == 1) & dec, F.lit(True)))
     t = t.withColumn("_marca", mark)
     t = last_set_before(t, "_chave", ("ts_evento", "nr_evento", "_papel"), "_marca", "_antes",
-                        time_chunk("ts_evento"))
+                        day_and_minute("ts_evento"))
     prior = F.coalesce(F.col("_antes"), F.col("_inicial"), F.lit(False))
     ok = F.when((role == 0) & (op == INSERT), ~prior).when(role == 0, prior).otherwise(~prior)
     return t.withColumns({"_presente_antes": prior, "_ok": ok})
@@ -263,7 +263,7 @@ def _resolve_password_sources(spark: SparkSession, scanned: DataFrame, verdicts:
     starts = F.col("aceito") & (((F.col("_papel") == 0) & (F.col("op") == INSERT)) | (F.col("_papel") == 1))
     acc = acc.withColumn("_inicio", F.when(starts, F.col("nr_evento")))
     acc = last_set_before(acc, "_chave", ("ts_evento", "nr_evento", "_papel"), "_inicio", "_inicio_antes",
-                          time_chunk("ts_evento"))
+                          day_and_minute("ts_evento"))
     inserts = (verdicts.where(F.col("aceito") & (F.col("op") == INSERT))
                .select("nr_evento", crypt.hash_secret(derived_secret()).alias("senha")))
     hashed = tables.write_snapshot(inserts, f"{work}/senhas_inseridas")

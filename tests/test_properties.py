@@ -163,3 +163,25 @@ def test_chunked_scan_equals_plain_window(spark, rows):
     want = df.withColumn("antes", F.when(F.col("k").isNotNull(), F.last("v", ignorenulls=True).over(w)))
     assert sorted(tuple(r) for r in got.select("n", "antes").collect()) == \
         sorted(tuple(r) for r in want.select("n", "antes").collect())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "k1", "k2", None]),
+                          st.integers(0, 3),           # day
+                          st.integers(0, 5),           # minute of the day: nested chunks
+                          st.sampled_from([True, False, None, None])),
+                min_size=1, max_size=60))
+def test_nested_chunked_scan_equals_plain_window(spark, rows):
+    from pyspark.sql import Window
+
+    from sentinela.operators.ordered import day_and_minute, last_set_before
+
+    data = [(k, BASE + dt.timedelta(days=d, minutes=m, microseconds=i), i, v)
+            for i, (k, d, m, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, ts timestamp, n long, v boolean")
+    got = last_set_before(df, "k", ("ts", "n"), "v", "antes", day_and_minute("ts"))
+    w = Window.partitionBy("k").orderBy("ts", "n").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("antes", F.when(F.col("k").isNotNull(), F.last("v", ignorenulls=True).over(w)))
+    assert got.columns == [*df.columns, "antes"]
+    assert sorted(tuple(r) for r in got.select("n", "antes").collect()) == \
+        sorted(tuple(r) for r in want.select("n", "antes").collect())
