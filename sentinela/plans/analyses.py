@@ -704,7 +704,7 @@ def retest_after_negative(exams: DataFrame, within_days: int = 14) -> DataFrame:
     # Chunks: the day, then the result type and a block of exam ids; both follow the row order, and since
     # exam ids are unique a finest chunk holds at most 2**16 rows of a patient, however many a day has.
     chunks = (time_chunk(F.col("dt_coleta").cast("timestamp")),
-              F.struct(F.col("_tipo"), F.shiftrightsigned(F.col("id_exame"), 16)))
+              F.struct(F.col("_tipo"), F.shiftright(F.col("id_exame"), 16)))
     scanned = last_set_before(rows, "id_paciente", ("dt_coleta", "_tipo", "id_exame"), "_negativo", "_antes",
                               chunks)
     hits = scanned.where(F.col("_positivo") & F.col("_antes").isNotNull()
