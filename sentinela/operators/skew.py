@@ -6,21 +6,24 @@ rows), and a join that keeps the rows of that key, such as the fan-out of exams
 over a patient's outcomes, would then run in one task.
 
 ``salted_join`` splits hot keys: rows of a hot key on the large side get a salt
-in ``[0, buckets)`` from a hash of their own columns (deterministic, so a
-recomputed task gets the same salts); rows of that key on the other side are
-copied once per salt.  The join runs on (key, salt), which keeps inner, left,
-semi and anti join results exactly as without salting.  Cold keys keep salt 0
-and are not copied.
+in ``[0, b)`` from a hash of their own columns (deterministic, so a recomputed task
+gets the same salts); rows of that key on the other side are copied once per salt.
+The join runs on (key, salt), which keeps inner, left, semi and anti join results
+exactly as without salting.  Cold keys keep salt 0 and are not copied.
 
 Hot keys are those holding more than ``fraction`` of the large side's rows (and more
 than ``min_rows``), counted exactly with a map-side combined aggregate.  At most
 ``1 / fraction`` keys qualify, which bounds the list of hot keys that the plan
-carries as literals.
+carries as literals.  Each hot key gets its own number of salts ``b``, enough for
+about ``rows_per_bucket`` of its rows per task (at least 2, at most ``max_buckets``),
+so a key holding a third of a very large table is split over as many tasks as it
+needs rather than a fixed few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +31,15 @@ from pyspark.sql import functions as F
 SALT = "_sal"
 
 
+class HotKey(NamedTuple):
+    """One hot key: its values (in key order) and its exact row count."""
+
+    values: tuple
+    rows: int
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float = 0.01, min_rows: int = 1_000_000
-             ) -> list[tuple]:
+             ) -> list[HotKey]:
     """Key values holding more than ``fraction`` of the rows and more than ``min_rows`` rows.
 
     Counted exactly by a map-side combined aggregate; at most ``1 / fraction`` values
@@ -39,35 +49,55 @@ def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float = 0.01, min_row
     counts = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).groupBy(*keys).count()
     total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
     threshold = max(min_rows, int(total * fraction))
-    return [tuple(r[k] for k in keys) for r in counts.where(F.col("count") > threshold).select(*keys).collect()]
+    return [HotKey(tuple(r[k] for k in keys), r["count"])
+            for r in counts.where(F.col("count") > threshold).collect()]
+
+
+def bucket_count(key: HotKey, rows_per_bucket: int, max_buckets: int) -> int:
+    """Salts for one hot key: about ``rows_per_bucket`` of its rows each, between 2 and ``max_buckets``."""
+    return max(2, min(max_buckets, -(-key.rows // max(1, rows_per_bucket))))
+
+
+def _matches(keys: Sequence[str], values: tuple) -> Column:
+    term = None
+    for k, v in zip(keys, values):
+        eq = F.col(k) == F.lit(v)
+        term = eq if term is None else term & eq
+    return term
 
 
-def _is_hot(keys: Sequence[str], hot: list[tuple]) -> Column:
-    cond = F.lit(False)
-    for values in hot:
-        term = None
-        for k, v in zip(keys, values):
-            eq = F.col(k) == F.lit(v)
-            term = eq if term is None else term & eq
-        cond = cond | term
-    return F.coalesce(cond, F.lit(False))
+def _per_hot_key(keys: Sequence[str], hot: list[HotKey], rows_per_bucket: int, max_buckets: int,
+                 value, otherwise: Column) -> Column:
+    """``CASE WHEN <key is hot key i> THEN value(b_i) ... ELSE otherwise``; a NULL key is never hot."""
+    expr = None
+    for key in hot:
+        cond, then = _matches(keys, key.values), value(bucket_count(key, rows_per_bucket, max_buckets))
+        expr = F.when(cond, then) if expr is None else expr.when(cond, then)
+    return otherwise if expr is None else expr.otherwise(otherwise)
 
 
-def salt_large_side(big: DataFrame, keys: Sequence[str], hot: list[tuple], buckets: int) -> DataFrame:
+def salt_large_side(big: DataFrame, keys: Sequence[str], hot: list[HotKey],
+                    rows_per_bucket: int = 1_000_000, max_buckets: int = 1 << 15) -> DataFrame:
     """Add the salt column: a hash bucket of the row for hot keys, 0 otherwise."""
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    return big.withColumn(SALT, F.when(_is_hot(keys, hot), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+    salt = _per_hot_key(keys, hot, rows_per_bucket, max_buckets,
+                        lambda b: F.pmod(row_hash, F.lit(b)), F.lit(0).cast("long"))
+    return big.withColumn(SALT, salt)
 
 
-def copy_per_salt(other: DataFrame, keys: Sequence[str], hot: list[tuple], buckets: int) -> DataFrame:
-    """Add the salt column: one copy per salt for hot keys, salt 0 otherwise."""
-    copies = F.when(_is_hot(keys, hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+def copy_per_salt(other: DataFrame, keys: Sequence[str], hot: list[HotKey],
+                  rows_per_bucket: int = 1_000_000, max_buckets: int = 1 << 15) -> DataFrame:
+    """Add the salt column: one copy per salt of the key for hot keys, salt 0 otherwise."""
+    copies = _per_hot_key(keys, hot, rows_per_bucket, max_buckets,
+                          lambda b: F.sequence(F.lit(0).cast("long"), F.lit(b - 1).cast("long")),
+                          F.array(F.lit(0).cast("long")))
     return other.withColumn(SALT, F.explode(copies))
 
 
 def salted_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner",
-                buckets: int = 64, fraction: float = 0.01, min_rows: int = 1_000_000) -> DataFrame:
-    """``big.join(other, keys, how)`` with hot keys of ``big`` spread over ``buckets`` tasks.
+                max_buckets: int = 1 << 15, fraction: float = 0.01, min_rows: int = 1_000_000,
+                rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """``big.join(other, keys, how)`` with each hot key of ``big`` spread over as many tasks as its rows need.
 
     ``how`` is one of inner, left, left_semi, left_anti: the large side must be the
     preserved side.  With no hot key this is the plain join.
@@ -78,5 +108,6 @@ def salted_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     hot = hot_keys(big, keys, fraction, min_rows)
     if not hot:
         return big.join(other, keys, how)
-    joined = salt_large_side(big, keys, hot, buckets).join(copy_per_salt(other, keys, hot, buckets), keys + [SALT], how)
+    joined = (salt_large_side(big, keys, hot, rows_per_bucket, max_buckets)
+              .join(copy_per_salt(other, keys, hot, rows_per_bucket, max_buckets), keys + [SALT], how))
     return joined.drop(SALT)

@@ -34,11 +34,15 @@ DEFAULT_NAMES = (PCR_EXAM, SEROLOGY_EXAM)
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """When a join key counts as hot (share of rows and a floor) and how many tasks split it."""
+    """When a join key counts as hot (share of rows and a floor) and how its rows are split.
+
+    A hot key is split into tasks of about ``rows_per_bucket`` of its rows, at most ``buckets`` tasks.
+    """
 
     fraction: float = 0.01
     min_rows: int = 1_000_000
-    buckets: int = 64
+    buckets: int = 1 << 15
+    rows_per_bucket: int = 1_000_000
 
 # SQL fragments for the DuckDB statements: the same rules as sentinela.functions.rules.
 _POS = ("(upper({r}) LIKE '%POSITIVO%' OR upper({r}) LIKE 'DETECTADO%' OR upper({r}) LIKE 'REAGENTE%' "
@@ -92,9 +96,10 @@ def inpatient_records(exams: DataFrame, patients: DataFrame, outcomes: DataFrame
     if not hot:
         joined = (exam_side.join(_patient_side(patients), keys, "inner").join(out_side, keys, "inner"))
         return joined.select(*INPATIENT_COLUMNS)
-    joined = (salt_large_side(exam_side, keys, hot, skew.buckets)
-              .join(copy_per_salt(_patient_side(patients), keys, hot, skew.buckets), keys + [SALT], "inner")
-              .join(copy_per_salt(out_side, keys, hot, skew.buckets), keys + [SALT], "inner"))
+    split = (skew.rows_per_bucket, skew.buckets)
+    joined = (salt_large_side(exam_side, keys, hot, *split)
+              .join(copy_per_salt(_patient_side(patients), keys, hot, *split), keys + [SALT], "inner")
+              .join(copy_per_salt(out_side, keys, hot, *split), keys + [SALT], "inner"))
     return joined.select(*INPATIENT_COLUMNS)
 
 
@@ -135,7 +140,7 @@ def inpatient_records_by_visit(exams: DataFrame, patients: DataFrame, outcomes:
     ex = exams.where(F.col("de_origem") == F.lit(origin)).withColumnRenamed("id_hospital", "id_hospital_exame")
     out_side = outcomes.withColumnRenamed("id_hospital", "id_hospital_desfecho")
     with_patient = salted_join(ex, _patient_side(patients), ["id_paciente"], "inner",
-                               skew.buckets, skew.fraction, skew.min_rows)
+                               skew.buckets, skew.fraction, skew.min_rows, skew.rows_per_bucket)
     joined = with_patient.join(out_side, ["id_paciente", "id_atendimento"], "inner")
     return joined.select(*BY_VISIT_COLUMNS)
 

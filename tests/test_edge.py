@@ -223,19 +223,21 @@ def test_delete_keeps_rows_whose_predicate_is_null(spark):
 
 
 def test_salting_keeps_join_results(spark, data_root):
-    from sentinela.operators.skew import hot_keys, salted_join
+    from sentinela.operators.skew import HotKey, bucket_count, hot_keys, salted_join
     from sentinela.sources import tables as T
 
     where = f"{data_root}/sf0.01"
     ex, pac, des = (T.read_table(spark, where, n) for n in ("exames", "pacientes", "desfechos"))
     assert hot_keys(ex, ["id_paciente"], fraction=0.05, min_rows=10)
-    salted = A.SkewPolicy(fraction=0.0005, min_rows=10, buckets=7)
+    assert [bucket_count(HotKey(("k",), n), 1000, 64) for n in (1, 1000, 1001, 10**9)] == [2, 2, 2, 64]
+    assert bucket_count(HotKey(("k",), 5000), 1000, 64) == 5
+    salted = A.SkewPolicy(fraction=0.0005, min_rows=10, buckets=7, rows_per_bucket=1)
     plain = A.SkewPolicy(fraction=1.0, min_rows=10**12)
     for fn in (A.inpatient_records, A.inpatient_records_by_visit):
         got, want = fn(ex, pac, des, skew=salted), fn(ex, pac, des, skew=plain)
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
     for how in ("inner", "left", "left_semi", "left_anti"):
-        got = salted_join(ex, pac.select("id_paciente", "ic_sexo"), ["id_paciente"], how, 5, 0.001, 10)
+        got = salted_join(ex, pac.select("id_paciente", "ic_sexo"), ["id_paciente"], how, 5, 0.001, 10, 1)
         want = ex.join(pac.select("id_paciente", "ic_sexo"), ["id_paciente"], how)
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
