@@ -216,6 +216,11 @@ def positives_by_sex_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.positives_by_sex_month(_t(spark, tables_dir, "pacientes"), _t(spark, tables_dir, "exames"))
 
 
+def positives_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct positive patients per normalised patient state and calendar month."""
+    return A.positives_by_state_month(_t(spark, tables_dir, "pacientes"), _t(spark, tables_dir, "exames"))
+
+
 def audit_log_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The access log with its fixed-width padding removed, in id order."""
     return A.audit_log_read(_t(spark, tables_dir, "logacesso"))

@@ -788,6 +788,32 @@ WHERE {POS_COVID_SQL} GROUP BY 1, 2
 """
 
 
+def normalized_state(c: str = "cd_uf"):
+    """State code trimmed and upper-cased; NULL when missing or blank."""
+    v = F.upper(F.trim(F.col(c)))
+    return F.when(v != F.lit(""), v)
+
+
+def positives_by_state_month(patients: DataFrame, exams: DataFrame) -> DataFrame:
+    """Distinct COVID-positive patients per patient state (``cd_uf``) and calendar month of collection.
+
+    As for sex, positive rows become distinct (patient, month) pairs before the patient
+    join, so the shared id of outside samples collapses map-side; the state is the
+    patient's, normalised so that ``sp`` and ``SP`` count together.
+    """
+    pairs = _positive_covid(exams).select("id_paciente", month_start().alias("periodo")).distinct()
+    joined = pairs.join(patients.select("id_paciente", normalized_state().alias("uf")), "id_paciente", "inner")
+    return joined.groupBy("uf", "periodo").agg(F.countDistinct("id_paciente").alias("casos_positivos"))
+
+
+POSITIVES_BY_STATE_MONTH_SQL = f"""
+SELECT CASE WHEN trim(p.cd_uf) <> '' THEN upper(trim(p.cd_uf)) END AS uf,
+       {MONTH_SQL} AS periodo, count(DISTINCT e.id_paciente) AS casos_positivos
+FROM exames e JOIN pacientes p ON p.id_paciente = e.id_paciente
+WHERE {POS_COVID_SQL} GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------------------
 # Approximate answers for dashboards
 # ---------------------------------------------------------------------------

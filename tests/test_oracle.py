@@ -45,6 +45,7 @@ CASES = [
     (jobs.vaccination_positivity, A.VACCINATION_POSITIVITY_SQL, False),
     (jobs.length_of_stay_by_outcome, A.LENGTH_OF_STAY_BY_OUTCOME_SQL, False),
     (jobs.positives_by_sex_month, A.POSITIVES_BY_SEX_MONTH_SQL, False),
+    (jobs.positives_by_state_month, A.POSITIVES_BY_STATE_MONTH_SQL, False),
     (jobs.strain_share_by_month, A.STRAIN_SHARE_BY_MONTH_SQL, False),
     (jobs.retest_after_negative, A.RETEST_AFTER_NEGATIVE_SQL, False),
     (jobs.covid_exam_subset, A.COVID_EXAM_SUBSET_SQL, False),
