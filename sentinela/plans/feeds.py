@@ -167,9 +167,12 @@ def apply_exam_changes(spark: SparkSession, exams: DataFrame, feed: DataFrame, s
 # Patient feed
 # ---------------------------------------------------------------------------
 
-def _patient_touches(patients: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each candidate event touches its key (role 0); a re-key also touches the new key (role 1)."""
-    ev = feed_events(feed)
+def _patient_touches(patients: DataFrame, events: DataFrame) -> DataFrame:
+    """Each candidate event touches its key (role 0); a re-key also touches the new key (role 1).
+
+    ``events`` is the feed after ``feed_events``: one row per event number.
+    """
+    ev = events
     op = F.col("op")
     candidate = op.isin(*OPERATIONS) & F.col("id_paciente").isNotNull()
     rekey = (op == UPDATE) & F.col("id_paciente_novo").isNotNull()
@@ -213,7 +216,9 @@ def patient_event_verdicts(spark: SparkSession, patients: DataFrame, feed: DataF
     events of keys that some re-key touches, and each round's verdicts (one row per
     re-key event) are written out to keep the plan short.
     """
-    touches = tables.write_snapshot(_patient_touches(patients, feed), f"{work}/toques")
+    # Redelivered copies are removed once; the touches and the verdicts both read the result.
+    events = tables.write_snapshot(feed_events(feed), f"{work}/eventos_unicos")
+    touches = tables.write_snapshot(_patient_touches(patients, events), f"{work}/toques")
     decisions = spark.createDataFrame([], "nr_evento long, _decisao boolean")
     # Only keys that some re-key touches can change a re-key verdict; the rounds scan just those.
     coupled_keys = touches.where("_rekey").select("_chave").distinct()
@@ -235,7 +240,7 @@ def patient_event_verdicts(spark: SparkSession, patients: DataFrame, feed: DataF
         F.bool_and("_ok").alias("aceito"),
         F.max(F.when(F.col("_papel") == 0, F.col("_presente_antes"))).alias("_presente"),
         F.max(F.when(F.col("_papel") == 1, F.col("_presente_antes"))).alias("_novo_presente"))
-    ev = feed_events(feed).join(per_event, "nr_evento", "left")
+    ev = events.join(per_event, "nr_evento", "left")
     op = F.col("op")
     rekey = (op == UPDATE) & F.col("id_paciente_novo").isNotNull()
     accepted = F.coalesce(F.col("aceito"), F.lit(False))
