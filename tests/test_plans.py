@@ -52,7 +52,8 @@ ANALYSES = [
     "positives_by_hospital_month", "first_positive_per_patient", "new_cases_by_month", "weekly_positive_change",
     "exam_volume_by_origin_month", "patient_lab_summary", "classify_results", "deaths_by_age",
     "pcr_serology_concordance", "strains_by_month", "vaccination_positivity", "password_verify",
-    "password_consistency_check", "check_strain_positive", "check_foreign_key_exams",
+    "password_consistency_check", "check_strain_positive", "check_foreign_key_exams", "positives_by_sex_month",
+    "positives_by_state_month",
 ]
 
 
