@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import bpe, leaks, secrets, urls
+from sentinela.llm import bpe, leaks, neardup, secret_scan, urls
 from sentinela.llm.columns import fold_of, sha256_of
 from sentinela.sources.tables import table_path
 
@@ -26,7 +26,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts of the three base kinds, a digest of their places, and all spans."""
-    found = secrets.find_secrets(_table(spark, tables_dir, "documents", "doc_id", "text")).select("doc_id", "secrets")
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents", "doc_id", "text")).select("doc_id", "secrets")
     base = ("assign", "access", "hex")
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
@@ -52,3 +52,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", leaks.words_hit(F.col("phrases")).alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         sha256_of(F.array_join(items, ",")).alias("items_sha256"), (F.size("phrases") > 0).alias("contaminated"),
         F.size(near).cast("long").alias("n_near_items"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more of their two-word shingles, and which one to keep."""
+    return neardup.group(_table(spark, tables_dir, "documents", "doc_id", "text"), size=2).withColumnRenamed("id", "doc_id")
