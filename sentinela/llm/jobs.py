@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import bpe, leaks, neardup, secret_scan, urls
+from sentinela.llm import bpe, leaks, neardup, secret_scan, toxicity, urls
 from sentinela.llm.columns import fold_of, sha256_of
 from sentinela.sources.tables import table_path
 
@@ -57,3 +57,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 or more of their two-word shingles, and which one to keep."""
     return neardup.group(_table(spark, tables_dir, "documents", "doc_id", "text"), size=2).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four folds in five; the fifth is held out."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    labels = _table(spark, tables_dir, "labels", "doc_id", "toxic")
+    model = toxicity.train(docs, labels.where(fold_of(F.col("doc_id"), 5) != 0))
+    scored = toxicity.score(docs, model, score_col="score", keep=["doc_id"])
+    return scored.select("doc_id", (fold_of(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

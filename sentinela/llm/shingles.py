@@ -33,18 +33,21 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of the texts in order (A-Z as a-z), and the number of its text."""
+def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as one row of bytes (A-Z as a-z), where each word begins in it, and the number of its text."""
     raw = [t.encode("utf-8", "replace") for t in texts]
     data = np.frombuffer(b"\n".join([b"", *raw, b""]).translate(LOWER), np.uint8)
     space = SPACE[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    return data, starts, np.searchsorted(np.cumsum([len(r) + 1 for r in raw]), starts, side="right")
+
+
+def hashes_of(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash for every word."""
     if not len(starts):
-        return np.array([], np.uint64), np.array([], np.int64)
+        return np.array([], np.uint64)
     up, down = _powers_up_to(len(data))
-    hashes = np.add.reduceat(BYTE[data] * up[:len(data)], starts) * down[starts]
-    ends = np.cumsum([len(r) + 1 for r in raw])
-    return mix(hashes), np.searchsorted(ends, starts, side="right")
+    return mix(np.add.reduceat(BYTE[data] * up[:len(data)], starts) * down[starts])
 
 
 def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
@@ -52,7 +55,8 @@ def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
 
     A text with fewer words has its whole word sequence as its one shingle, and one without words has none.
     """
-    words, of = word_hashes(texts)
+    data, starts, of = split_words(texts)
+    words = hashes_of(data, starts)
     counts = np.bincount(of, minlength=len(texts)) if len(of) else np.zeros(len(texts), int)
     begins = np.concatenate([[0], np.cumsum(counts)])
     joined = words.copy()
