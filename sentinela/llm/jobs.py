@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import bpe, leaks, neardup, secret_scan, toxicity, urls
+from sentinela.llm import bpe, language_model, leaks, neardup, secret_scan, toxicity, urls
 from sentinela.llm.columns import fold_of, sha256_of
 from sentinela.sources.tables import table_path
 
@@ -67,3 +67,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score(docs, model, score_col="score", keep=["doc_id"])
     return scored.select("doc_id", (fold_of(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six folds in seven; the seventh is held out."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    model = language_model.train(docs.where(fold_of(F.col("doc_id"), 7) != 2))
+    scored = language_model.score(docs, model)
+    return scored.select(F.col("id").alias("doc_id"), (fold_of(F.col("id"), 7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
