@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import bpe, language_model, leaks, neardup, secret_scan, toxicity, urls
+from sentinela.llm import bpe, language_model, leaks, main_text, neardup, secret_scan, toxicity, urls
 from sentinela.llm.columns import fold_of, sha256_of
 from sentinela.sources.tables import table_path
 
@@ -76,3 +76,10 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score(docs, model)
     return scored.select(F.col("id").alias("doc_id"), (fold_of(F.col("id"), 7) == 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts, footers and other matter around it."""
+    pages = _table(spark, tables_dir, "pages", "page_id", "url", "html")
+    texts = main_text.extract(pages, main_text.learn(pages), keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
