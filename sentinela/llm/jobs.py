@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import bpe, language_model, leaks, main_text, neardup, secret_scan, toxicity, urls
+from sentinela.llm import bpe, language_model, leaks, main_text, neardup, secret_scan, token_counts, top_vectors, toxicity, urls
 from sentinela.llm.columns import fold_of, sha256_of
 from sentinela.sources.tables import table_path
 
@@ -83,3 +83,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages", "page_id", "url", "html")
     texts = main_text.extract(pages, main_text.learn(pages), keep=["page_id", "url"])
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product."""
+    vectors = _table(spark, tables_dir, "embeddings", "vec_id", "embedding").select(
+        "vec_id", top_vectors.whole_numbers(F.col("embedding")).alias("vector"))
+    found = top_vectors.search(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def tokens_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BPE tokens of every line of every document; a document's lines add up to its tokens."""
+    return token_counts.count(_table(spark, tables_dir, "documents", "doc_id", "text"))
