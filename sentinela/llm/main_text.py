@@ -38,7 +38,7 @@ MARKED = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 #: Words seen inside and outside of articles before any page is read: what is known of HTML in general.
-KNOWN = {"p": (60, 20), "heading": (15, 10), "li": (10, 15), "td": (10, 10), "div": (10, 15), "other": (10, 10),
+KNOWN = {"p": (60, 20), "heading": (40, 10), "li": (10, 15), "td": (10, 10), "div": (10, 15), "other": (10, 10),
          "outside": (0, 1000), "link": (10, 60), "text": (60, 40), "short": (20, 30), "long": (60, 15)}
 TAG_COST = 0.3
 

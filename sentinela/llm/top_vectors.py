@@ -43,6 +43,7 @@ class MTree:
     def build(cls, ids: np.ndarray, vectors: np.ndarray, length: float) -> MTree:
         extended = np.column_stack([vectors, np.sqrt(np.maximum(length**2 - (vectors**2).sum(axis=1), 0))])
         distance = lambda rows, pivot: np.sqrt(np.maximum(2 * length**2 - 2 * extended[rows] @ extended[pivot], 0))
+        same = 1e-6 * length  # closer vectors can't be told apart
         order: list[np.ndarray] = []
         apart: list[np.ndarray] = []
         pages, pivots, radius, to_parent = [(0, 0, False)], [0], [float(distance(np.arange(len(ids)), 0).max())], [0.0]
@@ -50,7 +51,7 @@ class MTree:
         while open_:
             page, rows = open_.pop()
             far = distance(rows, pivots[page])
-            if len(rows) <= LEAF or not far.any():  # equal vectors can't be told apart and share a leaf
+            if len(rows) <= LEAF or far.max() <= same:
                 pages[page] = (filled, filled + len(rows), True)
                 order.append(rows)
                 apart.append(far)
@@ -59,7 +60,7 @@ class MTree:
             # Each next pivot is the vector furthest from those chosen before.
             chosen, near = [pivots[page]], far
             table = [far]
-            while len(chosen) < BRANCHES and near.max() > 0:
+            while len(chosen) < BRANCHES and near.max() > same:
                 chosen.append(int(rows[near.argmax()]))
                 table.append(distance(rows, chosen[-1]))
                 near = np.minimum(near, table[-1])

@@ -64,6 +64,8 @@ class Kernel:
     landmarks: list[str]
 
     def __post_init__(self):
+        if not self.landmarks:
+            return
         data, starts, _ = split_words(self.landmarks)
         ends = np.array([s + len(t.encode()) for s, t in zip(starts, self.landmarks)])
         weights: dict[int, np.ndarray] = {}
@@ -97,6 +99,8 @@ class Kernel:
 
     def of_texts(self, texts: list[str]) -> np.ndarray:
         """For every text what its words hold of each landmark: the logarithm of the sum, and the sum by length."""
+        if not self.landmarks:
+            return np.zeros((len(texts), 0))
         out = np.zeros((len(texts), len(self.landmarks)))
         length = np.ones((len(texts), 1))
         data, starts, of = split_words([join_spelled(t) for t in texts])
