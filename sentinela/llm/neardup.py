@@ -6,8 +6,9 @@
 2. Equal sets form one class with its smallest id as representative; only representatives go on.
 3. Signatures are cut into bands; representatives with an equal band are candidates.
 4. Candidates are linked if their full sets are similar enough.  A bucket is not expanded into all pairs: its
-   members are compared with one of them, and again with another one as long as members of the bucket lie in
-   different groups.  Pairs inside one group can't change it and are never formed.
+   members are first compared with one of them and grouped.  Where a bucket then still holds several groups, the
+   members outside its largest one are compared with all others, block by block, and one link per group is kept.
+   Pairs inside one group can't change it.
 5. Links are grouped by union-find.
 """
 
@@ -28,8 +29,8 @@ from sentinela.sources.tables import new_run_dir, write_snapshot
 
 #: 32 bands of 4 places miss a pair of similarity 0.8 once in 20 million times.
 BANDS, ROWS = 32, 4
-#: Rounds of comparing with one member per bucket before all pairs still open are compared.
-ROUNDS = 6
+#: Members of a bucket that are compared in one go.
+BLOCK = 256
 
 
 def signatures(sets: list[np.ndarray], places: int) -> np.ndarray:
@@ -107,6 +108,50 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def compare_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between groups that share a bucket; members: (band, id, component).
+
+    Each member outside the bucket's largest group meets every other one in some block; buckets with the same
+    members count once.
+    """
+    parts = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("mark"))
+    buckets = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.sum("mark").alias("mark"),
+                                        F.count("*").alias("parts")).where("parts > 1")
+    once = buckets.groupBy("n", "mark").agg(F.min(F.struct("band", "main")).alias("b")).select(
+        F.col("b.band").alias("band"), F.col("b.main").alias("main"), "n")
+    count = lambda n: F.ceil(n / BLOCK).cast("int")
+    open_ = (members.join(once, "band").withColumn("outside", F.col("component") != F.col("main.component"))
+             .withColumn("rows", count(F.col("n"))).withColumn("columns", count(F.col("n") - F.col("main.n"))))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = open_.select("band", "id", "component", F.lit(False).alias("asks"), dealt("rows").alias("x"), every("columns").alias("y"))
+    right = open_.where("outside").select("band", "id", "component", F.lit(True).alias("asks"), every("rows").alias("x"), dealt("columns").alias("y"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, groups, asks = (table.column(c).to_numpy() for c in ("id", "component", "asks"))
+        sets = shingle_sets(table.column("text").to_pylist(), size)
+        sizes = np.array([len(s) for s in sets])
+        there = np.flatnonzero(~asks)
+        found = []
+        if len(there):
+            shingles, of = np.concatenate([sets[i] for i in there]), np.repeat(there, sizes[there])
+            order = np.argsort(shingles)
+            shingles, of = shingles[order], of[order]
+            for i in np.flatnonzero(asks):
+                begin, n = np.searchsorted(shingles, sets[i]), np.searchsorted(shingles, sets[i], side="right")
+                n -= begin
+                at = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
+                common = np.bincount(of[at], minlength=len(ids))
+                alike = np.flatnonzero((100 * common >= percent * (sizes + sizes[i] - common)) & ~asks & (groups != groups[i]))
+                found += [(int(ids[i]), int(ids[j])) for j in alike[np.unique(groups[alike], return_index=True)[1]]]
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
+
+    # Rows are few but work per block is much, so the blocks are dealt out to a set number of tasks.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = left.union(right).join(texts, "id").repartition(tasks, "band", "x", "y")
+    return blocks.groupBy("band", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def group(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every document.
 
@@ -127,33 +172,14 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_
     members = store(bands.join(shared, "band").select("band", "id", "low").distinct(), "buckets")
     texts = store(plain.join(members.select("id").distinct(), "id", "left_semi"), "candidates")
 
-    tested = store(members.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = store(confirm(tested, texts, size, percent), "links")
+    pairs = members.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+    links = store(confirm(pairs, texts, size, percent), "links")
     groups = connected(links)
-    for turn in range(ROUNDS + 1):
-        placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component"))
-        parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        open_ = store(parts.groupBy("band").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inner"), F.count("*").alias("parts")).where("parts > 1"), "open-buckets")
-        left = open_.agg(F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2), F.sum("n")).first()
-        if not left[0]:
-            break
-        placed = store(placed.join(open_.select("band"), "band"), "open-members")
-        last = turn == ROUNDS or left[0] <= 4 * left[1]
-        if last:
-            near = placed.alias("x").join(placed.alias("y"), "band").where("x.id < y.id and x.component <> y.component").select(
-                F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        else:
-            pick = placed.groupBy("band").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("p"))
-            near = placed.join(pick, "band").where("component <> p.component").select(
-                F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
-        new = store(near.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.union(new)
-        links = links.union(store(confirm(new, texts, size, percent), "links"))
-        groups = connected(links)
-        if last:
-            break
+    placed = store(members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component")), "buckets")
+    more = store(compare_blocks(placed, texts, size, percent), "links")
+    if not more.isEmpty():
+        groups = connected(links.union(more))
 
     return (signed.join(classes, "content", "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
             .select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("id")).alias("component_id"))
