@@ -26,7 +26,7 @@ from sentinela.functions.rules import (
     age_at, in_month, is_covid_exam, is_positive_covid, is_positive_result, lag_hours,
     month_start, rtrim_blanks, week_start,
 )
-from sentinela.operators.ordered import last_set_before, time_chunk
+from sentinela.operators.ordered import last_set_before
 from sentinela.operators.skew import SALT, copy_per_salt, hot_keys, salt_large_side, salted_join
 
 DEFAULT_NAMES = (PCR_EXAM, SEROLOGY_EXAM)
@@ -708,7 +708,7 @@ def retest_after_negative(exams: DataFrame, within_days: int = 14) -> DataFrame:
     })
     # Chunks: the day, then the result type and a block of exam ids; both follow the row order, and since
     # exam ids are unique a finest chunk holds at most 2**16 rows of a patient, however many a day has.
-    chunks = (time_chunk(F.col("dt_coleta").cast("timestamp")),
+    chunks = (F.unix_date("dt_coleta"),
               F.struct(F.col("_tipo"), F.shiftright(F.col("id_exame"), 16)))
     scanned = last_set_before(rows, "id_paciente", ("dt_coleta", "_tipo", "id_exame"), "_negativo", "_antes",
                               chunks)

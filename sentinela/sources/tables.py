@@ -7,8 +7,6 @@ and reads it back, so values drawn at random (password salts) are drawn once.
 
 from __future__ import annotations
 
-import os
-import shutil
 import tempfile
 import uuid
 
@@ -119,14 +117,8 @@ def drop_table(spark: SparkSession, path: str, created_here: bool) -> None:
     """Remove a table folder; only a table this run created itself may be removed."""
     if not created_here:
         raise ValueError("refusing to remove a table this run did not create")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" in path:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-    elif os.path.isdir(path):
-        shutil.rmtree(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

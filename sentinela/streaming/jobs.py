@@ -103,19 +103,17 @@ def stream_exam_classification(spark: SparkSession, source: str, out_dir: str,
     return spark.read.schema(stream.schema).parquet(f"{out_dir}/tabela")
 
 
-def stream_new_patients(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
-                        redelivery_window: str = "7 days") -> DataFrame:
+def stream_new_patients(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The insert trigger as a stream: hash and store each new patient event once.
 
-    Redelivered copies are identical, arrival time included, so deduplicating on
-    (event number, arrival time) under a watermark on the arrival time is exact while
-    letting the state of old event numbers expire.  Hashes are drawn once: the file
-    sink stores them and the table is read back.
+    Event numbers seen before are kept in the stream's state without an expiry, so an event
+    is stored however late it arrives and a redelivered copy never is; the state grows by one
+    number per event.  Hashes are drawn once: the file sink stores them and the table is
+    read back.
     """
     events = (read_stream(spark, source, schemas.PACIENTES_MUDANCAS, files_per_batch)
               .where((normalized_operation() == F.lit("INSERT")) & F.col("id_paciente").isNotNull())
-              .withWatermark("ts_chegada", redelivery_window)
-              .dropDuplicates(["nr_evento", "ts_chegada"]))
+              .dropDuplicates(["nr_evento"]))
     hashed = events.select("nr_evento", "id_paciente", *schemas.PATIENT_ATTRIBUTES,
                            crypt.hash_secret(derived_secret()).alias("senha"))
     _run(hashed.writeStream.format("parquet").outputMode("append")
@@ -395,7 +393,7 @@ def _current_trigger_table(spark: SparkSession, base: DataFrame, out_dir: str, b
 
 def stream_audited_exam_changes(spark: SparkSession, base: DataFrame, log: DataFrame, source: str,
                                 out_dir: str, files_per_batch: int | None = None,
-                                actor: str | None = None, redelivery_window: str = "7 days",
+                                actor: str | None = None,
                                 compact_every: int | None = 20) -> DataFrame:
     """Apply lab-result changes as they arrive, with trigger semantics, and log each accepted change.
 
@@ -408,8 +406,7 @@ def stream_audited_exam_changes(spark: SparkSession, base: DataFrame, log: DataF
     one row per touched exam.  Returns the access-log rows written.
     """
     events = (read_stream(spark, source, schemas.EXAMES_MUDANCAS, files_per_batch)
-              .withWatermark("ts_chegada", redelivery_window)
-              .dropDuplicates(["nr_evento", "ts_chegada"]))
+              .dropDuplicates(["nr_evento"]))
     versions_root, log_root = f"{out_dir}/versoes", f"{out_dir}/logacesso"
     last_id_root = f"{out_dir}/ultimo_id"
 
