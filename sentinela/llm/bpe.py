@@ -6,7 +6,7 @@ A word is encoded by guessing first and merging only where the guess is wrong:
 2. *Verify*: a sequence is the BPE encoding exactly if every adjacent pair of its tokens is compatible, that
    is, if no merge across their border comes before the merges that build the two tokens.  All pairs of a
    batch are tested together with array operations.
-3. *Merge*: only words with an incompatible pair go through the merge rules one by one.
+3. *Merge*: only words with an incompatible pair go through the merge rules, many words side by side.
 
 Decoding looks up the bytes of every id and joins them.  Words already encoded are remembered per worker, up
 to a fixed number, so the cost of common words is one look-up.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,6 +30,9 @@ from pyspark.sql import types as T
 
 #: How byte-level BPE splits a text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same for texts of ASCII characters only, which are found faster so.
+ASCII_WORD_PATTERN = (r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                      r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Words remembered per worker process, and characters worked on at a time; they bound memory, not results.
 REMEMBERED_WORDS = 200_000
 CHUNK_CHARS = 1_000_000
@@ -59,7 +63,7 @@ class ByteBpe:
         vocab = {bytes(byte[c] for c in t): i for t, i in model["vocab"].items() if t not in added}
         self.added = added
         self.added_pattern = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
-        self.words = regex.compile(WORD_PATTERN).findall
+        self.any_words, self.ascii_words = regex.compile(WORD_PATTERN).findall, re.compile(ASCII_WORD_PATTERN).findall
         size = max([*vocab.values(), *added.values()]) + 1
         self.bytes_of = [b""] * size
         for t, i in [*vocab.items(), *((t.encode(), i) for t, i in added.items())]:
@@ -79,7 +83,10 @@ class ByteBpe:
         keys = np.array([a * size + b for a, b in self.due])
         order = np.argsort(keys)
         self.size, self.pair_keys = size, keys[order]
-        self.pair_ranks = np.array([*self.due.values()])[order] // size
+        merges = np.array([*self.due.values()])
+        self.pair_ranks = merges[order] // size
+        self.made = np.zeros(len(model["merges"]), int)  # the token that each merge makes
+        self.made[merges // size] = merges % size
 
         # Greedy matching uses only tokens whose own bytes are encoded as that token.
         made = np.flatnonzero(self.rank >= 0)
@@ -87,8 +94,18 @@ class ByteBpe:
         usable = {*self.base, *whole.tolist()}
         self.match = {t: i for t, i in vocab.items() if i in usable}
         self.starts = {t[:k] for t in self.match for k in range(1, len(t) + 1)}
-        self.known: dict[str, tuple[int, ...]] = {t: (i,) for t, i in added.items()}
-        self.older: dict[str, tuple[int, ...]] = {}
+        #: Words with their ids as 32-bit numbers in a row.
+        self.known: dict[str, bytes] = self.added_ids()
+        self.older: dict[str, bytes] = {}
+
+    def added_ids(self) -> dict[str, bytes]:
+        return {t: np.int32(i).tobytes() for t, i in self.added.items()}
+
+    def merge_order(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Place in the merge order of each pair of tokens, NEVER if they don't merge."""
+        keys = a * self.size + b
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
 
     def compatible(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """For each pair of neighbouring tokens, whether BPE leaves their border unmerged (before merge ``until``).
@@ -102,9 +119,7 @@ class ByteBpe:
         good, open_ = np.ones(len(a), bool), np.arange(len(a))
         while len(open_):
             x, y = a[open_], b[open_]
-            keys = x * self.size + y
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            merge = np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
+            merge = self.merge_order(x, y)
             # Equal merges run from left to right, so a tie goes to the pair further left.
             crossed = (merge < ends_a[open_]) & (merge <= ends_b[open_]) & (merge < NEVER)
             good[open_[crossed]] = False
@@ -134,24 +149,39 @@ class ByteBpe:
             at = best_stop
         return out
 
-    def merge(self, word: bytes) -> list[int]:
-        """The merge rules in order, each from left to right."""
-        if len(word) > LONG_WORD:
-            return self.merge_long(word)
-        ids, due = [self.base[b] for b in word], self.due
-        next_ = [due.get(p, NEVER) for p in zip(ids, ids[1:])]
-        while next_ and (first := min(next_)) < NEVER:
-            i = next_.index(first)
-            ids[i] = first % self.size
-            del ids[i + 1], next_[i]
-            if i:
-                next_[i - 1] = due.get((ids[i - 1], ids[i]), NEVER)
-            if i < len(next_):
-                next_[i] = due.get((ids[i], ids[i + 1]), NEVER)
-        return ids
+    def merge(self, words: list[bytes]) -> list[np.ndarray]:
+        """The merge rules in order, each from left to right: every round makes the next merge of each word."""
+        out = [np.array(self.merge_long(w)) if len(w) > LONG_WORD else None for w in words]
+        short = [k for k, ids in enumerate(out) if ids is None]
+        ids = np.array(self.base)[np.frombuffer(b"".join(words[k] for k in short), np.uint8)]
+        of = np.repeat(short, [len(words[k]) for k in short]).astype(int)
+
+        def due_at(i: np.ndarray) -> np.ndarray:
+            after = np.minimum(i + 1, len(ids) - 1)
+            return np.where((of[i] == of[after]) & (i < after), self.merge_order(ids[i], ids[after]), NEVER)
+
+        due = due_at(np.arange(len(ids)))
+        while len(ids):
+            starts = np.flatnonzero(np.diff(of, prepend=-1))
+            next_ = np.repeat(np.minimum.reduceat(due, starts), np.diff(starts, append=len(of)))
+            ready = next_ == NEVER
+            if ready.any():
+                ends = np.flatnonzero(np.diff(of[ready], append=-1)) + 1
+                for k, part in zip(of[ready][ends - 1].tolist(), np.split(ids[ready], ends[:-1])):
+                    out[k] = part
+                ids, of, due, next_ = ids[~ready], of[~ready], due[~ready], next_[~ready]
+            at = np.flatnonzero(due == next_)
+            at = at[np.diff(of[at], prepend=-1) != 0]  # the first place in each word
+            ids[at] = self.made[due[at]]
+            ids, of, due = (np.delete(x, at + 1) for x in (ids, of, due))
+            at -= np.arange(len(at))
+            due[at] = due_at(at)
+            before = at[at > 0] - 1
+            due[before] = due_at(before)
+        return out
 
     def merge_long(self, word: bytes) -> list[int]:
-        """The same with a heap of the merges due, so that time grows little faster than the word's length."""
+        """The same for one word with a heap of the merges due, so that time grows little faster than the word's length."""
         ids, due, size = [self.base[b] for b in word], self.due, self.size
         end = len(ids)
         after, before = [*range(1, end + 1)], [*range(-1, end - 1)]
@@ -176,14 +206,19 @@ class ByteBpe:
         raw = [w.encode("utf-8", "replace") for w in words]
         found = [self.propose(w) for w in raw]
         flat = np.fromiter(chain.from_iterable(found), np.int64)
-        ends = np.cumsum([len(f) for f in found]) if found else np.array([], int)
+        ends = np.cumsum([len(f) for f in found], dtype=int)
         inner = np.ones(max(len(flat) - 1, 0), bool)
         inner[ends[:-1] - 1] = False
         at = np.flatnonzero(inner)
         bad = at[~self.compatible(flat[at], flat[at + 1])]
-        for k in np.unique(np.searchsorted(ends, bad, side="right")).tolist():
-            found[k] = self.merge(raw[k])
-        self.known.update(zip(words, map(tuple, found)))
+        data, stops = flat.astype(np.int32).tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *stops], stops))))
+        wrong = np.unique(np.searchsorted(ends, bad, side="right")).tolist()
+        merged = self.merge([raw[k] for k in wrong])
+        self.known.update((words[k], ids.astype(np.int32).tobytes()) for k, ids in zip(wrong, merged))
+
+    def words(self, text: str) -> list[str]:
+        return (self.ascii_words if text.isascii() else self.any_words)(text)
 
     def split(self, text: str) -> list[str]:
         """The words of a text; added tokens stand alone."""
@@ -199,7 +234,7 @@ class ByteBpe:
         """Words of each text; afterwards ``known`` has the ids of all of them."""
         split = [self.split(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.older = {t: (i,) for t, i in self.added.items()}, self.known
+            self.known, self.older = self.added_ids(), self.known
         new = set(chain.from_iterable(split)).difference(self.known)
         again = new.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
@@ -207,8 +242,7 @@ class ByteBpe:
         return split
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
-                for words in self.encode_words(texts)]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in self.encode_words(texts)]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
