@@ -396,10 +396,19 @@ def strain_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- flag layout -----------------------------------------------------------
 
-def _layout(spark: SparkSession, tables_dir: str, job: str) -> str:
-    path = f"{tables.new_run_dir(spark, job)}/exames_por_flag"
-    L.exam_flag_layout(_t(spark, tables_dir, "exames"), path)
-    return path
+#: Layouts stored by this process: (application, source table, state of its files) -> folder.
+_LAYOUTS: dict[tuple[str, str, str], str] = {}
+
+
+def _layout(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the flag layout; stored on first use and again only after the source files have changed."""
+    source = tables.table_path(tables_dir, "exames")
+    key = (spark.sparkContext.applicationId, source, tables.files_version(spark, source))
+    if key not in _LAYOUTS:
+        path = f"{tables.new_run_dir(spark, 'exam_flag_layout')}/exames_por_flag"
+        L.exam_flag_layout(_t(spark, tables_dir, "exames"), path)
+        _LAYOUTS[key] = path
+    return _LAYOUTS[key]
 
 
 def exam_flag_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,14 +419,19 @@ def exam_flag_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inpatient_records_from_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inpatient records answered from the flag layout's inpatient partitions."""
-    path = _layout(spark, tables_dir, "inpatient_records_from_layout")
+    path = _layout(spark, tables_dir)
     return L.inpatient_records_from_layout(spark, path, _t(spark, tables_dir, "pacientes"),
                                            _t(spark, tables_dir, "desfechos"))
 
 
 def covid_exam_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All COVID exam rows, read from the flag layout's COVID partitions only."""
-    return L.covid_exams(spark, _layout(spark, tables_dir, "covid_exam_subset"))
+    return L.covid_exams(spark, _layout(spark, tables_dir))
+
+
+def positives_by_age_from_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positives by age answered from the flag layout's COVID partitions; equal to ``positives_by_age``."""
+    return A.positives_by_age(_t(spark, tables_dir, "pacientes"), L.covid_exams(spark, _layout(spark, tables_dir)))
 
 
 # --- streams ---------------------------------------------------------------

@@ -127,6 +127,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A value that changes with the paths, sizes or times of change of a table's files; their content isn't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first()
+    return f"{row['n']}-{row['hash']}"
+
+
 def with_flag_columns(exams: DataFrame, origin: str) -> DataFrame:
     """Exams with ``fl_internacao`` and ``fl_covid``, the two stored subset flags."""
     from sentinela.functions.rules import is_covid_exam

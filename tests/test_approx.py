@@ -56,3 +56,16 @@ def test_layout_answers_equal_flat_table(spark, where):
     want = A.covid_exam_counts(tables.read_table(spark, where, "exames")).agg(F.sum("quantidade")).first()[0]
     assert covid.count() == want
     assert covid.columns == schemas.EXAMES.fieldNames()
+    ages, from_covid = jobs.positives_by_age(spark, where), jobs.positives_by_age_from_layout(spark, where)
+    assert sorted(map(str, from_covid.collect())) == sorted(map(str, ages.collect()))
+
+
+def test_layout_is_stored_again_only_after_its_source_changed(spark, where, tmp_path):
+    exams = tables.read_table(spark, where, "exames").where("de_exame is not null").limit(50)
+    source = tables.table_path(str(tmp_path), "exames")
+    exams.write.parquet(source)
+    folders = [set(jobs.covid_exam_subset(spark, str(tmp_path)).inputFiles()) for _ in range(2)]
+    assert folders[0] == folders[1]
+    before = jobs.covid_exam_subset(spark, str(tmp_path)).count()
+    exams.write.mode("append").parquet(source)
+    assert jobs.covid_exam_subset(spark, str(tmp_path)).count() == 2 * before

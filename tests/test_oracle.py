@@ -50,6 +50,7 @@ CASES = [
     (jobs.retest_after_negative, A.RETEST_AFTER_NEGATIVE_SQL, False),
     (jobs.covid_exam_subset, A.COVID_EXAM_SUBSET_SQL, False),
     (jobs.inpatient_records_from_layout, A.INPATIENT_RECORDS_SQL, False),
+    (jobs.positives_by_age_from_layout, A.POSITIVES_BY_AGE_SQL, False),
     (jobs.stream_exam_classification, A.CLASSIFY_RESULTS_SQL, False),
     (jobs.stream_positives_by_month, A.EXAM_TREND_MONTHLY_SQL, False),
     (jobs.stream_daily_exams_with_lateness, A.DAILY_EXAMS_WITH_LATENESS_SQL, False),
