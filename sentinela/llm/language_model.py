@@ -2,12 +2,13 @@
 
 Word counts come from all training texts.  Pairs of neighbouring words go into a Bloom filter with their counts
 on a logarithmic scale: a pair of level L is entered once for every level up to L, and its count is read back by
-asking for level 1, 2, 3 and so on until a level is missing.  The filter goes to all workers.  A pair's
-probability is mixed with that of the word alone, so unseen pairs keep a share.
+asking for level 1, 2, 3 and so on until a level is missing.  A pair's probability is mixed with that of the
+word alone, so unseen pairs keep a share.
 
-Sizes are bounded by shares of the training tokens: at most ``VOCABULARY`` words can each make up one in
-``VOCABULARY`` of them, and likewise pairs; only those are sent to every worker.  Counts of rarer words are
-joined to the texts instead, so every word enters the score with its exact count.
+What is sent to every worker is bounded by shares of the training tokens: at most ``VOCABULARY`` words can each
+make up one in ``VOCABULARY`` of them, and likewise pairs.  Counts of rarer words are joined to the texts instead,
+and rarer pairs stand in a stored filter of many small pieces, each joined to the pairs that ask for it.  So every
+word enters the score with its exact count and every pair with its level, however large the training texts are.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.llm.bpe import chunks
@@ -30,6 +31,8 @@ PAIR_SHARE, PROBES = 0.6, 3
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(1)
 PIECES = 256
+#: The stored filter: bytes of a piece, pairs in it on average, and pieces that are filled in one go (as a power of two).
+PIECE_BYTES, PIECE_PAIRS, FILLED = 64, 16, 10
 #: Counts gathered in a task before equal keys are added up.
 GATHERED = 2_000_000
 
@@ -60,23 +63,23 @@ class LogBloom:
             yield (((draw & np.uint64(0xFFFFFFFF)) + np.uint64(i) * (draw >> np.uint64(32) | np.uint64(1))) % np.uint64(size * 8)).astype(np.int64)
 
     @staticmethod
-    def fill(keys: np.ndarray, levels: np.ndarray, size: int) -> np.ndarray:
-        bits = np.zeros(size * 8, bool)
+    def fill(keys: np.ndarray, levels: np.ndarray, size: int, piece: np.ndarray | int = 0, pieces: int = 1) -> np.ndarray:
+        """The bytes of one or more pieces in a row; ``piece`` is the number of each key's own."""
+        bits, begin = np.zeros(pieces * size * 8, bool), np.broadcast_to(piece, len(keys)) * (size * 8)
         for level in range(1, int(levels.max(initial=0)) + 1):
             for at in LogBloom.places(keys[levels >= level], level, size):
-                bits[at] = True
+                bits[begin[levels >= level] + at] = True
         return np.packbits(bits, bitorder="little")
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Level of each key, 0 if absent."""
+    def levels(self, keys: np.ndarray, piece: np.ndarray | None = None) -> np.ndarray:
+        """Level of each key, 0 if absent; its piece follows from its first byte unless given."""
+        piece = (keys >> np.uint64(56)).astype(np.int64) if piece is None else piece
         out, open_, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(open_):
             level += 1
-            asked = keys[open_]
-            piece = (asked >> np.uint64(56)).astype(np.int64)
-            there = np.ones(len(asked), bool)
-            for at in self.places(asked, level, self.bits.shape[1]):
-                there &= (self.bits[piece, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            there = np.ones(len(open_), bool)
+            for at in self.places(keys[open_], level, self.bits.shape[1]):
+                there &= (self.bits[piece[open_], at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
             open_ = open_[there]
             out[open_] = level
         return out
@@ -116,7 +119,9 @@ class Model:
     common: np.ndarray  # hashes of the common words, sorted
     common_counts: np.ndarray
     pairs: LogBloom
-    least: int  # smallest count of a pair in the filter
+    least: int  # smallest count of a pair in the filter that is sent, a power of two so that both filters round alike
+    rare_pairs: DataFrame | None  # (piece, bits) of the stored filter with all other pairs, if there are any
+    shift: int  # bits of a key behind the number of its piece there
 
 
 def train(texts: DataFrame) -> Model:
@@ -129,14 +134,9 @@ def train(texts: DataFrame) -> Model:
     words, n = common.column("key").to_numpy().astype(np.uint64), common.column("n").to_numpy()
     order = np.argsort(words)
     words, n = words[order], n[order]
-    sent = spark.sparkContext.broadcast(words)
-
-    def common_pairs(tokens_: np.ndarray, of: np.ndarray) -> np.ndarray:
-        known = _find(sent.value, tokens_) >= 0
-        return pair_keys(tokens_, of)[known & np.concatenate([[True], known[:-1]])]
-
-    least = max(1, -(-total // PAIRS))
-    pairs = write_snapshot(_count(texts, common_pairs).where(F.col("n") >= least), new_run_dir(spark, "pair-counts"))
+    least = 1 << (max(1, -(-total // PAIRS)) - 1).bit_length()
+    every = write_snapshot(_count(texts, pair_keys), new_run_dir(spark, "pair-counts"))
+    pairs = every.where(F.col("n") >= least)
     size = 1 << max(6, int(2 * pairs.count() / PIECES).bit_length())
 
     def fill(table: pa.Table) -> pa.Table:
@@ -149,7 +149,26 @@ def train(texts: DataFrame) -> Model:
     bits = np.zeros((PIECES, size), np.uint8)
     for at, row in zip(filled.column("piece").to_pylist(), filled.column("bits").to_pylist()):
         bits[at] = np.frombuffer(row, np.uint8)
-    return Model(counts, total, distinct, words, n, LogBloom(bits), least)
+    return Model(counts, total, distinct, words, n, LogBloom(bits), least, *_store_rare(every.where(F.col("n") < least)))
+
+
+def _store_rare(pairs: DataFrame) -> tuple[DataFrame | None, int]:
+    """Filter of any number of pairs in the shared folder, with as many pieces as they need."""
+    n = pairs.count()
+    if not n:
+        return None, 0
+    shift = 64 - max(FILLED + 1, (n // PIECE_PAIRS).bit_length())
+
+    def fill(table: pa.Table) -> pa.Table:
+        keys, n = table.column("key").to_numpy().astype(np.uint64), table.column("n").to_numpy()
+        piece = (keys >> np.uint64(shift)).astype(np.int64)
+        first = int(piece[0]) >> FILLED << FILLED
+        bits = LogBloom.fill(keys, 1 + np.log2(n).astype(np.int64), PIECE_BYTES, piece - first, 1 << FILLED).tobytes()
+        own = np.unique(piece)
+        return pa.table({"piece": own, "bits": pa.array([bits[i:i + PIECE_BYTES] for i in ((own - first) * PIECE_BYTES).tolist()], pa.binary())})
+
+    filled = pairs.groupBy(F.shiftrightunsigned("key", shift + FILLED).alias("part")).applyInArrow(fill, "piece long, bits binary")
+    return write_snapshot(filled, new_run_dir(pairs.sparkSession, "rare-pairs")), shift
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -161,6 +180,16 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == distinct, at, -1)[back]
 
 
+#: Sums of a text, and what is known of a word whose count, or that of its pair or the word before it, is to be looked up.
+SUMS = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "more": pa.float64()}
+OPEN = {"pair": pa.int64(), "n_pair": pa.float64(), "word": pa.int64(), "n_word": pa.int64(), "before": pa.int64(), "n_before": pa.int64()}
+
+
+def _pair_part(n_pair: np.ndarray, n_before: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """What the pair adds to the log probability of the word alone; without a pair, only the word's share is left."""
+    return np.log10(1 - PAIR_SHARE + PAIR_SHARE * np.minimum(n_pair / np.maximum(n_before, 1), 1) / alone)
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, base_score, score) for every document.
 
@@ -168,49 +197,74 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     the pair model.  A null text is an empty one: its only token is the end.  Ids should be unique; rows that
     share an id are added up, rows without one count as one document.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.common, model.common_counts, model.pairs, model.least))
-    scale = model.total + model.distinct + 1
+    spark = docs.sparkSession
+    sent = spark.sparkContext.broadcast((model.common, model.common_counts, model.pairs, model.least))
+    scale, shift, all_sent = model.total + model.distinct + 1, model.shift, model.rare_pairs is None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts, pairs, least = sent.value
         for batch in batches:
             for rows, texts in chunks(batch, "text"):
                 words, of = tokens(texts)
-                add = lambda x, where=slice(None): np.bincount(of[where], x, minlength=len(texts))
-                at = _find(common, words)
-                known = at >= 0
-                n = np.where(known, counts[at], 0) if len(counts) else np.zeros(len(words))
-                alone = (n + 1) / scale
-                # The pair's part comes on top of the word's own; without one, only the word's share is left.
-                before = np.concatenate([[False], known[:-1]])
-                before[0] = len(common) > 0 and _find(common, np.array([END]))[0] >= 0
-                both = np.flatnonzero(known & before)
-                keys, back = np.unique(pair_keys(words, of)[both], return_inverse=True)
-                level = pairs.levels(keys)
-                count = np.where(level > 0, least * 2.0 ** (level - 0.5), 0)[back]
-                earlier = np.concatenate([[counts[_find(common, np.array([END]))[0]] if before[0] else 1], n[:-1]])[both]
-                more = np.full(len(words), np.log10(1 - PAIR_SHARE))
-                more[both] = np.log10(1 - PAIR_SHARE + PAIR_SHARE * np.minimum(count / np.maximum(earlier, 1), 1) / alone[both])
-                rare = np.flatnonzero(~known)
-                # One row per text with its sums, then one per rare word, whose count is still to come.
-                ids = rows.column("id")
-                zeros = np.zeros(len(rare))
-                yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([ids, ids.take(pa.array(of[rare]))]),
-                    pa.array(np.concatenate([mix(np.arange(len(texts), dtype=np.uint64) + words[:1]), words[rare]]).astype(np.int64)),
-                    pa.array(np.concatenate([np.zeros(len(texts)), np.ones(len(rare))]).astype(np.int32)),
-                    pa.array(np.concatenate([add(np.ones(len(words))), zeros]).astype(np.int64)),
-                    pa.array(np.concatenate([add(known), zeros]).astype(np.int64)),
-                    pa.array(np.concatenate([add(np.log10(alone[known]), known), zeros])),
-                    pa.array(np.concatenate([add(more), zeros])),
-                ], names=["id", "key", "rare", "n_tokens", "n_known", "base", "more"])
+                add = lambda x: np.bincount(of, x, minlength=len(texts))
+                at = _find(common, np.concatenate([[END], words]).astype(np.uint64))
+                n = np.where(at >= 0, counts[at], 0) if len(counts) else np.zeros(len(at), np.int64)
+                (known, n_word), (known_before, n_before) = ((at[i] >= 0, n[i]) for i in (slice(1, None), slice(-1)))
+                alone = (n_word + 1) / scale
+                keys = pair_keys(words, of)
+                distinct, back = np.unique(keys, return_inverse=True)
+                level = pairs.levels(distinct)[back]
+                n_pair = np.where(level > 0, least * 2.0 ** (level - 0.5), 0)
+                counted = (level > 0) | all_sent
+                done = known & known_before & counted
+                yield _rows(rows.column("id"), n_tokens=add(np.ones(len(words))).astype(np.int64), n_known=add(known).astype(np.int64),
+                            base=add(np.where(known, np.log10(alone), 0)), more=add(np.where(done, _pair_part(n_pair, n_before, alone), 0)))
+                left = np.flatnonzero(~done)
+                before = np.concatenate([[END], words[:-1]]).astype(np.uint64)
+                some = lambda x, where: pa.array(x[left], mask=~where[left])
+                yield _rows(rows.column("id").take(pa.array(of[left])), pair=keys[left].astype(np.int64), n_pair=some(n_pair, counted),
+                            word=some(words.astype(np.int64), ~known), n_word=some(n_word, known),
+                            before=some(before.astype(np.int64), ~known_before), n_before=some(n_before, known_before))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            n_pair, n_word, n_before = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("n_pair", "n_word", "n_before"))
+            bits = b"".join(x or bytes(PIECE_BYTES) for x in batch.column("bits").to_pylist())
+            pieces = LogBloom(np.frombuffer(bits, np.uint8).reshape(-1, PIECE_BYTES))
+            level = pieces.levels(batch.column("pair").to_numpy().astype(np.uint64), np.arange(batch.num_rows))
+            n_pair = np.where(np.isnan(n_pair), np.where(level > 0, 2.0 ** (level - 0.5), 0), n_pair)
+            alone, rare = (n_word + 1) / scale, batch.column("word").is_valid().to_numpy(zero_copy_only=False)
+            yield _rows(batch.column("id"), n_tokens=np.zeros(len(rare), np.int64), n_known=(rare & (n_word > 0)).astype(np.int64),
+                        base=np.where(rare, np.log10(alone), 0), more=_pair_part(np.where((n_word > 0) & (n_before > 0), n_pair, 0), n_before, alone)
+                        ).select(["id", *SUMS])
+
+    def with_count(rows: DataFrame, word: str, n: str) -> DataFrame:
+        # Rows that know the count are spread by their pair.
+        counts = model.counts.select(F.col("key").alias("_key"), F.col("n").alias("_n"))
+        return rows.join(counts, F.coalesce(word, "pair") == F.col("_key"), "left").withColumn(
+            n, F.when(F.col(word).isNull(), F.col(n)).otherwise(F.coalesce("_n", F.lit(0)))).drop("_key", "_n")
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    parts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, f"id {id_type}, key long, rare int, n_tokens long, n_known long, base double, more double")
-    counted = parts.join(model.counts, "key", "left")
-    own: Column = F.when(F.col("rare") == 1, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(scale)))).otherwise(0.0)
-    return counted.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when((F.col("rare") == 1) & F.col("n").isNotNull(), 1).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + own).alias("base_score"), F.sum(F.col("base") + own + F.col("more")).alias("score"))
+    sums = f"id {id_type}, n_tokens long, n_known long, base double, more double"
+    parts = write_snapshot(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"{sums}, pair long, n_pair double, word long, n_word long, before long, n_before long"), new_run_dir(spark, "score-parts"))
+    open_ = parts.where("pair is not null").select("id", *OPEN)
+    rare = F.col("word").isNotNull() | F.col("before").isNotNull()
+    open_ = open_.where(~rare).union(with_count(with_count(open_.where(rare), "word", "n_word"), "before", "n_before"))
+    open_ = open_.select("id", "pair", "n_pair", "word", "n_word", "n_before")
+    if all_sent:
+        asked = open_.withColumn("bits", F.lit(None).cast("binary"))
+    else:
+        asked = open_.join(model.rare_pairs, F.shiftrightunsigned("pair", shift) == F.col("piece"), "left").drop("piece")
+    return parts.where("pair is null").select("id", *SUMS).union(asked.mapInArrow(look_up, sums)).groupBy("id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.sum("base").alias("base_score"), F.sum(F.col("base") + F.col("more")).alias("score"))
+
+
+def _rows(ids: pa.Array, **given: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Rows with the given columns; the others are null."""
+    kinds = SUMS | OPEN
+    return pa.RecordBatch.from_arrays([ids, *(pa.array(given[c], kind) if c in given else pa.nulls(len(ids), kind) for c, kind in kinds.items())],
+                                      names=["id", *kinds])
