@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of ten benchmark words (or a whole shorter item)."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _beside(docs, lambda d: leaks.find_leaks(d, items).where(F.size("phrases") == 0))
+    return _beside(docs, lambda d: leaks.find_leaks(d, items, near=0).where(F.size("phrases") == 0))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

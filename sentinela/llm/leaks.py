@@ -2,8 +2,11 @@
 
 The index stores where every benchmark term stands in the documents: (term, document, position).  A window of
 consecutive benchmark words is searched from its rarest terms: their posting lists, shifted by the terms'
-offsets in the window, are intersected, which leaves few places; there the whole window is compared with the
-text, giving exact phrases and near ones (same places, a few words changed).
+offsets in the window, are intersected, which leaves few places; there the whole window is compared with the text.
+
+Near phrases have a few words replaced, added or missing.  A window is cut into one part more than words may
+change, so one part at least stands whole in the text, wherever the changes are and however rare the changed
+words.  Places of the parts are looked up, and from there the words on both sides are compared by edit distance.
 """
 
 from __future__ import annotations
@@ -74,13 +77,66 @@ def places(index: DataFrame, pairs: DataFrame) -> DataFrame:
         "id", "item", "start", (F.col("shift") + F.col("start")).alias("at")).where("at >= 0").distinct()
 
 
+def _run(words: Column, at: Column, length: int) -> Column:
+    """Hash of ``length`` words from a place on."""
+    return F.xxhash64(*(F.get(words, at + i) for i in range(length)))
+
+
+def part_places(docs: DataFrame, searched: DataFrame, near: int, id_col: str = "doc_id", text_col: str = "text") -> list[DataFrame]:
+    """Where a part of a window stands in a text: (id, item, at, window, offset, part), one table for each length of parts.
+
+    ``at`` is the place of the part, ``offset`` its place in the window and ``part`` its length.  Windows of at most
+    ``near`` words have no parts: all of their words could change.
+    """
+    sized = searched.withColumn("part", F.floor(F.size("window") / (near + 1)).cast("int"))
+    split = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+    out = []
+    for (part,) in sized.where("part > 0").select("part").distinct().collect():  # at most the window's length / (near + 1)
+        parts = sized.where(F.col("part") == part).withColumn("offset", F.explode(F.array(*(F.lit(i * part) for i in range(near + 1)))))
+        parts = parts.select("item", "window", "offset", "part", _run(F.col("window"), F.col("offset"), part).alias("run")).distinct()
+        runs = split.select("id", F.posexplode(F.transform("words", lambda _, i: _run(F.col("words"), i, part))).alias("at", "run"))
+        out.append(runs.join(broadcast_if_small(parts, 200_000), "run").select("id", "item", "at", "window", "offset", "part"))
+    return out
+
+
+def _near_phrases(found: Column, words_: Column, length: int, near: int) -> Column:
+    """The places of parts around which 1 to ``near`` words of the window are replaced, added or missing: (item, at, length)."""
+    # One character for each word of the window and one for all others, so that texts of them have the words' edit distance.
+    letters = F.lit("".join(chr(0x4E00 + i) for i in range(length + 1)))
+    spell = lambda ws, window: F.array_join(F.transform(ws, lambda w: F.substring(letters, F.array_position(window, w).cast("int") + 1, F.lit(1))), "")
+    begin = lambda c: F.greatest(c["at"] - c["offset"] - near, F.lit(0))
+    around = lambda c: F.slice(words_, begin(c) + 1, F.size(c["window"]) + 2 * near)
+    likely = F.filter(found, lambda c: F.size(F.array_except(c["window"], around(c))) <= near)
+    spelt = F.transform(likely, lambda c: F.struct(
+        c["item"].alias("item"), c["at"].alias("at"), c["offset"].alias("offset"), c["part"].alias("part"),
+        (c["at"] - begin(c)).alias("before"), spell(c["window"], c["window"]).alias("window"), spell(around(c), c["window"]).alias("text")))
+
+    def best(side: Column, text) -> Column:
+        """Fewest changes between one side of the window and as many words of the text, or up to ``near`` more or fewer."""
+        tries = ((abs(more), text(F.greatest(F.char_length(side) + more, F.lit(0)))) for more in range(-near, near + 1))
+        return F.array_min(F.array(*(F.struct(F.levenshtein(side, t).alias("changes"), F.lit(more).alias("more"), F.char_length(t).alias("length")) for more, t in tries)))
+
+    def compare(c: Column) -> Column:
+        end = c["before"] + c["part"]
+        left = best(F.substring(c["window"], F.lit(1), c["offset"]),
+                    lambda n: F.substring(c["text"], c["before"] - F.least(n, c["before"]) + 1, F.least(n, c["before"])))
+        right = best(F.substring(c["window"], c["offset"] + c["part"] + 1, F.char_length(c["window"])), lambda n: F.substring(c["text"], end + 1, n))
+        same = F.substring(c["window"], c["offset"] + 1, c["part"]) == F.substring(c["text"], c["before"] + 1, c["part"])
+        return F.struct(c["item"].alias("item"), c["at"].alias("at"), c["part"].alias("part"), same.alias("same"), left.alias("left"), right.alias("right"))
+
+    compared = F.filter(F.transform(spelt, compare), lambda c: c["same"] & (c["left"]["changes"] + c["right"]["changes"]).between(1, near))
+    return F.array_distinct(F.transform(compared, lambda c: F.struct(
+        c["item"].alias("item"), (c["at"] - c["left"]["length"]).alias("at"), (c["left"]["length"] + c["part"] + c["right"]["length"]).alias("length"))))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, length: int = 10, near: int = 2, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Add to each document: ``n_words``; ``phrases``, the exact windows in it as (item, at, length); and
-    ``near_phrases``, places where a window's two rarest words stand right and at most ``near`` words differ.
+    ``near_phrases``, the passages that 1 to ``near`` replaced, added or missing words tell from a window.
 
     Null and empty texts have no words and no phrases, and an item without words isn't searched.  Rows that
     share an id or have none are each judged by their own text.  Columns named like a new one are replaced.
+    With ``near`` 0 only exact windows are searched.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_words", "phrases", "near_phrases")
@@ -88,18 +144,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, length: int = 10, near: int =
     terms = searched.select(F.explode("window").alias("word")).distinct().withColumn("term", F.xxhash64("word"))
     index = build_index(docs, terms, id_col, text_col)
     found = places(index, rarest_pairs(searched, index)).join(broadcast_if_small(searched, 200_000), ["item", "start"])
-    by_doc = found.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("item", "at", "window")).alias("_found"))
+    found = found.select("id", "item", "at", "window", F.lit(0).alias("offset"), F.lit(0).alias("part"))  # no part: the whole window
+    for more in part_places(docs, searched, near, id_col, text_col) if near else ():
+        found = found.union(more)
+    by_doc = found.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("item", "at", "window", "offset", "part")).alias("_found"))
     joined = docs.join(by_doc, F.col(id_col).eqNullSafe(F.col("_id")), "left").withColumn("_words", words(F.col(text_col)))
-    agree = lambda c: F.size(F.filter(F.zip_with(
-        F.slice("_words", c["at"] + 1, F.size(c["window"])), c["window"], lambda a, b: a.eqNullSafe(b)), lambda same: same))
-    checked = F.transform(F.coalesce("_found", F.array().cast(by_doc.schema["_found"].dataType)), lambda c: F.struct(
-        c["item"].alias("item"), c["at"].alias("at"), F.size(c["window"]).alias("length"), agree(c).alias("agree")))
-    plain = lambda cs: F.transform(cs, lambda c: F.struct(c["item"].alias("item"), c["at"].alias("at"), c["length"].alias("length")))
-    return (joined.withColumn("_checked", checked)
-            .withColumn("n_words", F.size("_words").cast("long"))
-            .withColumn("phrases", plain(F.filter("_checked", lambda c: c["agree"] == c["length"])))
-            .withColumn("near_phrases", plain(F.filter("_checked", lambda c: (c["agree"] < c["length"]) & (c["agree"] >= c["length"] - near))))
-            .drop("_id", "_found", "_words", "_checked"))
+    joined = joined.withColumn("_found", F.coalesce("_found", F.array().cast(by_doc.schema["_found"].dataType)))
+    exact = F.filter("_found", lambda c: (c["part"] == 0) & (F.slice("_words", c["at"] + 1, F.size(c["window"])) == c["window"]))
+    return (joined.withColumn("n_words", F.size("_words").cast("long"))
+            .withColumn("phrases", F.transform(exact, lambda c: F.struct(c["item"].alias("item"), c["at"].alias("at"), F.size(c["window"]).alias("length"))))
+            .withColumn("near_phrases", _near_phrases(F.filter("_found", lambda c: c["part"] > 0), F.col("_words"), length, near))
+            .drop("_id", "_found", "_words"))
 
 
 def words_hit(phrases: Column) -> Column:
