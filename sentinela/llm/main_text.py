@@ -2,7 +2,8 @@
 
 A page is read as one row of words and tags.  Words score by where they stand (their block element, whether in
 a link, how long the block is), tags cost a little, and one pass over the row finds the run with the highest
-sum: the article.  The scores are learned from pages that mark their article themselves with ``<article>`` or
+sum: the article.  Menus, adverts, notices and the like are left out before, so they cost nothing where they stand
+between the parts of an article.  The scores are learned from pages that mark their article themselves with ``<article>`` or
 ``<main>``; the marks are not looked at when a page is read, so unmarked pages are read alike.
 """
 
@@ -28,24 +29,29 @@ TOKEN = re.compile(
 #: Elements inside a line; every other one ends a block of text.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold article text, and words in a class, id or role that say the same.
+#: Elements that never hold article text, and names in a class, id or role that say the same.  A name counts as a
+#: whole: ``comments-list`` is one, but ``comments-open`` and ``has-sidebar`` tell something of an article's container.
 OUTSIDE = frozenset("nav footer aside form button menu dialog head".split())
-NOTICE = re.compile(
-    r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup"
-    r"|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b", re.I)
+_SAYS = (r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav[a-z]*|newsletter|notice|popup"
+         r"|promo[a-z]*|related|replies|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|widget")
+_BESIDE = (r"site|page|post|entry|main|top|bottom|primary|secondary|global|mobile|sticky|box|bar|area|lists?|items?|section|block|wrap|wrapper"
+           r"|container|inner|links?|text|message|form|slot|unit|icons?|buttons?|title|header|thread|modal|overlay|policy|\d[\dx]*")
+NOTICE = re.compile(rf"(?:(?:{_SAYS}|{_BESIDE})[-_]+)*(?:{_SAYS})(?:[-_]+(?:{_SAYS}|{_BESIDE}))*", re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 MARKED = frozenset(("article", "main"))
+#: Elements that are not outside whatever their names say.
+EXEMPT = MARKED | {"html", "body"}
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 #: Words seen inside and outside of articles before any page is read: what is known of HTML in general.
 KNOWN = {"p": (60, 20), "heading": (40, 10), "li": (10, 15), "td": (10, 10), "div": (10, 15), "other": (10, 10),
-         "outside": (0, 1000), "link": (10, 60), "text": (60, 40), "short": (20, 30), "long": (60, 15)}
+         "link": (10, 60), "text": (60, 40), "short": (20, 30), "long": (60, 15)}
 TAG_COST = 0.3
 
 
 def blocks(page: str) -> Iterator[tuple[str, int, tuple[str, ...], bool, int]]:
-    """Blocks of text in page order: (text, words in it, features, whether in a marked article, tags since the last)."""
-    stack: list[tuple[str, bool]] = []
+    """Blocks of text in page order: (text, words in it, features, whether in a marked article, tags since the last inside)."""
+    stack: list[tuple[str, bool]] = []  # open elements, and whether they are outside
     text: list[str] = []
     linked = tags = at = 0
     in_link = False
@@ -58,11 +64,12 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[str, ...], bool, int]]:
             last = next((n for n in reversed(names) if n not in MARKED), "other")
             place = "heading" if last in HEADINGS else last if last in KNOWN else "other"
             marked = any(n in MARKED for n in names)
-            if any(out for _, out in stack) or "header" in names and last not in HEADINGS:
+            if stack and stack[-1][1] or "header" in names and last not in HEADINGS:
                 place = "outside"
             yield (" ".join(words), len(words), (place, "link" if 2 * linked > len(words) else "text", "long" if len(words) > 10 else "short"),
                    marked and place != "outside", tags)
-            tags = 0
+            if place != "outside":
+                tags = 0
         text.clear()
         linked = 0
 
@@ -75,7 +82,8 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[str, ...], bool, int]]:
         name = (m[3] or "").lower()
         if not name:
             continue  # a comment, a declaration or an element without text
-        tags += 1
+        outside = bool(stack) and stack[-1][1]
+        tags += not outside
         if name == "a":
             in_link = not m[2]
         if name in INLINE:
@@ -91,15 +99,19 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[str, ...], bool, int]]:
         elif name not in VOID:
             if stack and (stack[-1][0] == "p" or stack[-1][0] == name == "li"):
                 stack.pop()  # left open
-            said = " ".join(ATTRIBUTE.findall(m[4])) if "=" in m[4] else ""
-            stack.append((name, name in OUTSIDE or bool(said and name not in ("body", "html") and NOTICE.search(said.replace("_", " ")))))
+            said = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(m[4])).split() if "=" in m[4] and name not in EXEMPT else ()
+            outside = bool(stack) and stack[-1][1]
+            own = name in OUTSIDE or any(NOTICE.fullmatch(x) for x in said)
+            tags -= own and not outside
+            # The page's body and <main> are no part of a menu or notice, whatever is open around them.
+            stack.append((name, own or outside and name not in ("body", "main")))
     text.append(page[at:])
     yield from block()
 
 
 def best_run(page: str, weights: dict[str, float]) -> str:
-    """The text of the run with the highest sum of scores; parts that never belong to an article are left out of it."""
-    found = list(blocks(page))
+    """The text of the run with the highest sum of scores, without the parts that never belong to an article."""
+    found = [block for block in blocks(page) if block[2][0] != "outside"]
     best = total = 0.0
     begin, run = 0, (0, 0)
     for i, (_, words, features, _, tags) in enumerate(found):
@@ -109,7 +121,7 @@ def best_run(page: str, weights: dict[str, float]) -> str:
         total += words * max(-3.0, sum(weights[f] for f in features))
         if total > best:
             best, run = total, (begin, i + 1)
-    return " ".join(text for text, _, features, _, _ in found[slice(*run)] if features[0] != "outside")
+    return " ".join(text for text, *_ in found[slice(*run)])
 
 
 def learn(pages: DataFrame, rows: int = 2_000, html_col: str = "html") -> dict[str, float]:
