@@ -140,7 +140,7 @@ def learn(pages: DataFrame, rows: int = 2_000, html_col: str = "html") -> dict[s
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.bool_()),
                                           pa.array(list(seen.values()), pa.int64())], names=["feature", "inside", "n"])
 
-    chosen = marked.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0).limit(rows)
+    chosen = marked.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0).orderBy(F.xxhash64("text")).limit(rows)
     totals = chosen.mapInArrow(count, "feature string, inside boolean, n long").groupBy("feature").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")).collect()  # one row per feature
     seen = {r["feature"]: (r["inside"], r["n"] - r["inside"]) for r in totals}
