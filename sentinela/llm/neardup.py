@@ -187,6 +187,18 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_
 
 
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near-duplicates of a document with a smaller id; columns stay as they are."""
-    gone = group(docs, size, percent, id_col, text_col).where("not kept").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    """One row of each group of near-duplicates, with the group's smallest id; columns stay as they are.
+
+    Rows that share an id are judged each by its own text; rows without one all stay.
+    """
+    def without(rows: DataFrame, key: str, text: str) -> DataFrame:
+        gone = group(rows, size, percent, key, text).where("not kept").select(F.col("id").alias("_gone")).distinct()
+        return rows.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+
+    own = F.col(id_col)
+    if docs.where(own.isNotNull()).groupBy(own).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty():
+        return without(docs, id_col, text_col)
+    # Numbers in the order of the ids stand for them; they are stored, as another run could number the rows otherwise.
+    numbered = docs.orderBy(own).select(F.when(own.isNotNull(), F.monotonically_increasing_id()).alias("row"),
+                                        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    return without(write_snapshot(numbered, new_run_dir(docs.sparkSession, "numbered")), "row", f"doc.{text_col}").select("doc.*")
