@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.plans import analyses as A
 from sentinela.plans import feeds as FD
+from sentinela.plans import infections, measurements, vaccination, wards
 from sentinela.plans import layout as L
 from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
@@ -221,6 +222,60 @@ def positives_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.positives_by_state_month(_t(spark, tables_dir, "pacientes"), _t(spark, tables_dir, "exames"))
 
 
+# --- course of infections, stays, vaccines, measurements --------------------
+
+def infection_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive results grouped into episodes per patient; a pause of over 90 days starts a new one."""
+    return infections.infection_episodes(_t(spark, tables_dir, "exames"))
+
+
+def survival_after_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of positive patients still alive by days since their first positive result (Kaplan-Meier)."""
+    return infections.survival_after_positive(_t(spark, tables_dir, "exames"), _t(spark, tables_dir, "desfechos"))
+
+
+def serology_after_pcr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often serology confirms a PCR-proven infection, by whole weeks since the PCR."""
+    return infections.serology_after_pcr(_t(spark, tables_dir, "exames"))
+
+
+def daily_inpatient_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inpatients present, admitted and discharged per hospital on every day."""
+    return wards.daily_inpatient_census(_t(spark, tables_dir, "desfechos"))
+
+
+def hospital_onset_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose first positive result came 14 days or more into an inpatient stay."""
+    return wards.hospital_onset_cases(_t(spark, tables_dir, "exames"), _t(spark, tables_dir, "desfechos"))
+
+
+def readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of discharged inpatients back within 30 days, per month and COVID status."""
+    return wards.readmissions(_t(spark, tables_dir, "desfechos"), _t(spark, tables_dir, "exames"))
+
+
+def positives_after_vaccination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every positive result of a vaccinated patient with the last dose before it and the days since."""
+    return vaccination.positives_after_vaccination(_t(spark, tables_dir, "exames"),
+                                                   _t(spark, tables_dir, "vacinacaocovid_datada"))
+
+
+def incidence_by_vaccination_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly rate of first infections among vaccinated and unvaccinated patients."""
+    return vaccination.incidence_by_vaccination_status(_t(spark, tables_dir, "exames"), _t(spark, tables_dir, "pacientes"),
+                                                       _t(spark, tables_dir, "vacinacaocovid_datada"))
+
+
+def results_against_reference_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric results below, within or above the reference range recorded with them."""
+    return measurements.results_against_reference_range(_t(spark, tables_dir, "exames"))
+
+
+def analyte_levels_by_covid_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured level of every analyte for patients who ever tested positive and for all others."""
+    return measurements.analyte_levels_by_covid_status(_t(spark, tables_dir, "exames"))
+
+
 def audit_log_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The access log with its fixed-width padding removed, in id order."""
     return A.audit_log_read(_t(spark, tables_dir, "logacesso"))

@@ -5,109 +5,66 @@ keys (the shared patient id for outside samples carries a large share of all
 rows), and a join that keeps the rows of that key, such as the fan-out of exams
 over a patient's outcomes, would then run in one task.
 
-``salted_join`` splits hot keys: rows of a hot key on the large side get a salt
-in ``[0, b)`` from a hash of their own columns (deterministic, so a recomputed task
-gets the same salts); rows of that key on the other side are copied once per salt.
-The join runs on (key, salt), which keeps inner, left, semi and anti join results
-exactly as without salting.  Cold keys keep salt 0 and are not copied.
-
-Hot keys are those holding more than ``fraction`` of the large side's rows (and more
-than ``min_rows``), counted exactly with a map-side combined aggregate.  At most
-``1 / fraction`` keys qualify, which bounds the list of hot keys that the plan
-carries as literals.  Each hot key gets its own number of salts ``b``, enough for
-about ``rows_per_bucket`` of its rows per task (at least 2, at most ``max_buckets``),
-so a key holding a third of a very large table is split over as many tasks as it
-needs rather than a fixed few.
+One rule serves tables of every size: a key is split into its number of rows
+divided by the rows one task should take.  Rows of a split key get a part number
+from a hash of their own columns (deterministic, so a recomputed task gives the
+same parts), and the other side's rows of that key are copied once per part.  The
+join runs on (key, part), which keeps inner, left, semi and anti results as they
+are.  Rows with a NULL key match nothing and are spread by their hash.
+
+The keys to split are counted exactly, by a map-side combined aggregate, and
+broadcast: they number at most the large side's rows divided by ``rows_per_task``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_sal"
-
-
-class HotKey(NamedTuple):
-    """One hot key: its values (in key order) and its exact row count."""
-
-    values: tuple
-    rows: int
+from sentinela.operators.constraints import any_null
 
+SALT = "_sal"
+PARTS = "_partes"
+ROWS_PER_TASK = 1_000_000
 
-def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float = 0.01, min_rows: int = 1_000_000
-             ) -> list[HotKey]:
-    """Key values holding more than ``fraction`` of the rows and more than ``min_rows`` rows.
 
-    Counted exactly by a map-side combined aggregate; at most ``1 / fraction`` values
-    qualify, so the list brought to the driver has a fixed bound.
-    """
+def split_keys(big: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys with more rows than one task should take, each with its number of parts."""
     keys = list(keys)
-    counts = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).groupBy(*keys).count()
-    total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
-    threshold = max(min_rows, int(total * fraction))
-    return [HotKey(tuple(r[k] for k in keys), r["count"])
-            for r in counts.where(F.col("count") > threshold).collect()]
-
-
-def bucket_count(key: HotKey, rows_per_bucket: int, max_buckets: int) -> int:
-    """Salts for one hot key: about ``rows_per_bucket`` of its rows each, between 2 and ``max_buckets``."""
-    return max(2, min(max_buckets, -(-key.rows // max(1, rows_per_bucket))))
-
-
-def _matches(keys: Sequence[str], values: tuple) -> Column:
-    term = None
-    for k, v in zip(keys, values):
-        eq = F.col(k) == F.lit(v)
-        term = eq if term is None else term & eq
-    return term
+    return (big.where(~any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_linhas"))
+            .where(F.col("_linhas") > rows_per_task)
+            .select(*keys, F.ceil(F.col("_linhas") / F.lit(rows_per_task)).cast("long").alias(PARTS)))
 
 
-def _per_hot_key(keys: Sequence[str], hot: list[HotKey], rows_per_bucket: int, max_buckets: int,
-                 value, otherwise: Column) -> Column:
-    """``CASE WHEN <key is hot key i> THEN value(b_i) ... ELSE otherwise``; a NULL key is never hot."""
-    expr = None
-    for key in hot:
-        cond, then = _matches(keys, key.values), value(bucket_count(key, rows_per_bucket, max_buckets))
-        expr = F.when(cond, then) if expr is None else expr.when(cond, then)
-    return otherwise if expr is None else expr.otherwise(otherwise)
+def _with_parts(df: DataFrame, keys: Sequence[str], split: DataFrame) -> DataFrame:
+    return df.join(F.broadcast(split), list(keys), "left")
 
 
-def salt_large_side(big: DataFrame, keys: Sequence[str], hot: list[HotKey],
-                    rows_per_bucket: int = 1_000_000, max_buckets: int = 1 << 15) -> DataFrame:
-    """Add the salt column: a hash bucket of the row for hot keys, 0 otherwise."""
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salt = _per_hot_key(keys, hot, rows_per_bucket, max_buckets,
-                        lambda b: F.pmod(row_hash, F.lit(b)), F.lit(0).cast("long"))
-    return big.withColumn(SALT, salt)
+def spread_rows(big: DataFrame, keys: Sequence[str], split: DataFrame) -> DataFrame:
+    """Give every row of the large side the part of its key that it belongs to."""
+    row = F.xxhash64(*[F.col(c) for c in big.columns])
+    part = F.when(any_null(keys), row).otherwise(F.pmod(row, F.coalesce(F.col(PARTS), F.lit(1))))
+    return _with_parts(big, keys, split).withColumn(SALT, part).drop(PARTS)
 
 
-def copy_per_salt(other: DataFrame, keys: Sequence[str], hot: list[HotKey],
-                  rows_per_bucket: int = 1_000_000, max_buckets: int = 1 << 15) -> DataFrame:
-    """Add the salt column: one copy per salt of the key for hot keys, salt 0 otherwise."""
-    copies = _per_hot_key(keys, hot, rows_per_bucket, max_buckets,
-                          lambda b: F.sequence(F.lit(0).cast("long"), F.lit(b - 1).cast("long")),
-                          F.array(F.lit(0).cast("long")))
-    return other.withColumn(SALT, F.explode(copies))
+def copy_to_parts(other: DataFrame, keys: Sequence[str], split: DataFrame) -> DataFrame:
+    """Copy every row of the other side once per part of its key."""
+    parts = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(PARTS), F.lit(1)) - 1)
+    return _with_parts(other, keys, split).withColumn(SALT, F.explode(parts)).drop(PARTS)
 
 
 def salted_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner",
-                max_buckets: int = 1 << 15, fraction: float = 0.01, min_rows: int = 1_000_000,
-                rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """``big.join(other, keys, how)`` with each hot key of ``big`` spread over as many tasks as its rows need.
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``big.join(other, keys, how)`` with no more than about ``rows_per_task`` rows of a key in one task.
 
     ``how`` is one of inner, left, left_semi, left_anti: the large side must be the
-    preserved side.  With no hot key this is the plain join.
+    preserved side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
     keys = list(keys)
-    hot = hot_keys(big, keys, fraction, min_rows)
-    if not hot:
-        return big.join(other, keys, how)
-    joined = (salt_large_side(big, keys, hot, rows_per_bucket, max_buckets)
-              .join(copy_per_salt(other, keys, hot, rows_per_bucket, max_buckets), keys + [SALT], how))
-    return joined.drop(SALT)
+    split = split_keys(big, keys, rows_per_task)
+    return (spread_rows(big, keys, split)
+            .join(copy_to_parts(other, keys, split), keys + [SALT], how).drop(SALT))

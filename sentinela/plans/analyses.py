@@ -16,7 +16,6 @@ registered under their own names; tests compare the two.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +26,11 @@ from sentinela.functions.rules import (
     month_start, rtrim_blanks, week_start,
 )
 from sentinela.operators.ordered import last_set_before
-from sentinela.operators.skew import SALT, copy_per_salt, hot_keys, salt_large_side, salted_join
+from sentinela.operators.skew import ROWS_PER_TASK, SALT, copy_to_parts, salted_join, split_keys, spread_rows
 
 DEFAULT_NAMES = (PCR_EXAM, SEROLOGY_EXAM)
 
 
-@dataclass(frozen=True)
-class SkewPolicy:
-    """When a join key counts as hot (share of rows and a floor) and how its rows are split.
-
-    A hot key is split into tasks of about ``rows_per_bucket`` of its rows, at most ``buckets`` tasks.
-    """
-
-    fraction: float = 0.01
-    min_rows: int = 1_000_000
-    buckets: int = 1 << 15
-    rows_per_bucket: int = 1_000_000
-
 # SQL fragments for the DuckDB statements: the same rules as sentinela.functions.rules.
 _POS = ("(upper({r}) LIKE '%POSITIVO%' OR upper({r}) LIKE 'DETECTADO%' OR upper({r}) LIKE 'REAGENTE%' "
         "OR upper({r}) LIKE 'AMOSTRA REAGENTE%') AND upper({r}) NOT LIKE "
@@ -79,27 +66,22 @@ INPATIENT_COLUMNS = [
 
 
 def inpatient_records(exams: DataFrame, patients: DataFrame, outcomes: DataFrame,
-                      origin: str = INPATIENT_ORIGIN, skew: SkewPolicy | None = None) -> DataFrame:
+                      origin: str = INPATIENT_ORIGIN, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Ward exams with their patient and every outcome of that patient (no limit).
 
     The join is on the patient, not the visit, so a patient's exams fan out over all of
-    the patient's outcomes; the output is a multiset.  A patient holding a large share
-    of the ward exams is salted: its exams are spread over several tasks and its patient
-    and outcome rows are copied to each (see ``sentinela.operators.skew``).
+    the patient's outcomes; the output is a multiset.  The exams of a patient with more
+    than ``rows_per_task`` of them are spread over several tasks, and the patient and
+    outcome rows are copied to each (see ``sentinela.operators.skew``).
     """
-    skew = skew or SkewPolicy()
     out_side = outcomes.withColumnsRenamed(
         {"id_atendimento": "id_atendimento_desfecho", "id_hospital": "id_hospital_desfecho"})
     exam_side = _exam_side(exams, origin)
     keys = ["id_paciente"]
-    hot = hot_keys(exam_side, keys, skew.fraction, skew.min_rows)
-    if not hot:
-        joined = (exam_side.join(_patient_side(patients), keys, "inner").join(out_side, keys, "inner"))
-        return joined.select(*INPATIENT_COLUMNS)
-    split = (skew.rows_per_bucket, skew.buckets)
-    joined = (salt_large_side(exam_side, keys, hot, *split)
-              .join(copy_per_salt(_patient_side(patients), keys, hot, *split), keys + [SALT], "inner")
-              .join(copy_per_salt(out_side, keys, hot, *split), keys + [SALT], "inner"))
+    split = split_keys(exam_side, keys, rows_per_task)
+    joined = (spread_rows(exam_side, keys, split)
+              .join(copy_to_parts(_patient_side(patients), keys, split), keys + [SALT], "inner")
+              .join(copy_to_parts(out_side, keys, split), keys + [SALT], "inner"))
     return joined.select(*INPATIENT_COLUMNS)
 
 
@@ -110,13 +92,22 @@ INPATIENT_ORDER = [
 
 
 def inpatient_records_top(exams: DataFrame, patients: DataFrame, outcomes: DataFrame,
-                          origin: str = INPATIENT_ORIGIN, limit: int = 20,
-                          skew: SkewPolicy | None = None) -> DataFrame:
+                          origin: str = INPATIENT_ORIGIN, limit: int = 20) -> DataFrame:
     """The first ``limit`` inpatient records in a stated order (as the frequent query shows it).
 
-    Planned as a top-k (``TakeOrderedAndProject``): each task keeps its best ``limit`` rows.
+    Every exam with a patient and an outcome gives at least one record, so the ``limit``
+    smallest such exam ids hold the answer.  Only those exams are joined; the fan-out of
+    all the others is never built.
     """
-    rows = inpatient_records(exams, patients, outcomes, origin, skew)
+    known = (exams.where(F.col("de_origem") == F.lit(origin)).select("id_exame", "id_paciente")
+             .join(patients.select("id_paciente"), "id_paciente", "left_semi")
+             .join(outcomes.select("id_paciente"), "id_paciente", "left_semi"))
+    first = known.select("id_exame").distinct().orderBy("id_exame").limit(limit)
+    few = _exam_side(exams, origin).join(F.broadcast(first), "id_exame", "left_semi")
+    out_side = outcomes.withColumnsRenamed(
+        {"id_atendimento": "id_atendimento_desfecho", "id_hospital": "id_hospital_desfecho"})
+    rows = (few.join(_patient_side(patients), "id_paciente", "inner").join(out_side, "id_paciente", "inner")
+            .select(*INPATIENT_COLUMNS))
     return rows.orderBy(*[F.col(c).asc_nulls_last() for c in INPATIENT_ORDER]).limit(limit)
 
 
@@ -130,17 +121,15 @@ BY_VISIT_COLUMNS = [
 
 
 def inpatient_records_by_visit(exams: DataFrame, patients: DataFrame, outcomes: DataFrame,
-                               origin: str = INPATIENT_ORIGIN, skew: SkewPolicy | None = None) -> DataFrame:
+                               origin: str = INPATIENT_ORIGIN, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Ward exams with their patient and the outcomes of the same visit only.
 
     The patient join is salted for hot patients as in ``inpatient_records``; the outcome
     join is on the visit as well, which spreads a hot patient's rows by visit.
     """
-    skew = skew or SkewPolicy()
     ex = exams.where(F.col("de_origem") == F.lit(origin)).withColumnRenamed("id_hospital", "id_hospital_exame")
     out_side = outcomes.withColumnRenamed("id_hospital", "id_hospital_desfecho")
-    with_patient = salted_join(ex, _patient_side(patients), ["id_paciente"], "inner",
-                               skew.buckets, skew.fraction, skew.min_rows, skew.rows_per_bucket)
+    with_patient = salted_join(ex, _patient_side(patients), ["id_paciente"], "inner", rows_per_task)
     joined = with_patient.join(out_side, ["id_paciente", "id_atendimento"], "inner")
     return joined.select(*BY_VISIT_COLUMNS)
 

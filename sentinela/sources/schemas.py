@@ -42,6 +42,8 @@ DESFECHOS = _struct(
 
 VACINACAOCOVID = _struct(("id_paciente", S), ("vacina", S), ("dose", S))
 
+VACINACAOCOVID_DATADA = _struct(("id_paciente", S), ("vacina", S), ("dose", S), ("dt_aplicacao", D))
+
 CEPACOVID = _struct(("id_exame", L), ("cepa", S))
 
 LOGACESSO = _struct(
@@ -70,6 +72,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "exames": EXAMES,
     "desfechos": DESFECHOS,
     "vacinacaocovid": VACINACAOCOVID,
+    "vacinacaocovid_datada": VACINACAOCOVID_DATADA,
     "cepacovid": CEPACOVID,
     "logacesso": LOGACESSO,
     "pacientes_mudancas": PACIENTES_MUDANCAS,

@@ -36,12 +36,12 @@ def tables_dir(root: str, scale: str) -> str:
     return os.path.join(root, scale)
 
 
-def duck(tables: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every clinical table of ``tables`` registered as a view under its name."""
+def duck(tables: str, folders: bool = False) -> duckdb.DuckDBPyConnection:
+    """DuckDB with every clinical table of ``tables`` (files, or folders of files) as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in schemas.SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet{'/*.parquet' if folders else ''}')")
     return con
 
 

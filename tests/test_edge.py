@@ -223,25 +223,33 @@ def test_delete_keeps_rows_whose_predicate_is_null(spark):
 
 
 def test_salting_keeps_join_results(spark, data_root):
-    from sentinela.operators.skew import HotKey, bucket_count, hot_keys, salted_join
+    from sentinela.operators.skew import salted_join
     from sentinela.sources import tables as T
 
     where = f"{data_root}/sf0.01"
     ex, pac, des = (T.read_table(spark, where, n) for n in ("exames", "pacientes", "desfechos"))
-    assert hot_keys(ex, ["id_paciente"], fraction=0.05, min_rows=10)
-    assert [bucket_count(HotKey(("k",), n), 1000, 64) for n in (1, 1000, 1001, 10**9)] == [2, 2, 2, 64]
-    assert bucket_count(HotKey(("k",), 5000), 1000, 64) == 5
-    salted = A.SkewPolicy(fraction=0.0005, min_rows=10, buckets=7, rows_per_bucket=1)
-    plain = A.SkewPolicy(fraction=1.0, min_rows=10**12)
     for fn in (A.inpatient_records, A.inpatient_records_by_visit):
-        got, want = fn(ex, pac, des, skew=salted), fn(ex, pac, des, skew=plain)
+        got, want = fn(ex, pac, des, rows_per_task=7), fn(ex, pac, des)
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
     for how in ("inner", "left", "left_semi", "left_anti"):
-        got = salted_join(ex, pac.select("id_paciente", "ic_sexo"), ["id_paciente"], how, 5, 0.001, 10, 1)
+        got = salted_join(ex, pac.select("id_paciente", "ic_sexo"), ["id_paciente"], how, rows_per_task=5)
         want = ex.join(pac.select("id_paciente", "ic_sexo"), ["id_paciente"], how)
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_rows_of_a_hot_or_missing_key_are_spread(spark):
+    from sentinela.operators.skew import PARTS, SALT, split_keys, spread_rows
+
+    keys = F.when(F.col("id") % 3 == 0, F.lit("quente")).when(F.col("id") % 3 == 1, F.concat(F.lit("p"), F.col("id")))
+    big = spark.range(30_000).select("id", keys.alias("chave"))
+    split = split_keys(big, ["chave"], rows_per_task=500)
+    assert rows(split, "chave", PARTS) == [("quente", 20)]
+    per_task = (spread_rows(big, ["chave"], split).repartition(40, "chave", SALT)
+                .groupBy(F.spark_partition_id()).count())
+    counts = sorted(r["count"] for r in per_task.collect())
+    assert counts[-1] < 4 * counts[len(counts) // 2]
+
+
 def test_sha512_crypt_salt_hashes_and_verifies(spark):
     df = spark.createDataFrame([("segredo",)], "s string")
     row = df.select(crypt.hash_secret("s", crypt.fresh_salt(crypt.SHA512_PREFIX)).alias("h")).first()

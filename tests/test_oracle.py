@@ -7,6 +7,7 @@ import pytest
 from sentinela import jobs
 from sentinela.plans import analyses as A
 from sentinela.plans import feeds as FD
+from sentinela.plans import infections, measurements, vaccination, wards
 from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
 
@@ -48,6 +49,16 @@ CASES = [
     (jobs.positives_by_state_month, A.POSITIVES_BY_STATE_MONTH_SQL, False),
     (jobs.strain_share_by_month, A.STRAIN_SHARE_BY_MONTH_SQL, False),
     (jobs.retest_after_negative, A.RETEST_AFTER_NEGATIVE_SQL, False),
+    (jobs.infection_episodes, infections.INFECTION_EPISODES_SQL, False),
+    (jobs.survival_after_positive, infections.SURVIVAL_AFTER_POSITIVE_SQL, False),
+    (jobs.serology_after_pcr, infections.SEROLOGY_AFTER_PCR_SQL, False),
+    (jobs.daily_inpatient_census, wards.DAILY_INPATIENT_CENSUS_SQL, False),
+    (jobs.hospital_onset_cases, wards.HOSPITAL_ONSET_CASES_SQL, False),
+    (jobs.readmissions, wards.READMISSIONS_SQL, False),
+    (jobs.positives_after_vaccination, vaccination.POSITIVES_AFTER_VACCINATION_SQL, False),
+    (jobs.incidence_by_vaccination_status, vaccination.INCIDENCE_BY_VACCINATION_STATUS_SQL, False),
+    (jobs.results_against_reference_range, measurements.RESULTS_AGAINST_REFERENCE_RANGE_SQL, False),
+    (jobs.analyte_levels_by_covid_status, measurements.ANALYTE_LEVELS_BY_COVID_STATUS_SQL, False),
     (jobs.covid_exam_subset, A.COVID_EXAM_SUBSET_SQL, False),
     (jobs.inpatient_records_from_layout, A.INPATIENT_RECORDS_SQL, False),
     (jobs.positives_by_age_from_layout, A.POSITIVES_BY_AGE_SQL, False),
