@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentinela.operators.skew import salted_join
+
 
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
@@ -26,3 +28,9 @@ def fold_of(key: Column, folds: int) -> Column:
 def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """Mark a table of short rows for broadcasting if it has at most ``most_rows``; else leave the join to Spark."""
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
+
+
+def join_evenly(big: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join so that no key of ``big`` brings more rows to a task than an even share; ``big`` should be a stored table."""
+    tasks = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_join(big, other, keys, how, rows_per_task=big.count() // tasks + 1)

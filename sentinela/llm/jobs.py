@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import bpe, language_model, leaks, main_text, neardup, secret_scan, token_counts, top_vectors, toxicity, urls
+from sentinela.llm import bpe, language_model, leaks, main_text, neardup, secret_scan, simhash, token_counts, top_vectors, toxicity, urls, whitening
 from sentinela.llm.columns import fold_of, sha256_of
 from sentinela.sources.tables import table_path
 
@@ -96,3 +96,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokens_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BPE tokens of every line of every document; a document's lines add up to its tokens."""
     return token_counts.count(_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the 16 directions of largest variance, scaled so that each varies by one."""
+    vectors = _table(spark, tables_dir, "embeddings", "vec_id", "embedding").select(
+        "vec_id", whitening.whole_numbers(F.col("embedding")).alias("vector"))
+    model = whitening.fit(vectors, components=16)
+    explained = F.array(*(F.lit(float(x)) for x in model.explained)) if len(model.explained) else F.array().cast("array<double>")
+    return (whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened", explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by SimHash fingerprints of three-word shingles that differ in at most 3 bits."""
+    groups = simhash.group(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
