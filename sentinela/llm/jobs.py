@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import bpe, language_model, leaks, main_text, neardup, secret_scan, simhash, token_counts, top_vectors, toxicity, urls, whitening
+from sentinela.llm import bpe, language_model, leaks, main_text, neardup, phrases, secret_scan, simhash, token_counts, top_vectors, toxicity, urls, whitening
 from sentinela.llm.columns import fold_of, sha256_of
 from sentinela.sources.tables import table_path
 
@@ -113,3 +113,9 @@ def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by SimHash fingerprints of three-word shingles that differ in at most 3 bits."""
     groups = simhash.group(_table(spark, tables_dir, "documents", "doc_id", "text"))
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language, among phrases of two to five words."""
+    found = phrases.strongest(phrases.collocations(_table(spark, tables_dir, "documents", "lang", "text")), 2000)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
