@@ -9,10 +9,12 @@ return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sentinela.operators.audit import AccessLog
 from sentinela.plans import analyses as A
 from sentinela.plans import feeds as FD
-from sentinela.plans import infections, measurements, vaccination, wards
+from sentinela.plans import infections, measurements, mutations, vaccination, wards
 from sentinela.plans import layout as L
 from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
@@ -24,6 +26,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, name)
 
 
+def _log(spark: SparkSession, tables_dir: str, run: str) -> AccessLog:
+    """A log that goes on from the given one, whose folder is only read."""
+    return AccessLog.start(_t(spark, tables_dir, "logacesso"), f"{run}/logacesso")
+
+
 # --- inpatient records -----------------------------------------------------
 
 def inpatient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,22 +398,29 @@ def patient_insert_with_password(spark: SparkSession, tables_dir: str) -> DataFr
     run = tables.new_run_dir(spark, "patient_insert_with_password")
     return P.insert_patients_with_password(spark, _t(spark, tables_dir, "pacientes"),
                                            _t(spark, tables_dir, "pacientes_mudancas"),
-                                           _t(spark, tables_dir, "logacesso"), run)
+                                           _log(spark, tables_dir, run), run)
 
 
 # --- change feeds ----------------------------------------------------------
 
 def _apply_patients(spark: SparkSession, tables_dir: str, job: str) -> FD.AppliedBatch:
-    return FD.apply_patient_changes(spark, _t(spark, tables_dir, "pacientes"),
-                                    _t(spark, tables_dir, "pacientes_mudancas"),
-                                    _t(spark, tables_dir, "vacinacaocovid"), _t(spark, tables_dir, "logacesso"),
-                                    tables.new_run_dir(spark, job))
+    run = tables.new_run_dir(spark, job)
+    return FD.apply_patient_changes(spark, _t(spark, tables_dir, "pacientes"), _t(spark, tables_dir, "pacientes_mudancas"),
+                                    _t(spark, tables_dir, "vacinacaocovid"), _log(spark, tables_dir, run), run)
 
 
 def _apply_exams(spark: SparkSession, tables_dir: str, job: str) -> FD.AppliedBatch:
+    run = tables.new_run_dir(spark, job)
     return FD.apply_exam_changes(spark, _t(spark, tables_dir, "exames"), _t(spark, tables_dir, "exames_mudancas"),
-                                 _t(spark, tables_dir, "cepacovid"), _t(spark, tables_dir, "logacesso"),
-                                 tables.new_run_dir(spark, job))
+                                 _t(spark, tables_dir, "cepacovid"), _log(spark, tables_dir, run), run)
+
+
+def _patient_verdicts(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    return FD.patient_event_verdicts(spark, _t(spark, tables_dir, "pacientes"), _t(spark, tables_dir, "pacientes_mudancas"), run)[0]
+
+
+def _exam_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FD.exam_event_verdicts(_t(spark, tables_dir, "exames"), _t(spark, tables_dir, "exames_mudancas"))
 
 
 def patient_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,8 +429,9 @@ def patient_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patient_change_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The patient feed events refused, each with its first reason."""
-    return _apply_patients(spark, tables_dir, "patient_change_validation").refused
+    """The patient feed events refused, each with its first reason; no table is changed."""
+    verdicts = _patient_verdicts(spark, tables_dir, tables.new_run_dir(spark, "patient_change_validation"))
+    return verdicts.where(~F.col("aceito")).select("nr_evento", "motivo")
 
 
 def patient_changes_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +441,9 @@ def patient_changes_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def vaccination_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vaccination rows after accepted patient deletions and re-keys."""
-    return _apply_patients(spark, tables_dir, "vaccination_cascade").child
+    run = tables.new_run_dir(spark, "vaccination_cascade")
+    verdicts = tables.write_snapshot(_patient_verdicts(spark, tables_dir, run), f"{run}/eventos")
+    return FD.vaccinations_after_patient_changes(_t(spark, tables_dir, "vacinacaocovid"), verdicts, run)
 
 
 def exam_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,8 +452,8 @@ def exam_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exam_change_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lab-result feed events refused, each with its first reason."""
-    return _apply_exams(spark, tables_dir, "exam_change_validation").refused
+    """The lab-result feed events refused, each with its first reason; no table is changed."""
+    return FD.exam_change_refusals(_exam_verdicts(spark, tables_dir))
 
 
 def exam_changes_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,7 +463,41 @@ def exam_changes_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strain_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strain rows left after accepted exam deletions."""
-    return _apply_exams(spark, tables_dir, "strain_cascade").child
+    return FD.strains_after_exam_changes(_t(spark, tables_dir, "cepacovid"), _exam_verdicts(spark, tables_dir))
+
+
+# --- changes over several tables ---------------------------------------------
+
+def outcome_repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete exact repeats from the visit outcomes; returns the log of the deletion."""
+    run = tables.new_run_dir(spark, "outcome_repeats_removed")
+    return mutations.remove_repeated_outcomes(_t(spark, tables_dir, "desfechos"), _log(spark, tables_dir, run), run)
+
+
+def patient_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the patients that the feed asks to delete from all tables; returns the rows removed per patient."""
+    run = tables.new_run_dir(spark, "patient_erasure")
+    names = ("pacientes_mudancas", "pacientes", "exames", "desfechos", "vacinacaocovid", "cepacovid")
+    return mutations.erase_patients(*(_t(spark, tables_dir, n) for n in names), _log(spark, tables_dir, run), run)
+
+
+def patient_history_rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry patients' changed ids over to their exams and outcomes; returns the ids that changed."""
+    run = tables.new_run_dir(spark, "patient_history_rekey")
+    names = ("pacientes_mudancas", "pacientes", "exames", "desfechos")
+    return mutations.rekey_histories(spark, *(_t(spark, tables_dir, n) for n in names), _log(spark, tables_dir, run), run)
+
+
+def audited_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change exams, patients and outcomes as three logged batches; returns the whole access log."""
+    run = tables.new_run_dir(spark, "audited_mutations")
+    names = ("exames_mudancas", "pacientes_mudancas", "exames", "pacientes", "desfechos", "vacinacaocovid", "cepacovid")
+    return mutations.audited_mutations(spark, *(_t(spark, tables_dir, n) for n in names), _log(spark, tables_dir, run), run)
+
+
+def access_log_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access-log rows that break the log's declared rules, each with the rule."""
+    return mutations.access_log_violations(_t(spark, tables_dir, "logacesso"))
 
 
 # --- flag layout -----------------------------------------------------------

@@ -131,12 +131,6 @@ def strains_after_exam_changes(strains: DataFrame, verdicts: DataFrame) -> DataF
     return strains.join(deleted_exam_ids(verdicts), "id_exame", "left_anti").select(*strains.columns)
 
 
-def change_log_rows(verdicts: DataFrame, table: str, log: DataFrame, actor: str | None,
-                    at: dt.datetime) -> DataFrame:
-    """One access-log row per accepted event, its operation as ``operacao``."""
-    return audit.audit_rows(verdicts.where("aceito"), table, F.col("op"), actor, at, audit.last_log_id(log))
-
-
 @dataclass
 class AppliedBatch:
     """Paths and tables written by one applied feed batch."""
@@ -149,16 +143,16 @@ class AppliedBatch:
 
 
 def apply_exam_changes(spark: SparkSession, exams: DataFrame, feed: DataFrame, strains: DataFrame,
-                       log: DataFrame, batch_dir: str, actor: str | None = None,
+                       log: audit.AccessLog, batch_dir: str, actor: str | None = None,
                        at: dt.datetime | None = None) -> AppliedBatch:
-    """Apply the lab-result feed: new exams snapshot, refusals, log rows and strain cascade."""
+    """Apply the lab-result feed: new exams snapshot, refusals, rows appended to the log, and strain cascade."""
     at = at or audit.batch_timestamp(spark)
     verdicts = tables.write_snapshot(exam_event_verdicts(exams, feed), f"{batch_dir}/eventos")
     return AppliedBatch(
         batch_dir,
         tables.write_snapshot(exams_after_changes(exams, verdicts), f"{batch_dir}/exames"),
         tables.write_snapshot(exam_change_refusals(verdicts), f"{batch_dir}/recusados"),
-        tables.write_snapshot(change_log_rows(verdicts, "exames", log, actor, at), f"{batch_dir}/logacesso"),
+        log.append_events(verdicts.where("aceito"), "exames", F.col("op"), actor, at),
         tables.write_snapshot(strains_after_exam_changes(strains, verdicts), f"{batch_dir}/cepacovid"),
     )
 
@@ -340,50 +334,53 @@ def patients_after_changes(spark: SparkSession, patients: DataFrame, verdicts: D
     return untouched.select(*columns).unionByName(rebuilt.select(*columns))
 
 
-def vaccinations_after_patient_changes(vaccinations: DataFrame, verdicts: DataFrame, work: str) -> DataFrame:
-    """Vaccination rows after ON DELETE / ON UPDATE CASCADE from the accepted patient events.
+def follow_ids(ids: DataFrame, verdicts: DataFrame, deletions: bool, work: str) -> DataFrame:
+    """Where each patient id ends after the accepted re-keys: (id_paciente, final, passos, removido).
 
-    Each distinct vaccination id follows the accepted DELETEs and re-keys of its key in
-    event order: a DELETE removes its rows, a re-key moves them to the new key, where the
-    walk continues with that key's later events.
+    Each id follows the re-keys of its key in event order: a re-key moves it to the new key, where the walk
+    continues with that key's later events.  With ``deletions``, an accepted DELETE on the way ends the walk and
+    marks the id as removed; otherwise deletions are passed over.  ``passos`` counts the changes of id.
     """
-    moves = (verdicts.where(F.col("aceito") & ((F.col("op") == DELETE) | F.col("_rekey")))
-             .select(F.col("id_paciente").alias("_atual"), F.col("id_paciente_novo").alias("_novo"),
-                     F.col("op").alias("_op"), _ordering().alias("_quando")))
-    ids = (vaccinations.where(F.col("id_paciente").isNotNull()).select("id_paciente").distinct()
-           .join(moves.select(F.col("_atual").alias("id_paciente")).distinct(), "id_paciente", "left_semi"))
-    walk = ids.select("id_paciente", F.col("id_paciente").alias("_atual"),
-                      F.lit(None).cast(moves.schema["_quando"].dataType).alias("_desde"),
-                      F.lit(False).alias("_removido"))
+    relevant = F.col("_rekey") | (F.col("op") == DELETE) if deletions else F.col("_rekey")
+    moves = (verdicts.where(F.col("aceito") & relevant)
+             .select(F.col("id_paciente").alias("final"), F.col("id_paciente_novo").alias("_novo"),
+                     (F.col("op") == DELETE).alias("_apaga"), _ordering().alias("_quando")))
+    touched = ids.where(F.col("id_paciente").isNotNull()).select("id_paciente").distinct().join(
+        moves.select(F.col("final").alias("id_paciente")).distinct(), "id_paciente", "left_semi")
+    walk = touched.select("id_paciente", F.col("id_paciente").alias("final"),
+                          F.lit(None).cast(moves.schema["_quando"].dataType).alias("_desde"),
+                          F.lit(0).cast("long").alias("passos"), F.lit(False).alias("removido"))
     rounds = 0
     while True:
         rounds += 1
-        active = walk.where(~F.col("_removido"))
-        nxt = (active.join(moves, "_atual", "inner")
+        nxt = (walk.where(~F.col("removido")).join(moves, "final", "inner")
                .where(F.col("_desde").isNull() | (F.col("_quando") > F.col("_desde")))
                .groupBy("id_paciente")
-               .agg(F.min_by(F.struct("_op", "_novo", "_quando"), F.col("_quando")).alias("_passo")))
+               .agg(F.min_by(F.struct("_apaga", "_novo", "_quando"), F.col("_quando")).alias("_passo")))
+        moved = F.coalesce(~F.col("_passo._apaga"), F.lit(False))
         stepped = (walk.join(nxt, "id_paciente", "left")
-                   .select("id_paciente",
-                           F.when(F.col("_passo").isNull() | (F.col("_passo._op") == DELETE), F.col("_atual"))
-                            .otherwise(F.col("_passo._novo")).alias("_atual"),
+                   .select("id_paciente", F.when(moved, F.col("_passo._novo")).otherwise(F.col("final")).alias("final"),
                            F.coalesce(F.col("_passo._quando"), F.col("_desde")).alias("_desde"),
-                           (F.col("_removido") | F.coalesce(F.col("_passo._op") == DELETE, F.lit(False)))
-                           .alias("_removido"),
-                           F.col("_passo").isNotNull().alias("_andou")))
-        stepped = tables.write_snapshot(stepped, f"{work}/vacinas_{rounds}")
+                           (F.col("passos") + moved.cast("long")).alias("passos"),
+                           (F.col("removido") | F.coalesce(F.col("_passo._apaga"), F.lit(False))).alias("removido"),
+                           moved.alias("_andou")))
+        stepped = tables.write_snapshot(stepped, f"{work}/ids_{rounds}")
         walk = stepped.drop("_andou")
-        if stepped.where("_andou AND NOT _removido").limit(1).count() == 0:
-            break
-    mapped = vaccinations.join(walk, "id_paciente", "left")
-    return (mapped.where(~F.coalesce(F.col("_removido"), F.lit(False)))
-            .select(F.coalesce(F.col("_atual"), F.col("id_paciente")).alias("id_paciente"), "vacina", "dose"))
+        if stepped.where("_andou").isEmpty():
+            return walk.drop("_desde")
+
+
+def vaccinations_after_patient_changes(vaccinations: DataFrame, verdicts: DataFrame, work: str) -> DataFrame:
+    """Vaccination rows after ON DELETE / ON UPDATE CASCADE from the accepted patient events."""
+    mapped = vaccinations.join(follow_ids(vaccinations, verdicts, True, work), "id_paciente", "left")
+    return (mapped.where(~F.coalesce(F.col("removido"), F.lit(False)))
+            .select(F.coalesce(F.col("final"), F.col("id_paciente")).alias("id_paciente"), "vacina", "dose"))
 
 
 def apply_patient_changes(spark: SparkSession, patients: DataFrame, feed: DataFrame, vaccinations: DataFrame,
-                          log: DataFrame, batch_dir: str, actor: str | None = None,
+                          log: audit.AccessLog, batch_dir: str, actor: str | None = None,
                           at: dt.datetime | None = None) -> AppliedBatch:
-    """Apply the patient feed: new patients snapshot, refusals, log rows and vaccination cascade."""
+    """Apply the patient feed: new patients snapshot, refusals, rows appended to the log, and vaccination cascade."""
     at = at or audit.batch_timestamp(spark)
     work = f"{batch_dir}/_trabalho"
     verdicts, scanned = patient_event_verdicts(spark, patients, feed, work)
@@ -394,7 +391,7 @@ def apply_patient_changes(spark: SparkSession, patients: DataFrame, feed: DataFr
                               f"{batch_dir}/pacientes"),
         tables.write_snapshot(verdicts.where(~F.col("aceito")).select("nr_evento", "motivo"),
                               f"{batch_dir}/recusados"),
-        tables.write_snapshot(change_log_rows(verdicts, "pacientes", log, actor, at), f"{batch_dir}/logacesso"),
+        log.append_events(verdicts.where("aceito"), "pacientes", F.col("op"), actor, at),
         tables.write_snapshot(vaccinations_after_patient_changes(vaccinations, verdicts, work),
                               f"{batch_dir}/vacinacaocovid"),
     )

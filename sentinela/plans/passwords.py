@@ -120,15 +120,16 @@ def rehearse_backfill(spark: SparkSession, patients: DataFrame, run_dir: str, ro
     return result
 
 
-def insert_patients_with_password(spark: SparkSession, patients: DataFrame, feed: DataFrame, log: DataFrame,
+def insert_patients_with_password(spark: SparkSession, patients: DataFrame, feed: DataFrame, log: audit.AccessLog,
                                   batch_dir: str, actor: str | None = None,
                                   at: dt.datetime | None = None) -> DataFrame:
     """The insert trigger over a feed: hash on insert, store, and log every inserted row.
 
     INSERT events, one per event number, are taken in (event time, number) order; the
     first event for an id absent from the table is accepted, later ones and known ids
-    are refused.  The snapshot (old rows plus inserted rows), the refused events and the
-    log rows are written under one batch folder; the inserted rows are returned.
+    are refused.  The snapshot (old rows plus inserted rows) and the refused events are
+    written under one batch folder, the log grows by one row per inserted row, and the
+    inserted rows are returned.
     """
     at = at or audit.batch_timestamp(spark)
     events = (feed.where(normalized_operation() == F.lit("INSERT"))
@@ -156,6 +157,5 @@ def insert_patients_with_password(spark: SparkSession, patients: DataFrame, feed
     tables.write_snapshot(refused, f"{batch_dir}/recusados")
     tables.write_snapshot(patients.select(*schemas.PACIENTES.fieldNames()).unionByName(inserted),
                           f"{batch_dir}/pacientes")
-    tables.write_snapshot(audit.audit_rows(inserted, "pacientes", "INSERT", actor, at, audit.last_log_id(log)),
-                          f"{batch_dir}/logacesso")
+    log.append([("pacientes", "INSERT", inserted.count())], actor, at)
     return inserted

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sentinela.functions import crypt
+from sentinela.operators.audit import AccessLog
 from sentinela.plans import feeds
 from sentinela.sources import schemas, tables
 
@@ -71,7 +72,8 @@ def replay_exams(where):
     return table, refused, accepted_ops, kept_strains
 
 
-def replay_patients(where):
+def replay_patients(where, follow=None):
+    """State after the feed; ``follow`` maps ids to [current id, changes] and is kept up to date."""
     table = {r["id_paciente"]: dict(r) for r in _rows(where, "pacientes")}
     vacc = [dict(v) for v in _rows(where, "vacinacaocovid")]
     refused, accepted_ops = {}, []
@@ -102,6 +104,9 @@ def replay_patients(where):
                     for v in vacc:
                         if v["id_paciente"] == k:
                             v["id_paciente"] = n
+                    for now in (follow or {}).values():
+                        if now[0] == k:
+                            now[:] = [n, now[1] + 1]
                 else:
                     table[k] = row
     return table, refused, accepted_ops, vacc
@@ -122,7 +127,8 @@ def test_exam_feed_matches_replay(spark, data_root, scale, tmp_path):
     where = tables_dir(data_root, scale)
     t = lambda n: tables.read_table(spark, where, n)
     at = dt.datetime(2021, 10, 1, 12, 0, 0)
-    out = feeds.apply_exam_changes(spark, t("exames"), t("exames_mudancas"), t("cepacovid"), t("logacesso"),
+    out = feeds.apply_exam_changes(spark, t("exames"), t("exames_mudancas"), t("cepacovid"),
+                                   AccessLog.start(t("logacesso"), str(tmp_path / "log")),
                                    str(tmp_path / "lote"), actor="carga", at=at)
     table, refused, ops, strains = replay_exams(where)
 
@@ -147,7 +153,7 @@ def test_patient_feed_matches_replay(spark, data_root, scale, tmp_path):
     where = tables_dir(data_root, scale)
     t = lambda n: tables.read_table(spark, where, n)
     out = feeds.apply_patient_changes(spark, t("pacientes"), t("pacientes_mudancas"), t("vacinacaocovid"),
-                                      t("logacesso"), str(tmp_path / "lote"), actor="carga")
+                                      AccessLog.start(t("logacesso"), str(tmp_path / "log")), str(tmp_path / "lote"), actor="carga")
     table, refused, ops, vacc = replay_patients(where)
 
     got = {r["id_paciente"]: r.asDict() for r in out.table.collect()}
@@ -172,7 +178,7 @@ def test_inserted_hash_verifies_against_insert_secret(spark, data_root, tmp_path
     where = tables_dir(data_root, "sf0.01")
     t = lambda n: tables.read_table(spark, where, n)
     out = feeds.apply_patient_changes(spark, t("pacientes"), t("pacientes_mudancas"), t("vacinacaocovid"),
-                                      t("logacesso"), str(tmp_path / "lote"))
+                                      AccessLog.start(t("logacesso"), str(tmp_path / "log")), str(tmp_path / "lote"))
     table, _, _, _ = replay_patients(where)
     secrets = [(k, "".join(str(x) for x in row["senha"][1:] if x is not None))
                for k, row in table.items() if isinstance(row["senha"], tuple)]
@@ -205,7 +211,7 @@ def test_rekey_chains_and_cascade(spark, tmp_path):
     vacc = spark.createDataFrame([("a", "v1", "1"), ("a", "v1", "1"), ("b", "v2", "1"), ("x", "v3", "2"),
                                   (None, "v4", "1")], schemas.VACINACAOCOVID)
     log = spark.createDataFrame([(10, "u", dt.datetime(2021, 1, 1), "INSERT", "pacientes")], schemas.LOGACESSO)
-    out = feeds.apply_patient_changes(spark, patients, feed, vacc, log, str(tmp_path / "lote"), actor="t")
+    out = feeds.apply_patient_changes(spark, patients, feed, vacc, AccessLog.start(log, str(tmp_path / "log")), str(tmp_path / "lote"), actor="t")
     got = {r["id_paciente"]: r for r in out.table.collect()}
     # a -> c -> d, then d -> b refused (b exists), b deleted, x -> b at second 5 before b's INSERT (nr 6).
     assert set(got) == {"d", "b"}

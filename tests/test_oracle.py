@@ -7,7 +7,7 @@ import pytest
 from sentinela import jobs
 from sentinela.plans import analyses as A
 from sentinela.plans import feeds as FD
-from sentinela.plans import infections, measurements, vaccination, wards
+from sentinela.plans import infections, measurements, mutations, vaccination, wards
 from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
 
@@ -59,6 +59,8 @@ CASES = [
     (jobs.incidence_by_vaccination_status, vaccination.INCIDENCE_BY_VACCINATION_STATUS_SQL, False),
     (jobs.results_against_reference_range, measurements.RESULTS_AGAINST_REFERENCE_RANGE_SQL, False),
     (jobs.analyte_levels_by_covid_status, measurements.ANALYTE_LEVELS_BY_COVID_STATUS_SQL, False),
+    (jobs.access_log_validation, mutations.ACCESS_LOG_VALIDATION_SQL, False),
+    (jobs.patient_erasure, mutations.PATIENT_ERASURE_SQL, False),
     (jobs.covid_exam_subset, A.COVID_EXAM_SUBSET_SQL, False),
     (jobs.inpatient_records_from_layout, A.INPATIENT_RECORDS_SQL, False),
     (jobs.positives_by_age_from_layout, A.POSITIVES_BY_AGE_SQL, False),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions import crypt
 from sentinela.functions.rules import derived_secret
+from sentinela.operators.audit import AccessLog
 from sentinela.plans import passwords
 from sentinela.sources import tables
 
@@ -18,9 +19,11 @@ from .conftest import tables_dir
 def test_insert_with_password_matches_a_replay(spark, data_root, scale, tmp_path):
     where = tables_dir(data_root, scale)
     batch = str(tmp_path / "lote")
+    earlier = tables.read_table(spark, where, "logacesso")
+    whole_log = AccessLog.start(earlier, str(tmp_path / "log"))
     inserted = passwords.insert_patients_with_password(
         spark, tables.read_table(spark, where, "pacientes"), tables.read_table(spark, where, "pacientes_mudancas"),
-        tables.read_table(spark, where, "logacesso"), batch, actor="carga")
+        whole_log, batch, actor="carga")
 
     known = {r["id_paciente"] for r in pq.read_table(f"{where}/pacientes.parquet").to_pylist()}
     seen, events = set(), []
@@ -41,7 +44,7 @@ def test_insert_with_password_matches_a_replay(spark, data_root, scale, tmp_path
 
     snapshot = spark.read.parquet(f"{batch}/pacientes")
     assert snapshot.count() == len(known) + len(accepted)
-    log = spark.read.parquet(f"{batch}/logacesso").collect()
+    log = whole_log.read().exceptAll(earlier).collect()
     last = max(r["id"] for r in pq.read_table(f"{where}/logacesso.parquet").to_pylist())
     assert len(log) == len(accepted) and len({r["id"] for r in log}) == len(log)
     assert all(r["id"] > last and r["operacao"] == "INSERT" and r["tabela"] == "pacientes" for r in log)
