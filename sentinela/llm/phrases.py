@@ -15,10 +15,12 @@ without its first word, are frequent, so phrases are found one length after the
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,6 +69,49 @@ def size_of(most: int) -> int:
     return (int(most).bit_length() + 7) // 8
 
 
+ANSWER = "shard long, begin long, size int, numbers binary, "
+SEQUENCE = "shard long, size int, sequence binary"
+WORD = pa.struct([("lang", pa.string()), ("word", pa.string()), ("id", pa.int64()), ("n", pa.int64())])
+PAIR = pa.struct([(f, pa.int64()) for f in ("left", "right", "id", "n")])
+
+
+def numbered(frequent: np.ndarray, number: int, ranges: int) -> np.ndarray:
+    """A number of its own, in all ranges, for every frequent entry of the range with this number; 0 for the others."""
+    return np.where(frequent, (np.cumsum(frequent) - 1 << ranges) + number + 1, 0).astype(np.uint64)
+
+
+def answers(table: pa.Table, back: list[np.ndarray], found: list[dict], kind: pa.DataType) -> pa.Table:
+    """The new numbers for each shard's entries of a range, and one row with the frequent entries themselves."""
+    rows = [(s, b, size_of(x.max()), x) for s, b, x in zip(table.column("shard").to_pylist(), table.column("begin").to_pylist(), back) if x.any()]
+    rows = [(s, b, size, narrow(x, size), None) for s, b, size, x in rows] + ([(None, None, None, None, found)] if found else [])
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(kind))
+    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["shard", "begin", "size", "numbers", "found"])
+
+
+def returned(numbers: pa.Table, entries: int) -> np.ndarray:
+    """The new numbers of all entries of a shard, from the answers of all ranges."""
+    out = np.zeros(entries, np.uint64)
+    for begin, size, data in zip(*(numbers.column(c).to_pylist() for c in ("begin", "size", "numbers"))):
+        values = widen(data, size)
+        out[begin:begin + len(values)] = values
+    return out
+
+
+def sequence_of(text: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """A shard's text in new numbers; no row if it holds none."""
+    some = bool(numbers.any())
+    size = size_of(numbers.max(initial=0))
+    return pa.table({"shard": text.column("shard").slice(0, int(some)), "size": pa.array([size] * some, pa.int32()),
+                     "sequence": pa.array([narrow(numbers, size)] * some, pa.binary())})
+
+
+def give_back(merged: DataFrame, texts: DataFrame, renumber: Callable[[pa.Table, pa.Table], pa.Table]) -> tuple[DataFrame, DataFrame]:
+    """The frequent entries of all ranges, and the texts renumbered by them."""
+    back = merged.where("shard is not null").select("shard", "begin", "size", "numbers")
+    renumbered = texts.groupBy("shard").cogroup(back.groupBy("shard")).applyInArrow(renumber, SEQUENCE)
+    return merged.select(F.explode("found").alias("f")).select("f.*"), write_snapshot(renumbered, new_run_dir(texts.sparkSession, "sequences"))
+
+
 class QuotientFilter:
     """Exact counters of number pairs within one range of quotients, two bits and the remainder's bytes for each.
 
@@ -131,9 +176,10 @@ class Neighbours:
 
 
 def shards(docs: DataFrame) -> DataFrame:
-    """(lang, text) to (shard, lang, words, counts, sequence): numbered words, their counts and the texts as numbers.
+    """(lang, text) to (shard, lang, words, hashes, counts, size, sequence): words, their counts, and the texts as numbers.
 
-    A 0 in the sequence ends a piece of text.  Shards hold texts of one language.
+    Words are numbered from 1 in the order of their hashes; a 0 in the sequence ends a piece of text.  Shards hold
+    texts of one language.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         class Numbers(dict):
@@ -147,13 +193,17 @@ def shards(docs: DataFrame) -> DataFrame:
         def close() -> pa.RecordBatch:
             rows = []
             for lang, (words, sequence) in open_.items():
-                numbers = np.array(sequence, np.uint64)
-                counts = np.bincount(numbers.astype(np.int64), minlength=len(words) + 1)[1:]
-                rows.append((TaskContext.get().partitionId() << 32 | done + len(rows), lang, [w.decode() for w in words], counts,
-                             size_of(len(words)), narrow(numbers, size_of(len(words)))))
-            kinds = (pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.int32(), pa.binary())
+                numbers = np.array(sequence, np.int64)
+                hashes, listed = np.array([crc32(w) for w in words], np.int64), list(words)
+                order = np.argsort(hashes, kind="stable")
+                place = np.zeros(len(order) + 1, np.uint64)
+                place[order + 1] = np.arange(1, len(order) + 1)
+                rows.append((TaskContext.get().partitionId() << 32 | done + len(rows), lang, [listed[i].decode() for i in order.tolist()],
+                             hashes[order], np.bincount(numbers, minlength=len(order) + 1)[1:][order],
+                             size_of(len(order)), narrow(place[numbers], size_of(len(order)))))
+            kinds = (pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary())
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                              names=["shard", "lang", "words", "counts", "size", "sequence"])
+                                              names=["shard", "lang", "words", "hashes", "counts", "size", "sequence"])
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -170,40 +220,54 @@ def shards(docs: DataFrame) -> DataFrame:
                     open_.clear()
         yield close()
 
-    return docs.mapInArrow(run, "shard long, lang string, words array<string>, counts array<long>, size int, sequence binary")
+    return docs.mapInArrow(run, "shard long, lang string, words array<string>, hashes array<long>, counts array<long>, size int, sequence binary")
 
 
-def dense(df: DataFrame, name: str) -> DataFrame:
-    """Store a table with a column ``id`` that counts from 1, with few gaps."""
-    stored = write_snapshot(df.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(df.sparkSession, name))
-    parts = (stored.agg(F.max(F.shiftright("_row", 33))).first()[0] or 0) + 1
-    return stored.withColumn("id", F.col("_row").bitwiseAND((1 << 33) - 1) * parts + F.shiftright("_row", 33) + 1).drop("_row")
+def number_words(parts: DataFrame, ranges: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """Frequent words (lang, word, id, n), and every shard's text in their numbers.
 
-
-def number_words(parts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent words with their numbers and counts, and every shard's text in these numbers."""
+    As for phrases, each shard's words are cut into ranges (of hashes here), and the shards are merged range by range.
+    """
     spark = parts.sparkSession
-    words = parts.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
-        "shard", "lang", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    known = dense(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "words")
-    numbers = (words.drop("n").join(known.select("lang", "word", "id"), ["lang", "word"])
-               .groupBy("shard").agg(F.collect_list("at").alias("at"), F.collect_list("id").alias("id")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, out = [], []
-            for at, new, size, sequence in zip(*(batch.column(c) for c in ("at", "id", "size", "sequence"))):
-                at, new = (np.asarray(x.values) for x in (at, new))
-                own = widen(sequence.as_py(), size.as_py()).astype(np.int64)
-                table = np.zeros(max(own.max(initial=0), at.max(initial=0) + 1) + 1, np.uint64)
-                table[at + 1] = new
-                sizes.append(size_of(new.max(initial=1)))
-                out.append(narrow(table[own], sizes[-1]))
-            yield pa.RecordBatch.from_arrays([batch.column("shard"), pa.array(sizes, pa.int32()), pa.array(out, pa.binary())],
-                                             names=["shard", "size", "sequence"])
+            for shard, lang, words, hashes, counts in zip(*(batch.column(c) for c in ("shard", "lang", "words", "hashes", "counts"))):
+                numbers = np.asarray(hashes.values) >> 32 - ranges
+                begin = np.flatnonzero(np.diff(numbers, prepend=-1))
+                offsets = pa.array(np.append(begin, len(numbers)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers[begin], pa.int32()), pa.array([shard.as_py()] * len(begin), pa.int64()), pa.array(begin, pa.int64()),
+                     pa.array([lang.as_py()] * len(begin)), *(pa.ListArray.from_arrays(offsets, x.values) for x in (words, counts))],
+                    names=["range", "shard", "begin", "lang", "words", "counts"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        lengths = pc.list_value_length(table.column("words")).to_numpy()
+        of = np.repeat(np.arange(table.num_rows), lengths)
+        # A word holds no line feed, so language and word can be told apart.
+        keys = pc.binary_join_element_wise(table.column("lang").take(pa.array(of)), pc.list_flatten(table.column("words")), "\n")
+        encoded = keys.combine_chunks().dictionary_encode() if isinstance(keys, pa.ChunkedArray) else keys.dictionary_encode()
+        encoded = encoded.combine_chunks() if isinstance(encoded, pa.ChunkedArray) else encoded
+        entry, total = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
+        np.add.at(total, entry, pc.list_flatten(table.column("counts")).to_numpy())
+        numbers = numbered(total >= min_count, table.column("range")[0].as_py(), ranges)
+        listed = encoded.dictionary.filter(pa.array(numbers > 0)).to_pylist()
+        found = [{"lang": k.rpartition("\n")[0], "word": k.rpartition("\n")[2], "id": i, "n": n}
+                 for k, i, n in zip(listed, numbers[numbers > 0].tolist(), total[numbers > 0].tolist())]
+        return answers(table, np.split(numbers[entry], np.cumsum(lengths)[:-1]), found, WORD)
 
-    texts = parts.select("shard", "size", "sequence").join(numbers, "shard").mapInArrow(run, "shard long, size int, sequence binary")
-    return known, write_snapshot(texts, new_run_dir(spark, "sequences"))
+    def renumber(text: pa.Table, numbers: pa.Table) -> pa.Table:
+        if not (text.num_rows and numbers.num_rows):
+            return sequence_of(text, np.zeros(0, np.uint64))
+        own = widen(text.column("sequence")[0].as_py(), text.column("size")[0].as_py()).astype(np.int64)
+        return sequence_of(text, np.concatenate([[np.uint64(0)], returned(numbers, int(own.max(initial=0)))])[own])
+
+    pieces = parts.select("shard", "lang", "words", "hashes", "counts").mapInArrow(
+        cut, "range int, shard long, begin long, lang string, words array<string>, counts array<long>")
+    merged = write_snapshot(pieces.groupBy("range").applyInArrow(merge, ANSWER + "found array<struct<lang:string,word:string,id:long,n:long>>"),
+                            new_run_dir(spark, "words"))
+    return give_back(merged, parts.select("shard", "size", "sequence"), renumber)
 
 
 def longer(texts: DataFrame, highest: int, ranges: int, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -218,53 +282,34 @@ def longer(texts: DataFrame, highest: int, ranges: int, min_count: int) -> tuple
                 numbers, cuts = pairs.ranges(bits, ranges)
                 packed = [filter_.pack(pairs.left[a:b], pairs.right[a:b], pairs.counts[a:b]) for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(numbers, pa.int32()), pa.array([shard] * len(numbers), pa.int64()),
-                     *(pa.array([p[i] for p in packed], pa.binary()) for i in range(4))], names=["range", "shard", *QuotientFilter.FIELDS])
+                    [pa.array(numbers, pa.int32()), pa.array([shard] * len(numbers), pa.int64()), pa.array(cuts[:-1], pa.int64()),
+                     *(pa.array([p[i] for p in packed], pa.binary()) for i in range(4))], names=["range", "shard", "begin", *QuotientFilter.FIELDS])
 
     def merge(table: pa.Table) -> pa.Table:
         number = table.column("range")[0].as_py()
-        shards_, fields = table.column("shard").to_pylist(), [table.column(f).to_pylist() for f in QuotientFilter.FIELDS]
-        filters = [filter_.unpack(number, *row) for row in zip(*fields)]
+        filters = [filter_.unpack(number, *row) for row in zip(*(table.column(f).to_pylist() for f in QuotientFilter.FIELDS))]
         left, right, counts = (np.concatenate([f[i] for f in filters]) for i in range(3))
         order = np.lexsort((right, left))
         new = np.concatenate([[True], (np.diff(left[order]) != 0) | (np.diff(right[order]) != 0)])
         entry, first = np.cumsum(new) - 1, np.flatnonzero(new)
         total = np.add.reduceat(counts[order], first)
         frequent = total >= min_count
-        numbers = np.where(frequent, (np.cumsum(frequent) - 1 << ranges) + number + 1, 0).astype(np.uint64)
+        numbers = numbered(frequent, number, ranges)
         of_row = np.empty(len(order), np.uint64)
         of_row[order] = numbers[entry]
-        size = size_of(numbers.max())
-        back = np.split(of_row, np.cumsum([len(f[0]) for f in filters])[:-1])
-        rows = [(s, narrow(b, size), None) for s, b in zip(shards_, back) if b.any()]
         ids = restore(left[order][first][frequent], right[order][first][frequent], bits)
         found = [{"left": a, "right": b, "id": i, "n": n} for a, b, i, n in zip(*(x.tolist() for x in (*ids, numbers[frequent], total[frequent])))]
-        rows += [(None, None, found)] if found else []
-        pair = pa.struct([(f, pa.int64()) for f in ("left", "right", "id", "n")])
-        return pa.table({"range": pa.array([number] * len(rows), pa.int32()), "size": pa.array([size] * len(rows), pa.int32()),
-                         "shard": pa.array([r[0] for r in rows], pa.int64()), "numbers": pa.array([r[1] for r in rows], pa.binary()),
-                         "found": pa.array([r[2] for r in rows], pa.list_(pair))})
+        return answers(table, np.split(of_row, np.cumsum([len(f[0]) for f in filters])[:-1]), found, PAIR)
 
     def renumber(text: pa.Table, numbers: pa.Table) -> pa.Table:
         if not (text.num_rows and numbers.num_rows):
-            return pa.table({"shard": pa.array([], pa.int64()), "size": pa.array([], pa.int32()), "sequence": pa.array([], pa.binary())})
+            return sequence_of(text, np.zeros(0, np.uint64))
         pairs = Neighbours(text.column("sequence")[0].as_py(), text.column("size")[0].as_py(), bits)
-        begins = dict(zip(*(x.tolist() for x in pairs.ranges(bits, ranges))))
-        new = np.zeros(len(pairs.left), np.uint64)
-        for number, size, data in zip(*(numbers.column(c).to_pylist() for c in ("range", "size", "numbers"))):
-            values = widen(data, size)
-            new[begins[number]:begins[number] + len(values)] = values
-        size = size_of(new.max())
-        return pa.table({"shard": text.column("shard"), "size": pa.array([size], pa.int32()),
-                         "sequence": pa.array([narrow(pairs.renumbered(new), size)], pa.binary())})
-
-    filters = texts.mapInArrow(count, "range int, shard long, " + ", ".join(f"{f} binary" for f in QuotientFilter.FIELDS))
-    merged = write_snapshot(filters.groupBy("range").applyInArrow(
-        merge, "range int, size int, shard long, numbers binary, found array<struct<left:long,right:long,id:long,n:long>>"),
-        new_run_dir(spark, "filters"))
-    back = merged.where("shard is not null").select("shard", "range", "size", "numbers")
-    renumbered = texts.groupBy("shard").cogroup(back.groupBy("shard")).applyInArrow(renumber, "shard long, size int, sequence binary")
-    return merged.select(F.explode("found").alias("f")).select("f.*"), write_snapshot(renumbered, new_run_dir(spark, "sequences"))
+        return sequence_of(text, pairs.renumbered(returned(numbers, len(pairs.left))))
+
+    filters = texts.mapInArrow(count, "range int, shard long, begin long, " + ", ".join(f"{f} binary" for f in QuotientFilter.FIELDS))
+    merged = filters.groupBy("range").applyInArrow(merge, ANSWER + "found array<struct<left:long,right:long,id:long,n:long>>")
+    return give_back(write_snapshot(merged, new_run_dir(spark, "filters")), texts, renumber)
 
 
 def weakest_cut() -> Column:
@@ -300,7 +345,7 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, contai
     total = sizes.agg(F.sum("n")).first()[0] or 0
     ranges = min(max((total // RANGE).bit_length(), 4), QUOTIENT)
 
-    known, texts = number_words(parts, min_count)
+    known, texts = number_words(parts, ranges, min_count)
     level = store(known.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("n").alias("a"),
                                F.array("n").alias("prefixes"), F.array("n").alias("suffixes")))
     levels = [level]
@@ -327,7 +372,11 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, contai
             .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 
-def strongest(phrases: DataFrame, most: int) -> DataFrame:
-    """The first ``most`` phrases of every language, with their rank: by score, then count, then phrase."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+def strongest(phrases: DataFrame, most: int, parts: int = 64) -> DataFrame:
+    """The first ``most`` phrases of every language, with their rank: by score, then count, then phrase.
+
+    Each of ``parts`` parts of a language first keeps its own best, so the last task of a language sees few rows.
+    """
+    best = lambda *by: F.row_number().over(Window.partitionBy("lang", *by).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    some = phrases.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts))).withColumn("rank", best("part")).where(F.col("rank") <= most)
+    return some.withColumn("rank", best()).where(F.col("rank") <= most).drop("part")
