@@ -67,11 +67,3 @@ def delete_rows(table: DataFrame, where: Column) -> Change:
     """Remove rows matching ``where``; a NULL predicate keeps the row, as SQL does."""
     hit = F.coalesce(where, F.lit(False))
     return Change(table.where(~hit), table.where(hit), "DELETE")
-
-
-def delete_keys(table: DataFrame, keys: DataFrame, key_cols: list[str]) -> Change:
-    """Remove the rows whose key appears in a table of keys (by a composite key)."""
-    k = keys.select(*key_cols).distinct()
-    kept = table.join(k, key_cols, "left_anti").select(*table.columns)
-    gone = table.join(k, key_cols, "left_semi").select(*table.columns)
-    return Change(kept, gone, "DELETE")

@@ -58,14 +58,20 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_keys: Sequence[
                       parent_keys: Sequence[str] | None = None) -> DataFrame:
     """Child rows whose non-NULL key matches no parent (``MATCH SIMPLE``: NULL keys exempt).
 
-    A left anti join: Spark hashes or broadcasts the distinct parent keys as their
-    measured size allows; child multiplicity is kept.
+    The parent is first cut down to the keys that the child asks for.  Where these are few, as
+    with a batch against a large table, Spark sends them to the parent's tasks and the parent
+    is never shuffled.  Child multiplicity is kept.
     """
     child_keys = list(child_keys)
-    parent_keys = list(parent_keys or child_keys)
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_keys, child_keys)]).distinct()
     candidates = child.where(~any_null(child_keys))
-    return candidates.join(keys, child_keys, "left_anti").select(*child.columns)
+    parent_side = parent.select(*[F.col(p).alias(c) for p, c in zip(list(parent_keys or child_keys), child_keys)])
+    return candidates.join(asked_for(parent_side, candidates, child_keys), child_keys, "left_anti").select(*child.columns)
+
+
+def asked_for(parent: DataFrame, child: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``parent`` that ``child`` refers to."""
+    keys = list(keys)
+    return parent.select(*keys).join(child.select(*keys).distinct(), keys, "left_semi").distinct()
 
 
 def cascade_delete(child: DataFrame, deleted_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,12 +93,3 @@ def rule_rows(df: DataFrame, rules: Sequence[tuple[str, Column]], reason_col: st
     names = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
     broken = F.filter(names, lambda x: x.isNotNull())
     return df.select(*df.columns, F.explode(broken).alias(reason_col))
-
-
-def rules_broken_flags(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> Column:
-    """True when the row breaks at least one rule."""
-    cond = None
-    for _, c in rules:
-        term = F.coalesce(c, F.lit(False))
-        cond = term if cond is None else cond | term
-    return cond if cond is not None else F.lit(False)

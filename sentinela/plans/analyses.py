@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.rules import (
@@ -400,23 +400,17 @@ SELECT CAST(date_trunc('month', primeiro) AS DATE) AS periodo, count(*) AS casos
 def weekly_positive_change(exams: DataFrame) -> DataFrame:
     """Week-over-week change in distinct positive patients, every Monday in range filled.
 
-    The calendar of weeks is generated in Spark from the data's first and last week, and
-    the previous week is reached by an equi-join on the Monday seven days earlier, so no
-    window ever gathers the whole series into one task.
+    The results are read once.  The windows that fill gaps and look back run over one row
+    per week, so their task is as small as the calendar.
     """
     rows = _positive_covid(exams.where(F.col("dt_coleta").isNotNull()))
-    weekly = rows.groupBy(week_start().alias("periodo")).agg(
-        F.countDistinct("id_paciente").alias("casos"))
-    calendar = (weekly.agg(F.min("periodo").alias("lo"), F.max("periodo").alias("hi"))
-                .where(F.col("lo").isNotNull())
-                .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("periodo")))
-    filled = (calendar.join(weekly, "periodo", "left")
-              .select("periodo", F.coalesce("casos", F.lit(0)).cast("long").alias("casos_positivos")))
-    previous = filled.select(F.date_add("periodo", 7).alias("periodo"),
-                             F.col("casos_positivos").alias("casos_semana_anterior"))
-    return (filled.join(previous, "periodo", "left")
-            .select("periodo", "casos_positivos",
-                    F.coalesce("casos_semana_anterior", F.lit(0)).cast("long").alias("casos_semana_anterior"))
+    weekly = rows.groupBy(week_start().alias("semana")).agg(F.countDistinct("id_paciente").alias("casos"))
+    last_empty = F.date_sub(F.lead("semana").over(Window.orderBy("semana")), 7)
+    filled = (weekly.withColumn("_ate", F.coalesce(last_empty, F.col("semana")))
+              .select("semana", "casos", F.explode(F.sequence("semana", "_ate", F.expr("INTERVAL 7 DAYS"))).alias("periodo"))
+              .select("periodo", F.when(F.col("periodo") == F.col("semana"), F.col("casos")).otherwise(F.lit(0)).alias("casos_positivos")))
+    previous = F.coalesce(F.lag("casos_positivos").over(Window.orderBy("periodo")), F.lit(0))
+    return (filled.withColumn("casos_semana_anterior", previous.cast("long"))
             .withColumn("variacao", F.col("casos_positivos") - F.col("casos_semana_anterior")))
 
 

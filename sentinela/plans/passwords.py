@@ -24,11 +24,8 @@ WRONG_SECRET = "senha errada"
 
 
 def spread_for_hashing(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before the CPU-bound hash when the input has few partitions."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    """Deal rows out evenly before they are hashed, which takes far longer than moving them."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def add_password_column(patients: DataFrame) -> DataFrame:
@@ -89,14 +86,14 @@ def verify_passwords(patients: DataFrame, attempts: DataFrame) -> DataFrame:
     Unknown or NULL ids give no row; ``senhaconfere`` is NULL when either side is NULL.
     """
     stored = patients.select("id_paciente", "senha")
-    joined = attempts.join(stored, "id_paciente", "inner")
+    joined = spread_for_hashing(attempts.join(stored, "id_paciente", "inner"))
     return joined.select("nr_tentativa", "id_paciente",
                          crypt.secret_matches(F.col("senha_digitada"), F.col("senha")).alias("senhaconfere"))
 
 
 def inconsistent_passwords(patients: DataFrame) -> DataFrame:
     """Patients whose stored hash no longer matches their current derived secret."""
-    rows = patients.where(F.col("senha").isNotNull())
+    rows = spread_for_hashing(patients.where(F.col("senha").isNotNull()))
     ok = F.coalesce(crypt.secret_matches(derived_secret(), F.col("senha")), F.lit(False))
     return rows.where(~ok).select("id_paciente", "senha")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentinela.functions.rules import is_positive_covid
 from sentinela.operators import constraints as C
 from sentinela.operators.skew import salted_join
+from sentinela.plans.analyses import POS_COVID_SQL
 from sentinela.sources import schemas, tables
 
 
@@ -74,15 +75,13 @@ def positive_covid_exam_ids(exams: DataFrame) -> DataFrame:
 
 def check_strain_positive(strains: DataFrame, exams: DataFrame) -> DataFrame:
     """Strain rows not pointing at a positive COVID exam: NULL ids, orphans and the rest."""
-    return strains.join(positive_covid_exam_ids(exams), "id_exame", "left_anti").select(*strains.columns)
+    positive = C.asked_for(positive_covid_exam_ids(exams), strains, ["id_exame"])
+    return strains.join(positive, "id_exame", "left_anti").select(*strains.columns)
 
 
-CHECK_STRAIN_POSITIVE_SQL = """
+CHECK_STRAIN_POSITIVE_SQL = f"""
 SELECT * FROM cepacovid c WHERE id_exame IS NULL OR NOT EXISTS (
-  SELECT 1 FROM exames e WHERE e.id_exame = c.id_exame AND coalesce(upper(e.de_exame) LIKE '%COVID%' AND
-  (upper(de_resultado) LIKE '%POSITIVO%' OR upper(de_resultado) LIKE 'DETECTADO%' OR upper(de_resultado) LIKE 'REAGENTE%'
-   OR upper(de_resultado) LIKE 'AMOSTRA REAGENTE%') AND upper(de_resultado) NOT LIKE
-   '%A DINÂMICA DE PRODUÇÃO DE ANTICORPOS NA COVID-19 AINDA NÃO É BEM ESTABELECIDA%', false))
+  SELECT 1 FROM exames e WHERE e.id_exame = c.id_exame AND {POS_COVID_SQL})
 """
 
 
@@ -124,7 +123,8 @@ UNION ALL SELECT id_paciente, vacina, dose, 'orfao' FROM vacinacaocovid v WHERE
 
 def strain_violations(batch: DataFrame, exams: DataFrame) -> DataFrame:
     """One row per (batch row, rule broken): 'nulo', 'orfao', 'nao_positivo'."""
-    facts = exams.select("id_exame", is_positive_covid().alias("_positivo"))
+    facts = (exams.select("id_exame", is_positive_covid().alias("_positivo"))
+             .join(batch.select("id_exame").distinct(), "id_exame", "left_semi"))
     flagged = batch.join(facts, "id_exame", "left")
     rules = [
         ("nulo", C.any_null(schemas.REQUIRED["cepacovid"])),
@@ -134,11 +134,8 @@ def strain_violations(batch: DataFrame, exams: DataFrame) -> DataFrame:
     return C.rule_rows(flagged, rules).select("id_exame", "cepa", "motivo")
 
 
-STRAIN_BATCH_VALIDATION_SQL = """
-WITH f AS (SELECT id_exame, coalesce(upper(de_exame) LIKE '%COVID%' AND
-  (upper(de_resultado) LIKE '%POSITIVO%' OR upper(de_resultado) LIKE 'DETECTADO%' OR upper(de_resultado) LIKE 'REAGENTE%'
-   OR upper(de_resultado) LIKE 'AMOSTRA REAGENTE%') AND upper(de_resultado) NOT LIKE
-   '%A DINÂMICA DE PRODUÇÃO DE ANTICORPOS NA COVID-19 AINDA NÃO É BEM ESTABELECIDA%', false) AS pos FROM exames)
+STRAIN_BATCH_VALIDATION_SQL = f"""
+WITH f AS (SELECT id_exame, {POS_COVID_SQL} AS pos FROM exames)
 SELECT id_exame, cepa, 'nulo' AS motivo FROM cepacovid WHERE id_exame IS NULL OR cepa IS NULL
 UNION ALL SELECT c.id_exame, c.cepa, 'orfao' FROM cepacovid c LEFT JOIN f USING (id_exame)
   WHERE c.id_exame IS NOT NULL AND f.pos IS NULL

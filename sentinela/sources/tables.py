@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +35,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet and refuse it unless its stored columns and types are the declared ones.
 
-    The stored schema is read from the file footers only; the data is then read with the
-    declared schema, never an inferred one.
+    The footers of all files are read, in parallel, and must agree on the types; the data is
+    then read with the declared schema, never an inferred one.
     """
-    stored = spark.read.parquet(path).schema
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise ValueError(f"{path} does not match the declared schema: its files differ: {error}") from error
     stored_fields = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in schema.fields:

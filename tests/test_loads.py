@@ -21,6 +21,15 @@ def test_ingest_refuses_a_file_with_other_types(spark, tmp_path):
         validation.exam_ingest(spark, path, patients, str(tmp_path / "lote"))
 
 
+def test_ingest_refuses_a_table_with_one_odd_file(spark, data_root, tmp_path):
+    path = str(tmp_path / "exames.parquet")
+    exams = tables.read_table(spark, tables_dir(data_root, "sf0.01"), "exames").limit(5)
+    exams.write.parquet(path)
+    exams.withColumn("id_exame", F.col("id_exame").cast("string")).write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="declared schema"):
+        validation.exam_ingest(spark, path, spark.createDataFrame([], schemas.PACIENTES), str(tmp_path / "lote"))
+
+
 def test_ingest_splits_clean_from_quarantined(spark, data_root, tmp_path):
     where = tables_dir(data_root, "odd")
     run = str(tmp_path / "lote")

@@ -46,6 +46,12 @@ def test_flag_layout_prunes_partitions(spark, where, tmp_path):
     assert "PartitionFilters: [isnotnull(fl_covid" in covid
 
 
+@pytest.mark.parametrize("name", ["check_strain_positive", "check_foreign_key_strains"])
+def test_exams_are_cut_to_the_strains_before_they_are_compared(spark, where, name):
+    plan = plan_text(getattr(jobs, name)(spark, where))
+    assert "LeftSemi" in plan and "LeftAnti" in plan
+
+
 ANALYSES = [
     "inpatient_records", "positives_by_age", "positives_by_age_month", "covid_exam_counts",
     "positives_by_exam_literal", "positivity_rate", "positives_by_month", "exam_trend_weekly",
@@ -53,7 +59,9 @@ ANALYSES = [
     "exam_volume_by_origin_month", "patient_lab_summary", "classify_results", "deaths_by_age",
     "pcr_serology_concordance", "strains_by_month", "vaccination_positivity", "password_verify",
     "password_consistency_check", "check_strain_positive", "check_foreign_key_exams", "positives_by_sex_month",
-    "positives_by_state_month",
+    "positives_by_state_month", "infection_episodes", "survival_after_positive", "serology_after_pcr",
+    "daily_inpatient_census", "hospital_onset_cases", "readmissions", "positives_after_vaccination",
+    "incidence_by_vaccination_status", "results_against_reference_range", "analyte_levels_by_covid_status",
 ]
 
 
