@@ -15,8 +15,8 @@ without its first word, are frequent, so phrases are found one length after the
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Callable, Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,15 @@ def size_of(most: int) -> int:
     return (int(most).bit_length() + 7) // 8
 
 
+def deflate(numbers: np.ndarray, size: int) -> bytes:
+    """As ``narrow``, compressed: texts in numbers repeat themselves and have many zeros."""
+    return zlib.compress(narrow(numbers, size), 1)
+
+
+def inflate(data: bytes, size: int) -> np.ndarray:
+    return widen(zlib.decompress(data), size)
+
+
 ANSWER = "shard long, begin long, size int, numbers binary, "
 SEQUENCE = "shard long, size int, sequence binary"
 WORD = pa.struct([("lang", pa.string()), ("word", pa.string()), ("id", pa.int64()), ("n", pa.int64())])
@@ -83,7 +92,7 @@ def numbered(frequent: np.ndarray, number: int, ranges: int) -> np.ndarray:
 def answers(table: pa.Table, back: list[np.ndarray], found: list[dict], kind: pa.DataType) -> pa.Table:
     """The new numbers for each shard's entries of a range, and one row with the frequent entries themselves."""
     rows = [(s, b, size_of(x.max()), x) for s, b, x in zip(table.column("shard").to_pylist(), table.column("begin").to_pylist(), back) if x.any()]
-    rows = [(s, b, size, narrow(x, size), None) for s, b, size, x in rows] + ([(None, None, None, None, found)] if found else [])
+    rows = [(s, b, size, deflate(x, size), None) for s, b, size, x in rows] + ([(None, None, None, None, found)] if found else [])
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(kind))
     return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["shard", "begin", "size", "numbers", "found"])
 
@@ -92,7 +101,7 @@ def returned(numbers: pa.Table, entries: int) -> np.ndarray:
     """The new numbers of all entries of a shard, from the answers of all ranges."""
     out = np.zeros(entries, np.uint64)
     for begin, size, data in zip(*(numbers.column(c).to_pylist() for c in ("begin", "size", "numbers"))):
-        values = widen(data, size)
+        values = inflate(data, size)
         out[begin:begin + len(values)] = values
     return out
 
@@ -102,7 +111,7 @@ def sequence_of(text: pa.Table, numbers: np.ndarray) -> pa.Table:
     some = bool(numbers.any())
     size = size_of(numbers.max(initial=0))
     return pa.table({"shard": text.column("shard").slice(0, int(some)), "size": pa.array([size] * some, pa.int32()),
-                     "sequence": pa.array([narrow(numbers, size)] * some, pa.binary())})
+                     "sequence": pa.array([deflate(numbers, size)] * some, pa.binary())})
 
 
 def give_back(merged: DataFrame, texts: DataFrame, renumber: Callable[[pa.Table, pa.Table], pa.Table]) -> tuple[DataFrame, DataFrame]:
@@ -151,7 +160,7 @@ class Neighbours:
     """The distinct pairs of neighbouring phrases in a shard, in the order of a filter."""
 
     def __init__(self, sequence: bytes, size: int, bits: int):
-        numbers = widen(sequence, size)
+        numbers = inflate(sequence, size)
         self.n = max(len(numbers) - 1, 0)
         self.at = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
         left, right = permute(numbers[self.at], numbers[self.at + 1], bits)
@@ -194,13 +203,13 @@ def shards(docs: DataFrame) -> DataFrame:
             rows = []
             for lang, (words, sequence) in open_.items():
                 numbers = np.array(sequence, np.int64)
-                hashes, listed = np.array([crc32(w) for w in words], np.int64), list(words)
+                hashes, listed = np.array([zlib.crc32(w) for w in words], np.int64), list(words)
                 order = np.argsort(hashes, kind="stable")
                 place = np.zeros(len(order) + 1, np.uint64)
                 place[order + 1] = np.arange(1, len(order) + 1)
                 rows.append((TaskContext.get().partitionId() << 32 | done + len(rows), lang, [listed[i].decode() for i in order.tolist()],
                              hashes[order], np.bincount(numbers, minlength=len(order) + 1)[1:][order],
-                             size_of(len(order)), narrow(place[numbers], size_of(len(order)))))
+                             size_of(len(order)), deflate(place[numbers], size_of(len(order)))))
             kinds = (pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary())
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
                                               names=["shard", "lang", "words", "hashes", "counts", "size", "sequence"])
@@ -238,7 +247,7 @@ def number_words(parts: DataFrame, ranges: int, min_count: int) -> tuple[DataFra
                 offsets = pa.array(np.append(begin, len(numbers)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(numbers[begin], pa.int32()), pa.array([shard.as_py()] * len(begin), pa.int64()), pa.array(begin, pa.int64()),
-                     pa.array([lang.as_py()] * len(begin)), *(pa.ListArray.from_arrays(offsets, x.values) for x in (words, counts))],
+                     pa.array([lang.as_py()] * len(begin), pa.string()), *(pa.ListArray.from_arrays(offsets, x.values) for x in (words, counts))],
                     names=["range", "shard", "begin", "lang", "words", "counts"])
 
     def merge(table: pa.Table) -> pa.Table:
@@ -260,7 +269,7 @@ def number_words(parts: DataFrame, ranges: int, min_count: int) -> tuple[DataFra
     def renumber(text: pa.Table, numbers: pa.Table) -> pa.Table:
         if not (text.num_rows and numbers.num_rows):
             return sequence_of(text, np.zeros(0, np.uint64))
-        own = widen(text.column("sequence")[0].as_py(), text.column("size")[0].as_py()).astype(np.int64)
+        own = inflate(text.column("sequence")[0].as_py(), text.column("size")[0].as_py()).astype(np.int64)
         return sequence_of(text, np.concatenate([[np.uint64(0)], returned(numbers, int(own.max(initial=0)))])[own])
 
     pieces = parts.select("shard", "lang", "words", "hashes", "counts").mapInArrow(
