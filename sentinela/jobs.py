@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentinela.operators.audit import AccessLog
 from sentinela.plans import analyses as A
 from sentinela.plans import feeds as FD
-from sentinela.plans import infections, measurements, mutations, vaccination, wards
+from sentinela.plans import contagion, infections, measurements, mutations, risk, vaccination, wards
 from sentinela.plans import layout as L
 from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
@@ -261,6 +261,21 @@ def readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wards.readmissions(_t(spark, tables_dir, "desfechos"), _t(spark, tables_dir, "exames"))
 
 
+def inpatient_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inpatients who shared a ward with a positive patient while that patient was infectious."""
+    return contagion.inpatient_contacts(_t(spark, tables_dir, "exames"), _t(spark, tables_dir, "desfechos"))
+
+
+def hospital_outbreaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive patients connected, directly or through others, by days on the same ward."""
+    return contagion.hospital_outbreaks(_t(spark, tables_dir, "exames"), _t(spark, tables_dir, "desfechos"))
+
+
+def covid_risk_from_labs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a tested patient is COVID-positive, estimated from routine laboratory values."""
+    return risk.covid_risk_from_labs(_t(spark, tables_dir, "exames"))
+
+
 def positives_after_vaccination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every positive result of a vaccinated patient with the last dose before it and the days since."""
     return vaccination.positives_after_vaccination(_t(spark, tables_dir, "exames"),

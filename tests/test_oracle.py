@@ -7,7 +7,7 @@ import pytest
 from sentinela import jobs
 from sentinela.plans import analyses as A
 from sentinela.plans import feeds as FD
-from sentinela.plans import infections, measurements, mutations, vaccination, wards
+from sentinela.plans import contagion, infections, measurements, mutations, vaccination, wards
 from sentinela.plans import passwords as P
 from sentinela.plans import validation as V
 
@@ -55,6 +55,8 @@ CASES = [
     (jobs.daily_inpatient_census, wards.DAILY_INPATIENT_CENSUS_SQL, False),
     (jobs.hospital_onset_cases, wards.HOSPITAL_ONSET_CASES_SQL, False),
     (jobs.readmissions, wards.READMISSIONS_SQL, False),
+    (jobs.inpatient_contacts, contagion.INPATIENT_CONTACTS_SQL, False),
+    (jobs.hospital_outbreaks, contagion.HOSPITAL_OUTBREAKS_SQL, False),
     (jobs.positives_after_vaccination, vaccination.POSITIVES_AFTER_VACCINATION_SQL, False),
     (jobs.incidence_by_vaccination_status, vaccination.INCIDENCE_BY_VACCINATION_STATUS_SQL, False),
     (jobs.results_against_reference_range, measurements.RESULTS_AGAINST_REFERENCE_RANGE_SQL, False),
