@@ -4,7 +4,8 @@ Inner products become distances by giving each vector one more component that br
 length.  The vectors are dealt into parts of bounded size, each stored as an M-tree: pages of vectors around a
 pivot, with the radius that covers them and the distance to the pivot above.  A search opens the nearest pages
 first and stops where no page can hold a better vector; the stored distances rule out most pages and vectors
-before their own distance is computed.  Queries go to the parts in blocks, and the parts' best are merged.
+before their own distance is computed.  Queries go to the parts in blocks that are searched together, one matrix
+product for each page, and the parts' best are merged.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.window import Window
 from sentinela.sources.tables import new_run_dir, write_snapshot
 
 PART, BLOCK = 8_192, 1_024  # vectors per tree, queries per block
-LEAF, BRANCHES = 64, 12
+LEAF, BRANCHES = 256, 12
 
 
 @dataclass
@@ -79,31 +80,48 @@ class MTree:
         return cls(ids[order_], vectors[order_], np.concatenate(apart), np.array(pages), vectors[pivots],
                    np.array(radius), np.array(to_parent), length)
 
-    def best(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The k highest (score, id) but for the query's own id; equal scores by id."""
-        size = float(query @ query) + self.length**2
-        slack = 1e-6 * size**0.5  # rounding must never rule out a vector
-        distance = lambda vectors: np.sqrt(np.maximum(size - 2 * (vectors @ query), 0))
-        first = float(distance(self.pivots[:1])[0])
-        queue, found, limit = [(max(first - self.radius[0], 0.0), 0, first)], [], np.inf
-        while queue and queue[0][0] <= limit + slack:
-            _, page, away = heapq.heappop(queue)
+    def best(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the k best vectors for each query but those with its own id; equal scores by id.
+
+        The queries go through the tree together: a page is opened once, for those of them that it may still hold a
+        better vector for.  Where fewer than k are found, the remaining scores are minus infinity.
+        """
+        size = (queries**2).sum(axis=1) + self.length**2
+        slack = 1e-6 * np.sqrt(size)  # rounding must never rule out a vector
+        distance = lambda who, vectors: np.sqrt(np.maximum(size[who, None] - 2 * (queries[who] @ vectors.T), 0))
+        scores, ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), np.iinfo(np.int64).max)
+        reach = np.full(len(queries), np.inf)  # how far away a vector may be that is no worse than the k-th found
+        everyone = np.arange(len(queries))
+        queue = [(0.0, 0, everyone, distance(everyone, self.pivots[:1])[:, 0])]
+        while queue:
+            _, page, who, away = heapq.heappop(queue)
+            open_ = away - self.radius[page] <= reach[who]
+            who, away = who[open_], away[open_]
+            if not len(who):
+                continue
             begin, end, leaf = self.pages[page]
             if leaf:
-                rows = begin + np.flatnonzero((np.abs(away - self.to_pivot[begin:end]) <= limit + slack) & (self.ids[begin:end] != own))
-                scores = (self.vectors[rows] @ query).astype(np.int64)
-                if len(found) == k:
-                    rows, scores = rows[scores >= found[-1][0]], scores[scores >= found[-1][0]]
-                found = sorted([*found, *zip(scores.tolist(), self.ids[rows].tolist())], key=lambda x: (-x[0], x[1]))[:k]
-                if len(found) == k:
-                    limit = max(size - 2 * found[-1][0], 0) ** 0.5
+                apart = self.to_pivot[begin:end]
+                rows = begin + np.flatnonzero((apart >= (away - reach[who]).min()) & (apart <= (away + reach[who]).max()))
+                found = queries[who] @ self.vectors[rows].T
+                found[self.ids[rows] == own[who, None]] = -np.inf
+                better = found.max(axis=1, initial=-np.inf) >= scores[who, -1]
+                who, found = who[better], found[better]
+                all_scores = np.hstack([scores[who], found])
+                all_ids = np.hstack([ids[who], np.broadcast_to(self.ids[rows], found.shape)])
+                first = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
+                scores[who], ids[who] = np.take_along_axis(all_scores, first, 1), np.take_along_axis(all_ids, first, 1)
+                full = scores[who, -1] > -np.inf
+                who = who[full]
+                reach[who] = np.sqrt(np.maximum(size[who] - 2 * scores[who, -1], 0)) + slack[who]
                 continue
-            rows = np.arange(begin, end)
-            rows = rows[np.abs(away - self.to_parent[rows]) - self.radius[rows] <= limit + slack]
-            for row, far in zip(rows.tolist(), distance(self.pivots[rows]).tolist()):
-                if (least := max(far - self.radius[row], 0.0)) <= limit + slack:
-                    heapq.heappush(queue, (least, row, far))
-        return found
+            near = np.abs(away[:, None] - self.to_parent[begin:end]) - self.radius[begin:end] <= reach[who, None]
+            pages = begin + np.flatnonzero(near.any(axis=0))
+            for page, far, mine in zip(pages.tolist(), distance(who, self.pivots[pages]).T, near[:, pages - begin].T):
+                mine &= far - self.radius[page] <= reach[who]
+                if mine.any():
+                    heapq.heappush(queue, (float((far[mine] - self.radius[page]).min()), page, who[mine], far[mine]))
+        return scores, ids
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -144,9 +162,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "ve
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tree_, block in zip(batch.column("tree"), batch.column("queries")):
-                tree = pickle.loads(tree_.as_py())
-                found = [(int(q), i, s) for q, x in zip(*pickle.loads(block.as_py())) for s, i in tree.best(q, x, k)]
-                yield pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], pa.int64()) for n in range(3)], names=["query_id", "id", "score"])
+                own, queries = pickle.loads(block.as_py())
+                scores, ids = pickle.loads(tree_.as_py()).best(own, queries, k)
+                found = scores > -np.inf
+                columns = np.broadcast_to(own[:, None], ids.shape)[found], ids[found], scores[found].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
 
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     trees = write_snapshot(data.withColumn("part", dealt(parts)).groupBy("part", "width").applyInArrow(
