@@ -44,7 +44,8 @@ def _with_parts(df: DataFrame, keys: Sequence[str], split: DataFrame) -> DataFra
 
 def spread_rows(big: DataFrame, keys: Sequence[str], split: DataFrame) -> DataFrame:
     """Give every row of the large side the part of its key that it belongs to."""
-    row = F.xxhash64(*[F.col(c) for c in big.columns])
+    # Maps can't be hashed.
+    row = F.xxhash64(*[F.col(f.name) for f in big.schema if "map<" not in f.dataType.simpleString()])
     part = F.when(any_null(keys), row).otherwise(F.pmod(row, F.coalesce(F.col(PARTS), F.lit(1))))
     return _with_parts(big, keys, split).withColumn(SALT, part).drop(PARTS)
 
