@@ -24,7 +24,7 @@ from sentinela.llm.bpe import chunks
 
 #: Comments, elements whose content is no text, and tags; ``<`` before anything else is text.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?/a-z][^>]*>""", re.I | re.S)
 #: Elements inside a line; every other one ends a block of text.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -42,16 +42,20 @@ MARKED = frozenset(("article", "main"))
 #: Elements that are not outside whatever their names say.
 EXEMPT = MARKED | {"html", "body"}
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: What comes first after the start of a form: its end, or a part of a page that some servers wrap in one form.
+AFTER_FORM = re.compile(r"</?form\b|<(main|article|nav|footer|h1)\b", re.I)
 
 #: Words seen inside and outside of articles before any page is read: what is known of HTML in general.
-KNOWN = {"p": (60, 20), "heading": (40, 10), "li": (10, 15), "td": (10, 10), "div": (10, 15), "other": (10, 10),
+KNOWN = {"p": (60, 20), "heading": (400, 5), "li": (10, 15), "td": (10, 10), "div": (10, 15), "other": (10, 10),
          "link": (10, 60), "text": (60, 40), "short": (20, 30), "long": (60, 15)}
 TAG_COST = 0.3
 
 
 def blocks(page: str) -> Iterator[tuple[str, int, tuple[str, ...], bool, int]]:
     """Blocks of text in page order: (text, words in it, features, whether in a marked article, tags since the last inside)."""
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they are outside
+    # Open elements: name, whether outside, kind of place, whether in a marked article, whether in a header.
+    stack: list[tuple[str, bool, str, bool, bool]] = [("", False, "other", False, False)]
+    opened: Counter[str] = Counter()
     text: list[str] = []
     linked = tags = at = 0
     in_link = False
@@ -60,11 +64,8 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[str, ...], bool, int]]:
         nonlocal linked, tags
         words = html.unescape("".join(text)).split()
         if words:
-            names = [name for name, _ in stack]
-            last = next((n for n in reversed(names) if n not in MARKED), "other")
-            place = "heading" if last in HEADINGS else last if last in KNOWN else "other"
-            marked = any(n in MARKED for n in names)
-            if stack and stack[-1][1] or "header" in names and last not in HEADINGS:
+            _, outside, place, marked, header = stack[-1]
+            if outside or header and place != "heading":
                 place = "outside"
             yield (" ".join(words), len(words), (place, "link" if 2 * linked > len(words) else "text", "long" if len(words) > 10 else "short"),
                    marked and place != "outside", tags)
@@ -82,8 +83,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[str, ...], bool, int]]:
         name = (m[3] or "").lower()
         if not name:
             continue  # a comment, a declaration or an element without text
-        outside = bool(stack) and stack[-1][1]
-        tags += not outside
+        tags += not stack[-1][1]
         if name == "a":
             in_link = not m[2]
         if name in INLINE:
@@ -93,18 +93,25 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[str, ...], bool, int]]:
             continue
         yield from block()
         if m[2]:
-            if any(n == name for n, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            closed = "" if opened[name] else name
+            while closed != name:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
         elif name not in VOID:
-            if stack and (stack[-1][0] == "p" or stack[-1][0] == name == "li"):
-                stack.pop()  # left open
+            if stack[-1][0] == "p" or stack[-1][0] == name == "li":
+                opened[stack.pop()[0]] -= 1  # left open
             said = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(m[4])).split() if "=" in m[4] and name not in EXEMPT else ()
-            outside = bool(stack) and stack[-1][1]
+            _, outside, place, marked, header = stack[-1]
             own = name in OUTSIDE or any(NOTICE.fullmatch(x) for x in said)
+            if name == "form" and (after := AFTER_FORM.search(page, at)) and after[1]:
+                own = False  # it holds the whole page
             tags -= own and not outside
             # The page's body and <main> are no part of a menu or notice, whatever is open around them.
-            stack.append((name, own or outside and name not in ("body", "main")))
+            outside = own or outside and name not in ("body", "main")
+            if name not in MARKED:
+                place = "heading" if name in HEADINGS else name if name in KNOWN else "other"
+            stack.append((name, outside, place, marked or name in MARKED, header or name == "header"))
+            opened[name] += 1
     text.append(page[at:])
     yield from block()
 
@@ -140,7 +147,7 @@ def learn(pages: DataFrame, rows: int = 2_000, html_col: str = "html") -> dict[s
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.bool_()),
                                           pa.array(list(seen.values()), pa.int64())], names=["feature", "inside", "n"])
 
-    chosen = marked.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0).orderBy(F.xxhash64("text")).limit(rows)
+    chosen = marked.orderBy(F.xxhash64("text")).limit(rows)
     totals = chosen.mapInArrow(count, "feature string, inside boolean, n long").groupBy("feature").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")).collect()  # one row per feature
     seen = {r["feature"]: (r["inside"], r["n"] - r["inside"]) for r in totals}
