@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ def fold_of(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def beside(table: DataFrame, used: Sequence[str], new: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table with the ``new`` columns that a step adds to its ``used`` ones.
+
+    All other columns are packed away for the step, so their names can't clash with those it works with.  Columns
+    named like a new one are replaced.
+    """
+    kept = [c for c in table.columns if c not in new]
+    rest = [c for c in kept if c not in used]
+    packed = F.struct(*(F.col(f"`{c}`") for c in rest)) if rest else F.lit(None)
+    done = step(table.select(*(F.col(f"`{c}`") for c in dict.fromkeys(used)), packed.alias("_rest")))
+    return done.select(*(F.col("_rest").getField(c).alias(c) if c in rest else F.col(f"`{c}`") for c in kept), *new)
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """Mark a table of short rows for broadcasting if it has at most ``most_rows``; else leave the join to Spark."""
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table

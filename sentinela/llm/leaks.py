@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sentinela.llm.columns import broadcast_if_small, lower_ascii
+from sentinela.llm.columns import beside, broadcast_if_small, lower_ascii
 from sentinela.sources.tables import new_run_dir, write_snapshot
 
 #: Runs of digits, letters a-z and characters beyond ASCII.
@@ -49,7 +49,7 @@ def rarest_pairs(searched: DataFrame, index: DataFrame) -> DataFrame:
 
     Windows of an item that share the pair become one row: (item, at_1, term_1, at_2, term_2, starts).
     """
-    counts = index.groupBy("term").count()
+    counts = broadcast_if_small(index.groupBy("term").count())
     each = searched.select("item", "start", F.size("window").alias("length"), F.posexplode("window").alias("offset", "word"))
     each = each.select("item", "start", "length", F.xxhash64("word").alias("term"), (F.col("start") + F.col("offset")).alias("at"))
     ranked = each.join(counts, "term").groupBy("item", "start").agg(
@@ -135,18 +135,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, length: int = 10, near: int =
     ``near_phrases``, the passages that 1 to ``near`` replaced, added or missing words tell from a window.
 
     Null and empty texts have no words and no phrases, and an item without words isn't searched.  Rows that
-    share an id or have none are each judged by their own text.  Columns named like a new one are replaced.
+    share an id or have none are each judged by their own text, and so are items.  Columns named like a new one are replaced.
     With ``near`` 0 only exact windows are searched.
     """
+    return beside(docs, [id_col, text_col], ["n_words", "phrases", "near_phrases"],
+                  lambda d: _find(d, items, length, near, id_col, text_col, item_col, item_text_col))
+
+
+def _find(docs: DataFrame, items: DataFrame, length: int, near: int, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame:
     spark = docs.sparkSession
-    docs = docs.drop("n_words", "phrases", "near_phrases")
-    searched = write_snapshot(windows(items, length, item_col, item_text_col), new_run_dir(spark, "benchmark-windows"))
+    # Ids may repeat or be missing, so every item is known by a number until the end.
+    numbered = items.select(F.col(item_col).alias("_id"), F.col(item_text_col).alias("text"), F.monotonically_increasing_id().alias("item"))
+    numbered = write_snapshot(numbered, new_run_dir(spark, "benchmark-items"))
+    searched = write_snapshot(windows(numbered, length, "item", "text"), new_run_dir(spark, "benchmark-windows"))
     terms = searched.select(F.explode("window").alias("word")).distinct().withColumn("term", F.xxhash64("word"))
     index = build_index(docs, terms, id_col, text_col)
     found = places(index, rarest_pairs(searched, index)).join(broadcast_if_small(searched, 200_000), ["item", "start"])
     found = found.select("id", "item", "at", "window", F.lit(0).alias("offset"), F.lit(0).alias("part"))  # no part: the whole window
     for more in part_places(docs, searched, near, id_col, text_col) if near else ():
         found = found.union(more)
+    found = found.join(broadcast_if_small(numbered.select("item", "_id")), "item").drop("item").withColumnRenamed("_id", "item")
     by_doc = found.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("item", "at", "window", "offset", "part")).alias("_found"))
     joined = docs.join(by_doc, F.col(id_col).eqNullSafe(F.col("_id")), "left").withColumn("_words", words(F.col(text_col)))
     joined = joined.withColumn("_found", F.coalesce("_found", F.array().cast(by_doc.schema["_found"].dataType)))

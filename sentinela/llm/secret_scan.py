@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentinela.llm.columns import lower_ascii
+from sentinela.llm.columns import beside, lower_ascii
 
 
 @dataclass(frozen=True)
@@ -139,7 +139,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     Null and empty texts have none.  Rows may share an id or have none: every row's own text is checked.  A
     column named like the new one is replaced.
     """
-    docs = docs.drop(spans_col)
+    return beside(docs, [id_col, text_col], [spans_col], lambda d: _scan(d, rules, id_col, text_col, spans_col))
+
+
+def _scan(docs: DataFrame, rules: tuple[Rule, ...], id_col: str, text_col: str, spans_col: str) -> DataFrame:
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     asked = {k: q for k, q in queries.items() if q}
     text = F.coalesce(F.col(text_col), F.lit(""))

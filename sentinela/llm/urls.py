@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sentinela.llm.columns import lower_ascii
+from sentinela.llm.columns import beside, lower_ascii
+from sentinela.operators.skew import salted_join
 from sentinela.sources.tables import new_run_dir, write_snapshot
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -97,9 +98,12 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, default: st
     an empty host and path and get the default.  Repeated rows are judged alike; columns named like a new one
     are replaced.
     """
-    pages = pages.drop("host", "path", "rule", "verdict").withColumns(
-        {"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
+    return beside(pages, [url_col], ["host", "path", "rule", "verdict"], lambda p: _judge(p, rules, default, url_col))
+
+
+def _judge(pages: DataFrame, rules: tuple[UrlRule, ...], default: str, url_col: str) -> DataFrame:
+    pages = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
     stacks = rules_around(pages.select("host").distinct(), rule_table(pages.sparkSession, rules)).withColumnRenamed("stack", "_stack")
     best = F.array_max(F.filter("_stack", lambda r: F.startswith(F.col("path"), r["path"])))
-    return (pages.join(stacks, "host", "left").withColumn("_best", best)
+    return (salted_join(pages, stacks, ["host"], "left").withColumn("_best", best)
             .select(*pages.columns, F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict")))
