@@ -132,8 +132,9 @@ def best_run(page: str, weights: dict[str, float]) -> str:
 
 
 def learn(pages: DataFrame, rows: int = 2_000, html_col: str = "html") -> dict[str, float]:
-    """Log odds of the features of words, from at most ``rows`` pages that mark their article, picked by hash.
+    """Log odds of the features of words, from ``rows`` pages that mark their article, picked by hash.
 
+    Further copies of the last page picked count too.
     Without such pages the general knowledge of HTML in ``KNOWN`` decides.
     """
     marked = pages.select(F.col(html_col).alias("text")).where(F.col("text").rlike(r"(?i)<(article|main)\b"))
@@ -147,7 +148,10 @@ def learn(pages: DataFrame, rows: int = 2_000, html_col: str = "html") -> dict[s
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.bool_()),
                                           pa.array(list(seen.values()), pa.int64())], names=["feature", "inside", "n"])
 
-    chosen = marked.orderBy(F.xxhash64("text")).limit(rows)
+    # Only hashes are sorted; the pages themselves stay where they are read.
+    picked = F.xxhash64("text")
+    last = marked.select(picked.alias("hash")).orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    chosen = marked.where(picked <= F.lit(last).cast("long"))
     totals = chosen.mapInArrow(count, "feature string, inside boolean, n long").groupBy("feature").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")).collect()  # one row per feature
     seen = {r["feature"]: (r["inside"], r["n"] - r["inside"]) for r in totals}
