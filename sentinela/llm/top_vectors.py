@@ -5,7 +5,8 @@ length.  The vectors are dealt into parts of bounded size, each stored as an M-t
 pivot, with the radius that covers them and the distance to the pivot above.  A search opens the nearest pages
 first and stops where no page can hold a better vector; the stored distances rule out most pages and vectors
 before their own distance is computed.  Queries go to the parts in blocks that are searched together, one matrix
-product for each page, and the parts' best are merged.
+product for each page, and the parts' best are merged.  A task reads one tree and then its blocks one after the
+other, so that neither vectors nor queries are ever held together in one place.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql.window import Window
 
 from sentinela.sources.tables import new_run_dir, write_snapshot
 
-PART, BLOCK = 8_192, 1_024  # vectors per tree, queries per block
+PART, BLOCK = 8_192, 1_024  # vectors that are worth a tree of their own, queries per block
+TREE_VALUES = 1 << 22  # components in a tree at most, about
+TASK_BLOCKS = 64  # blocks that one task searches for at most, about
 LEAF, BRANCHES = 256, 12
 
 
@@ -136,6 +139,12 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1)
 
 
+def _short(whole: np.ndarray) -> np.ndarray:
+    """Whole numbers in the shortest type that holds them all, for the way between tasks."""
+    most = np.abs(whole).max(initial=0)
+    return whole.astype(np.min_scalar_type(-1 - int(most))) if most < 2**53 else whole
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
     """(query_id, rank, id, score): the ``k`` vectors with the highest inner product for each query.
 
@@ -148,31 +157,45 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "ve
     data = write_snapshot(plain(vectors), new_run_dir(spark, "vectors"))
     asked = write_snapshot(plain(queries), new_run_dir(spark, "queries"))
     longest = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    rows, length = data.agg(F.count("*"), F.max(longest)).first()
-    parts, blocks = -(-rows // PART) or 1, -(-asked.count() // BLOCK) or 1
+    rows, values, length = data.agg(F.count("*"), F.sum("width"), F.max(longest)).first()
+    # As many trees as tasks run at once, unless the vectors are too few for that or need more.
+    parts = max(-(-(values or 0) // TREE_VALUES), min(-(-rows // PART), spark.sparkContext.defaultParallelism), 1)
+    blocks = -(-asked.count() // BLOCK) or 1
+    shares = -(-blocks // TASK_BLOCKS)
 
     def build(table: pa.Table) -> pa.Table:
         tree = MTree.build(table.column("id").to_numpy(), _matrix(table.column("vector")), length or 0.0)
+        tree.vectors, tree.pivots = _short(tree.vectors), _short(tree.pivots)
         return pa.table({"part": table.column("part")[:1], "width": table.column("width")[:1], "tree": [pickle.dumps(tree)]})
 
     def pack(table: pa.Table) -> pa.Table:
-        block = (table.column("id").to_numpy(), _matrix(table.column("vector")))
-        return pa.table({"width": table.column("width")[:1], "queries": [pickle.dumps(block)]})
+        block = (table.column("id").to_numpy(), _short(_matrix(table.column("vector"))))
+        return pa.table({"block": table.column("block")[:1], "width": table.column("width")[:1], "queries": [pickle.dumps(block)]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, of = None, None
         for batch in batches:
-            for tree_, block in zip(batch.column("tree"), batch.column("queries")):
-                own, queries = pickle.loads(block.as_py())
-                scores, ids = pickle.loads(tree_.as_py()).best(own, queries, k)
-                found = scores > -np.inf
-                columns = np.broadcast_to(own[:, None], ids.shape)[found], ids[found], scores[found].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
+            for width, stored, block in zip(*(batch.column(c) for c in ("width", "tree", "queries"))):
+                if stored.is_valid:
+                    tree, of = pickle.loads(stored.as_py()), width
+                    tree.vectors, tree.pivots = tree.vectors.astype(float), tree.pivots.astype(float)
+                elif width == of:
+                    own, queries = pickle.loads(block.as_py())
+                    scores, ids = tree.best(own, queries.astype(float), k)
+                    found = scores > -np.inf
+                    columns = np.broadcast_to(own[:, None], ids.shape)[found], ids[found], scores[found].astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
 
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     trees = write_snapshot(data.withColumn("part", dealt(parts)).groupBy("part", "width").applyInArrow(
         build, "part int, width int, tree binary"), new_run_dir(spark, "vector-trees"))
-    packed = asked.withColumn("block", dealt(blocks)).groupBy("block", "width").applyInArrow(pack, "width int, queries binary")
-    sent = packed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    best = trees.join(sent, ["part", "width"]).select("tree", "queries").mapInArrow(run, "query_id long, id long, score long")
+    packed = asked.withColumn("block", dealt(blocks)).groupBy("block", "width").applyInArrow(pack, "block int, width int, queries binary")
+    # Every tree meets every block: a task gets one tree, followed by its share of the blocks.
+    sent = (trees.withColumn("share", each(shares))
+            .unionByName(packed.withColumn("share", F.col("block") % shares).withColumn("part", each(parts)).drop("block"), allowMissingColumns=True)
+            .repartitionById(parts * shares, F.col("part") * shares + F.col("share"))
+            .sortWithinPartitions("width", F.col("tree").isNull()))
+    best = sent.select("width", "tree", "queries").mapInArrow(run, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
