@@ -175,17 +175,38 @@ def validate_and_append(spark: SparkSession, batch: DataFrame, violations: DataF
 # Validated load of the results table
 # ---------------------------------------------------------------------------
 
-def exam_ingest_rules(exams: DataFrame, patients: DataFrame) -> DataFrame:
-    """Exams with a ``motivos`` array of the rules each row breaks."""
+SENT_KEYS = 300_000  # keys that may be sent to every task; they take up to about 60 MB there
+
+
+def mark_keys(exams: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
+    """Exams with a ``mark`` column that is true where the row has one of the stored ``keys``, else NULL.
+
+    The keys are sent to the exams, which stay where they are.  Only for more keys than a task
+    should hold do the exams move, a key with many rows in parts.
+    """
+    marked = keys.withColumn(mark, F.lit(True))
+    if keys.count() <= SENT_KEYS:
+        return exams.join(F.broadcast(marked), keys.columns, "left")
+    return salted_join(exams, marked, keys.columns, "left")
+
+
+def exam_ingest_rules(exams: DataFrame, patients: DataFrame, run_dir: str) -> DataFrame:
+    """Exams with a ``motivos`` array of the rules each row breaks.
+
+    The keys that break a rule are found on the key columns alone and stored under ``run_dir``.
+    All patients are never sent to every task: there may be many more of them than unknown ones.
+    """
     repeated = (exams.where(F.col("id_exame").isNotNull()).groupBy("id_exame").count()
-                .where(F.col("count") > 1).select("id_exame", F.lit(True).alias("_repetida")))
-    known = patients.select("id_paciente").distinct().withColumn("_paciente", F.lit(True))
-    flagged = salted_join(exams.join(repeated, "id_exame", "left"), known, ["id_paciente"], "left")
+                .where(F.col("count") > 1).select("id_exame"))
+    unknown = (exams.where(F.col("id_paciente").isNotNull()).select("id_paciente").distinct()
+               .join(patients.select("id_paciente").hint("merge"), "id_paciente", "left_anti"))
+    flagged = mark_keys(exams, tables.write_snapshot(repeated, f"{run_dir}/exames_repetidos"), "_repetida")
+    flagged = mark_keys(flagged, tables.write_snapshot(unknown, f"{run_dir}/pacientes_inexistentes"), "_inexistente")
     rules = [
         ("chave_nula", F.col("id_exame").isNull()),
         ("chave_repetida", F.col("_repetida").isNotNull()),
         ("paciente_nulo", F.col("id_paciente").isNull()),
-        ("paciente_inexistente", F.col("id_paciente").isNotNull() & F.col("_paciente").isNull()),
+        ("paciente_inexistente", F.col("_inexistente").isNotNull()),
         ("data_nula", F.col("dt_coleta").isNull()),
     ]
     names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
@@ -195,7 +216,7 @@ def exam_ingest_rules(exams: DataFrame, patients: DataFrame) -> DataFrame:
 def exam_ingest(spark: SparkSession, exams_path: str, patients: DataFrame, run_dir: str) -> DataFrame:
     """Load exams with the declared schema, write clean and quarantined rows, return the violations."""
     exams = tables.read_declared(spark, exams_path, schemas.EXAMES)
-    checked = exam_ingest_rules(exams, patients)
+    checked = exam_ingest_rules(exams, patients, run_dir)
     staged = tables.write_snapshot(checked, f"{run_dir}/exames_verificados")
     tables.write_snapshot(staged.where(F.size("motivos") == 0).drop("motivos"), f"{run_dir}/exames")
     tables.write_snapshot(staged.where(F.size("motivos") > 0), f"{run_dir}/exames_quarentena")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -45,6 +48,22 @@ def test_ingest_splits_clean_from_quarantined(spark, data_root, tmp_path):
     assert clean.where(F.col("dt_coleta").isNull() | F.col("id_paciente").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("sent_keys", [None, 0])
+def test_ingest_moves_exams_only_for_many_bad_keys(spark, tmp_path, monkeypatch, sent_keys):
+    if sent_keys is not None:
+        monkeypatch.setattr(validation, "SENT_KEYS", sent_keys)
+    day = dt.date(2021, 1, 2)
+    rows = [(1, "a", day), (2, "a", None), (3, "x", day), (4, None, day), (5, "b", day), (5, "y", None), (None, "b", day), (None, "x", day)]
+    exams = spark.createDataFrame(rows, "id_exame long, id_paciente string, dt_coleta date")
+    patients = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "id_paciente string")
+    checked = validation.exam_ingest_rules(exams, patients, str(tmp_path / "lote"))
+    moved = "hashpartitioning" in checked._jdf.queryExecution().executedPlan().toString()
+    assert moved == (sent_keys == 0)
+    want = [[], ["data_nula"], ["paciente_inexistente"], ["paciente_nulo"], ["chave_repetida"],
+            ["chave_repetida", "paciente_inexistente", "data_nula"], ["chave_nula"], ["chave_nula", "paciente_inexistente"]]
+    assert Counter((*r[:3], tuple(r.motivos)) for r in checked.collect()) == Counter((*r, tuple(w)) for r, w in zip(rows, want))
+
+
 def test_batch_with_violations_writes_nothing(spark, data_root, tmp_path):
     where = tables_dir(data_root, "sf0.01")
     batch = tables.read_table(spark, where, "vacinacaocovid")
